@@ -33,3 +33,27 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + F.lit(1))
             .drop("_pid", "_mid", "_local", "_off"))
+
+
+def with_running_max_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the maximum of ``value`` over all rows strictly before each row in a total order.
+
+    Same layout as :func:`with_position`: each range partition computes its own
+    running maximum, and the maxima of earlier partitions (one row per
+    partition) are combined through a small broadcast table.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = sorted_df.withColumn("_local", F.max(value).over(inside))
+    tops = local.groupBy("_pid").agg(F.max(value).alias("_top"))
+    before = tops.select(
+        "_pid", F.max("_top").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_prev"))
+    return (local.join(F.broadcast(before), "_pid")
+            .withColumn(name, F.greatest("_local", "_prev"))
+            .drop("_pid", "_mid", "_local", "_prev"))
