@@ -236,3 +236,11 @@ def write_json_report(df: DataFrame, path: str) -> None:
 def hyperparameters(rounds: int) -> str:
     return json.dumps({"num_round": rounds, "max_depth": MAX_DEPTH, "eta": LEARNING_RATE,
                        "subsample": ROW_SAMPLING, "colsample": COLUMN_SAMPLING, "seed": SEED})
+
+
+def auc_by_group(df: DataFrame, score: str, label: str, group_col: str) -> DataFrame:
+    """ROC AUC over all rows (group ``all``) and per value of ``group_col``."""
+    overall = roc_auc(df, score, label).select(F.lit("all").alias("group_name"), "positives", "negatives", "roc_auc")
+    per = roc_auc(df, score, label, [group_col]).select(F.col(group_col).cast("string").alias("group_name"),
+                                                        "positives", "negatives", "roc_auc")
+    return overall.unionByName(per)

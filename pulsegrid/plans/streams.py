@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsegrid.operators.alerts import decode_event_records
+from pulsegrid.operators.windows import ticker_stream_decode as decode_ticks
 from pulsegrid.plans import fraud
 from pulsegrid.schemas import CLAIMS, EVENT_RECORDS, HTTP_REQUESTS, TICKS
 from pulsegrid.session import run_dir
@@ -55,3 +57,24 @@ def score_claims_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     claims = read_table_stream(spark, base_dir, "claims", CLAIMS)
     policyholders = read_table(spark, base_dir, "policyholders")
     return scoring.run_scoring_job(claims, policyholders, tm.model, JobPaths.under(run_dir(spark, "scoring")))
+
+
+def _drain_to_parquet(stream: DataFrame, name: str) -> DataFrame:
+    spark = stream.sparkSession
+    paths = JobPaths.under(run_dir(spark, name))
+    query = (stream.writeStream.format("parquet").option("path", paths.out)
+             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(paths.out)
+
+
+def event_stream_decode(spark: SparkSession, base_dir: str, start_time=None) -> DataFrame:
+    """Decode the event stream (fixed schema, optional start time) into a table."""
+    records = read_table_stream(spark, base_dir, "event_records", EVENT_RECORDS)
+    return _drain_to_parquet(decode_event_records(records, start_time), "decoded-events")
+
+
+def ticker_stream_decode(spark: SparkSession, base_dir: str, start_time=None) -> DataFrame:
+    """Decode the tick stream (fixed schema, optional start time) into a table."""
+    ticks = read_table_stream(spark, base_dir, "ticks", TICKS)
+    return _drain_to_parquet(decode_ticks(ticks, start_time), "decoded-ticks")

@@ -40,18 +40,21 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of gzip archive files with their file and 1-based line number, as raw bytes.
+    """Lines of gzip archive files as raw bytes: ``file_path``, 1-based ``line_no``, ``data``,
+    plus any partition columns of the folder layout.
 
     A gzip file cannot be split, so each file is read whole by one task and cut
     into lines there; files are bounded in size by the archive writer.
     """
-    files = spark.read.option("wholetext", True).text(path) \
-        .select(F.col("_metadata.file_path").alias("file_key"), F.col("value"))
+    files = spark.read.option("wholetext", True).text(path)
+    extra = [c for c in files.columns if c != "value"]
     parts = F.split(F.col("value"), "\n")
     # The newline that ends the last line leaves one empty piece behind it.
     lines = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("file_key", F.posexplode(lines).alias("pos", "line")).select(
-        "file_key", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("line").cast("binary").alias("data"))
+    exploded = files.select(F.col("_metadata.file_path").alias("file_path"), *extra,
+                            F.posexplode(lines).alias("pos", "line"))
+    return exploded.select("file_path", *extra, (F.col("pos") + 1).cast("int").alias("line_no"),
+                           F.col("line").cast("binary").alias("data"))
 
 
 def run_archive_job(records_stream: DataFrame, paths: JobPaths, max_records_per_file: int = MAX_RECORDS_PER_FILE):
