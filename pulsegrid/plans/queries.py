@@ -252,3 +252,99 @@ def fraud_bias_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def fraud_explainability_job(spark: SparkSession, base_dir: str) -> DataFrame:
     importance, _ = fraud.explainability_job(spark, base_dir, read_table(spark, base_dir, "check_baselines"))
     return importance
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the same tables (registered as views under their names) that
+# states what some queries return; tests run it in DuckDB and compare.
+
+REQUESTS_PER_PATH_SQL = "SELECT path, count(*) AS hits FROM http_requests GROUP BY path"
+
+EVENT_POSTS_SQL = """
+SELECT request_id, received_at, body FROM http_requests
+WHERE http_method = 'POST' AND path = '/event'
+"""
+
+RECORD_MINUTE_STEPS_SQL = """
+SELECT record_id, date_trunc('minute', arrival_time) AS arrival_step, date_trunc('minute', row_time) AS row_step
+FROM event_records
+"""
+
+_DECODED_EVENTS = """
+WITH decoded AS (
+  SELECT record_id, payload ->> '$.action' AS action, payload ->> '$.errorMsg' AS errorMsg,
+         payload ->> '$.eventId' AS eventId, payload ->> '$.userId' AS userId,
+         payload ->> '$.objectId' AS objectId, payload ->> '$.bizId' AS bizId,
+         payload ->> '$.createdAt' AS createdAt, arrival_time, row_time
+  FROM event_records
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+"""
+
+ALERT_EVENTS_SQL = _DECODED_EVENTS + """
+SELECT record_id, eventId, action, userId, objectId, bizId, errorMsg, createdAt FROM decoded
+WHERE contains(errorMsg, '[PANIC]') OR contains(errorMsg, '[panic]')
+   OR contains(errorMsg, '[ERROR]') OR contains(errorMsg, '[error]')
+"""
+
+MISSPELT_WARNING_EVENTS_SQL = _DECODED_EVENTS + """
+SELECT record_id, action, errorMsg, createdAt, arrival_time, row_time FROM decoded
+WHERE contains(errorMsg, ' WARNNING ') OR contains(errorMsg, ' warnning ')
+"""
+
+WARNING_BURSTS_SQL = _DECODED_EVENTS + """
+SELECT action, date_trunc('minute', row_time) AS row_minute, date_trunc('minute', arrival_time) AS arrival_minute,
+       count(*) AS action_warn_count
+FROM decoded
+WHERE contains(errorMsg, ' WARNNING ') OR contains(errorMsg, ' warnning ')
+GROUP BY 1, 2, 3 HAVING count(*) >= 10
+"""
+
+TICK_MINUTE_AVERAGES_SQL = """
+SELECT ticker, avg(price) AS price, date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS event_time
+FROM ticks WHERE event_time IS NOT NULL GROUP BY ticker, date_trunc('minute', event_time)
+"""
+
+TICKS_IN_MILLISECONDS_SQL = """
+SELECT ticker, price, date_trunc('millisecond', event_time) AS event_time, arrival_time
+FROM ticks WHERE event_time IS NOT NULL
+"""
+
+CLAIMS_WITH_POLICYHOLDERS_SQL = """
+SELECT c.*, p.customer_age, p.months_as_customer, p.num_claims_past_year, p.num_insurers_past_5_years,
+       p.policy_state, p.policy_deductable, p.policy_annual_premium, p.policy_liability, p.customer_zip,
+       p.customer_gender, p.customer_education, p.auto_year
+FROM claims c LEFT JOIN policyholders p ON c.policy_id = p.policy_id
+"""
+
+FILLED_CATEGORICALS_SQL = """
+SELECT c.claim_id, c.policy_id, coalesce(c.incident_type, 'na') AS incident_type,
+       coalesce(c.collision_type, 'na') AS collision_type, coalesce(c.incident_severity, 'na') AS incident_severity,
+       coalesce(c.authorities_contacted, 'na') AS authorities_contacted,
+       coalesce(p.policy_state, 'na') AS policy_state, coalesce(p.customer_gender, 'na') AS customer_gender
+FROM claims c LEFT JOIN policyholders p ON c.policy_id = p.policy_id
+"""
+
+ORDINAL_CODES_SQL = """
+SELECT c.claim_id, c.policy_id,
+  CAST(CASE c.police_report_available WHEN 'No' THEN 0 WHEN 'Yes' THEN 1 END AS DOUBLE) AS police_report_available,
+  CAST(CASE p.policy_liability WHEN '15/30' THEN 0 WHEN '25/50' THEN 1 WHEN '30/60' THEN 2
+       WHEN '100/200' THEN 3 END AS DOUBLE) AS policy_liability,
+  CAST(CASE p.customer_education WHEN 'Below High School' THEN 0 WHEN 'High School' THEN 1
+       WHEN 'Associate' THEN 2 WHEN 'Bachelor' THEN 3 WHEN 'Advanced Degree' THEN 4 END AS DOUBLE)
+       AS customer_education
+FROM claims c LEFT JOIN policyholders p ON c.policy_id = p.policy_id
+"""
+
+ONE_HOT_LEVELS_SQL = """
+WITH f AS (""" + FILLED_CATEGORICALS_SQL + """),
+v AS (
+  SELECT 'incident_type' AS source_column, incident_type AS value FROM f UNION ALL
+  SELECT 'collision_type', collision_type FROM f UNION ALL
+  SELECT 'incident_severity', incident_severity FROM f UNION ALL
+  SELECT 'authorities_contacted', authorities_contacted FROM f UNION ALL
+  SELECT 'policy_state', policy_state FROM f UNION ALL
+  SELECT 'customer_gender', customer_gender FROM f)
+SELECT source_column, lower(source_column || '_' || value) AS feature, list_sort(list(DISTINCT value)) AS levels,
+       count(*) AS ones
+FROM v GROUP BY 1, 2
+"""

@@ -46,15 +46,18 @@ def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     A gzip file cannot be split, so each file is read whole by one task and cut
     into lines there; files are bounded in size by the archive writer.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     extra = [c for c in files.columns if c != "value"]
-    parts = F.split(F.col("value"), "\n")
+    # Split the raw bytes seen as ISO-8859-1 (one byte, one character) so bytes that
+    # are not valid UTF-8 come back unchanged.
+    raw = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    parts = F.split(raw, "\n")
     # The newline that ends the last line leaves one empty piece behind it.
-    lines = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    lines = F.when(raw.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     exploded = files.select(F.col("_metadata.file_path").alias("file_path"), *extra,
                             F.posexplode(lines).alias("pos", "line"))
     return exploded.select("file_path", *extra, (F.col("pos") + 1).cast("int").alias("line_no"),
-                           F.col("line").cast("binary").alias("data"))
+                           F.encode(F.col("line"), "ISO-8859-1").alias("data"))
 
 
 def run_archive_job(records_stream: DataFrame, paths: JobPaths, max_records_per_file: int = MAX_RECORDS_PER_FILE):
