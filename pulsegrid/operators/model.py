@@ -12,6 +12,7 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
@@ -171,18 +172,26 @@ def cv_select_rounds(train: DataFrame, features: Sequence[str], max_rounds: int
     of all folds and rounds is one grouped, distributed computation.
     """
     spark = train.sparkSession
-    data = train.withColumn("_fold", fold_of(F.col(ROW_ID), folds, seed))
-    scored = None
-    for k in range(folds):
+    data = train.withColumn("_fold", fold_of(F.col(ROW_ID), folds, seed)).persist()
+
+    def held_out_margins(k: int) -> DataFrame:
         model = fit_trees(data.where(F.col("_fold") != k), features, max_rounds, seed)
         held = round_margins(model, with_features(data.where(F.col("_fold") == k), features))
-        long = held.select(F.lit(k).alias("fold"), F.col(LABEL), F.explode(F.array(*[
+        return held.select(F.lit(k).alias("fold"), F.col(LABEL), F.explode(F.array(*[
             F.struct(F.lit(r + 1).alias("round"), F.col(f"m{r + 1}").alias("margin"))
             for r in range(len(model.trees))])).alias("x")).select("fold", "x.round", "x.margin", LABEL)
-        scored = long if scored is None else scored.unionByName(long)
+
+    # Folds are fitted concurrently: each fit is a chain of small Spark jobs, and
+    # the scheduler runs the jobs of different folds side by side.
+    with ThreadPool(folds) as pool:
+        parts = pool.map(held_out_margins, range(folds))
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
     per_fold = roc_auc(scored, "margin", LABEL, ["fold", "round"])
     stats = per_fold.groupBy("round").agg(F.avg("roc_auc").alias("mean_auc"),
                                           F.stddev_pop("roc_auc").alias("std_auc")).orderBy("round").collect()
+    data.unpersist()
     kept, best_round, best = [], None, None
     for row in stats:
         kept.append(row)

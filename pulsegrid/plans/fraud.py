@@ -39,7 +39,7 @@ def prepare(claims: DataFrame, policyholders: DataFrame, levels: Fe.OneHotLevels
     if levels is None:
         levels = Fe.OneHotLevels.collect(Fe.one_hot_fit(Fe.fill_categoricals(joined)))
     features = features or Fe.feature_list(levels)
-    encoded = Fe.encode(joined, levels, features).withColumn("split", Fe.split_of(F.col(Fe.ROW_ID)))
+    encoded = Fe.encode(joined, levels, features).withColumn("split", Fe.split_of(F.col(Fe.ROW_ID))).persist()
     return PreparedData(joined, levels, features, encoded)
 
 

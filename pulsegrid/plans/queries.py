@@ -223,9 +223,11 @@ def cv_select_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = fraud.prepare(*fraud.read_extracts(spark, base_dir))
-    _, _, _, report = fraud.train(spark, data, run_dir(spark, "fraud-train"))
-    return report
+    """Training report of the saved model (the model is trained on first use)."""
+    tm = fraud.trained_model(spark, base_dir)
+    return spark.read.json(f"{tm.path}/reports/training").select(
+        F.col("rounds").cast("int"), F.col("max_depth").cast("int"), F.col("learning_rate").cast("double"),
+        F.col("train_auc").cast("double"), F.col("validation_auc").cast("double"))
 
 
 def score_claims(spark: SparkSession, base_dir: str) -> DataFrame:
