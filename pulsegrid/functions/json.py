@@ -98,3 +98,46 @@ def last_value(entries: Column, key: str, case_blind: bool = False) -> Column:
 def variant_type(value: Column) -> Column:
     """Type name of a variant value: STRING, BOOLEAN, BIGINT, DECIMAL(..), OBJECT<..>, VOID..."""
     return F.schema_of_variant(value)
+
+
+CORRUPT = "_corrupt"
+
+
+def parse_fields(text: Column | str, fields) -> Column:
+    """One strict parse of a JSON object into named text fields (exact key names).
+
+    A string value is decoded, other values become their JSON text, and a
+    repeated key takes its last value. The extra ``_corrupt`` field holds the
+    text when it is not valid JSON.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    schema = ", ".join([f"`{f}` string" for f in fields] + [f"{CORRUPT} string"])
+    options = dict(STRICT, columnNameOfCorruptRecord=CORRUPT, mode="PERMISSIVE")
+    return F.from_json(text, schema, options)
+
+
+def object_shape(text: Column | str) -> Column:
+    """True when a quote-aware pattern reads the whole text as one object."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.regexp_like(text, _lit("^" + WS + OBJECT + WS + r"\z")), F.lit(False))
+
+
+# Characters JSON may write with a short escape (\" \\ \/ \b \f \n \r \t).
+_SHORT_ESCAPES = set('"\\/\b\f\n\r\t')
+
+
+def may_decode_to_contain(text: Column | str, markers) -> Column:
+    """Exact pre-filter on raw JSON text for "a decoded value contains one of ``markers``".
+
+    Apart from the short escapes, a character can only be written literally or
+    as a ``\\u`` escape, so a text without ``\\u`` decodes to a marker only if it
+    holds the marker literally. Markers with short-escapable characters are not
+    pre-filtered.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    if any(ch in _SHORT_ESCAPES for marker in markers for ch in marker):
+        return F.lit(True)
+    cond = text.contains("\\u")
+    for marker in markers:
+        cond = cond | text.contains(marker)
+    return F.coalesce(cond, F.lit(False))

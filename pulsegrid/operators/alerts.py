@@ -26,23 +26,24 @@ WARNING_MARKERS = (" WARNNING ", " warnning ")
 KEY = ("eventId", "createdAt")
 
 
-def decode_event_records(records: DataFrame, start_time=None) -> DataFrame:
+def decode_event_records(records: DataFrame, start_time=None, must_contain: Sequence[str] | None = None) -> DataFrame:
     """Decode each record's payload into the seven event fields (exact key names).
 
     Only payloads that are exactly one JSON object give a row. A string value is
     taken as is, other values become their JSON text, absent keys and JSON null
     give NULL; for a repeated key the last one wins. ``start_time`` skips records
-    that arrived before it.
+    that arrived before it. ``must_contain`` declares that only events whose
+    errorMsg holds one of these markers are wanted, which lets most payloads be
+    skipped before they are parsed.
     """
     if start_time is not None:
         records = records.where(F.col("arrival_time") >= F.lit(start_time).cast("timestamp"))
-    parsed = (records.where(J.is_single_object("payload"))
-              .select("record_id", "arrival_time", "row_time",
-                      J.object_entries(F.col("payload")).alias("_e")))
-    return parsed.select(
-        "record_id",
-        *[J.last_value(F.col("_e"), f).alias(f) for f in EVENT_FIELDS],
-        "arrival_time", "row_time")
+    if must_contain:
+        records = records.where(J.may_decode_to_contain(F.col("payload"), must_contain))
+    parsed = J.parse_fields(F.col("payload"), EVENT_FIELDS)
+    ok = J.object_shape(F.col("payload")) & parsed.isNotNull() & parsed[J.CORRUPT].isNull()
+    return (records.where(ok).select("record_id", parsed.alias("_p"), "arrival_time", "row_time")
+            .select("record_id", *[F.col("_p")[f].alias(f) for f in EVENT_FIELDS], "arrival_time", "row_time"))
 
 
 def _contains_any(column: str, markers: Sequence[str]):

@@ -127,20 +127,23 @@ def append_events(spark: SparkSession, table: str, loaded: DataFrame, rejects_pa
     for c in EVENT_FIELDS:
         any_null = any_null | F.col(c).isNull()
     table_cols = [f.name for f in spark.table(table).schema.fields]
-    if rejects_path is None:
-        nulls = loaded.where(any_null).limit(1).count()
-        if nulls:
-            raise NullRequiredError(f"load into {table} holds NULL in a required column")
-        good = loaded
-        rejects = None
-    else:
-        source_lines = lines if lines is not None else loaded.sparkSession.createDataFrame(
-            [], "line_id bigint, data binary")
-        rejects = warehouse_load_rejects(source_lines, loaded)
-        rejects.write.mode("append").parquet(rejects_path)
-        good = loaded.where(~any_null)
-    good.select(*[F.col(c) if c in good.columns else F.lit(None).cast("string").alias(c)
-                  for c in table_cols]).write.insertInto(table)
+    # The load is read twice (check or quarantine, then append); keep it for the duration.
+    loaded = loaded.persist()
+    try:
+        if rejects_path is None:
+            if loaded.where(any_null).limit(1).count():
+                raise NullRequiredError(f"load into {table} holds NULL in a required column")
+            rejects = None
+        else:
+            source_lines = lines if lines is not None else loaded.sparkSession.createDataFrame(
+                [], "line_id bigint, data binary")
+            rejects = warehouse_load_rejects(source_lines, loaded)
+            rejects.write.mode("append").parquet(rejects_path)
+        good = loaded.where(~any_null) if rejects_path is not None else loaded
+        good.select(*[F.col(c) if c in good.columns else F.lit(None).cast("string").alias(c)
+                      for c in table_cols]).write.insertInto(table)
+    finally:
+        loaded.unpersist()
     return rejects
 
 

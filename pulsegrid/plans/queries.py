@@ -31,12 +31,18 @@ def event_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded_events(spark, base_dir)
 
 
+def alert_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded events that may carry an alert marker (the rest is skipped unparsed)."""
+    return A.decode_event_records(read_table(spark, base_dir, "event_records"), must_contain=A.ALERT_MARKERS)
+
+
 def abnormal_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.abnormal_events(decoded_events(spark, base_dir))
+    return A.abnormal_events(alert_candidates(spark, base_dir))
 
 
 def warning_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.warning_events(decoded_events(spark, base_dir))
+    records = read_table(spark, base_dir, "event_records")
+    return A.warning_events(A.decode_event_records(records, must_contain=A.WARNING_MARKERS))
 
 
 def decode_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def decode_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def judged_writes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.judged_alert_writes(decoded_events(spark, base_dir), read_table(spark, base_dir, "alert_reviews"))
+    return A.judged_alert_writes(alert_candidates(spark, base_dir), read_table(spark, base_dir, "alert_reviews"))
 
 
 def alert_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet table ``<base_dir>/<name>.parquet``.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster's
+    default parallelism (a small table stored in one or two row groups) is
+    redistributed round-robin over that many partitions, so the per-row parsing
+    downstream uses every core. Larger inputs already have at least that many
+    splits and are left as scanned.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,

@@ -42,7 +42,8 @@ def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out:
 
 def start_alert_job(records_stream: DataFrame, reviews: DataFrame, paths: JobPaths,
                     trigger_seconds: int | None = None):
-    writes = A.alert_writes(A.abnormal_events(A.decode_event_records(records_stream), keep_times=True))
+    decoded = A.decode_event_records(records_stream, must_contain=A.ALERT_MARKERS)
+    writes = A.alert_writes(A.abnormal_events(decoded, keep_times=True))
     writer = (writes.writeStream
               .foreachBatch(lambda df, bid: handle_alert_batch(df, bid, reviews, paths.out))
               .option("checkpointLocation", paths.checkpoint))

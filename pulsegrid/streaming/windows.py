@@ -25,7 +25,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # ---------------------------------------------------------------- warning bursts
 
 def _burst_groups_stream(records_stream: DataFrame, delay: str) -> DataFrame:
-    warnings = A.warning_events(A.decode_event_records(records_stream)).withWatermark("row_time", delay)
+    decoded = A.decode_event_records(records_stream, must_contain=A.WARNING_MARKERS)
+    warnings = A.warning_events(decoded).withWatermark("row_time", delay)
     groups = warnings.groupBy("action", F.window("row_time", "1 minute").alias("w"),
                               time_step(F.col("arrival_time"), 60).alias("arrival_minute"))
     return groups.agg(F.count(F.lit(1)).alias("action_warn_count")).select(

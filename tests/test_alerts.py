@@ -155,3 +155,14 @@ def test_message_round_trips_through_decoder(spark, odd_dir):
     stored = {r["record_id"]: r for r in judged.where("reason = 'stored'").collect()}
     for r in back:
         assert r["m"] == {f: stored[r["record_id"]][f] for f in brute.EVENT_FIELDS}
+
+
+def test_prefilter_keeps_escaped_markers(spark):
+    # Made-up payloads: markers written with \u escapes must still be found.
+    payloads = ['{"eventId":"a","errorMsg":"\\u005berror]"}', '{"eventId":"b","errorMsg":"x \\u0057ARNNING y"}',
+                '{"eventId":"c","errorMsg":"plain"}', '{"eventId":"d","errorMsg":"[PANIC]"}']
+    frame = records_frame(spark, payloads)
+    alerts = A.abnormal_events(A.decode_event_records(frame, must_contain=A.ALERT_MARKERS))
+    warns = A.warning_events(A.decode_event_records(frame, must_contain=A.WARNING_MARKERS))
+    assert sorted(r["eventId"] for r in alerts.collect()) == ["a", "d"]
+    assert [r["record_id"] for r in warns.collect()] == [1]
