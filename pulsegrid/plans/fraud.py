@@ -100,23 +100,29 @@ def trained_model(spark: SparkSession, base_dir: str) -> TrainedModel:
     return TrainedModel(model, data, rounds, path)
 
 
-def model_job(spark: SparkSession, base_dir: str, threshold: float = M.GATE_THRESHOLD,
-              registry: str | None = None) -> DataFrame:
-    """Train, evaluate every split, gate on test AUC, register only a passing model."""
-    tm = trained_model(spark, base_dir)
-    scored = tm.model.score(tm.data.encoded)
-    per_split = M.roc_auc(scored, "fraud_probability", "fraud", ["split"])
+def evaluate_and_gate(spark: SparkSession, model: M.FraudModel, data: PreparedData, path: str,
+                      threshold: float = M.GATE_THRESHOLD, registry: str | None = None) -> DataFrame:
+    """AUC per split, the gate on test AUC, and registration of a passing model only."""
+    scored = model.score(data.encoded)
+    per_split = M.roc_auc(scored, "fraud_probability", "fraud", ["split"]).cache()
     test_auc = per_split.where(F.col("split") == "test").select("roc_auc").first()
     passed = M.quality_gate(test_auc[0] if test_auc else None, threshold)
     result = per_split.select(F.col("split").alias("dataset"),
                               (F.col("positives") + F.col("negatives")).alias("rows"),
                               "roc_auc", F.lit(passed).alias("passed"))
-    M.write_json_report(result, f"{tm.path}/reports/evaluation")
+    M.write_json_report(result, f"{path}/reports/evaluation")
     if passed:
-        tm.model.save(registry or f"{tm.path}/registered")
+        model.save(registry or f"{path}/registered")
     return result
 
 
+def model_job(spark: SparkSession, base_dir: str, threshold: float = M.GATE_THRESHOLD,
+              registry: str | None = None) -> DataFrame:
+    """Train, evaluate every split, gate on test AUC, register only a passing model."""
+    tm = trained_model(spark, base_dir)
+    return evaluate_and_gate(spark, tm.model, tm.data, tm.path, threshold, registry)
+
+
 def bias_check_job(spark: SparkSession, base_dir: str, baselines: DataFrame,
                    tolerance: float = C.DRIFT_TOLERANCE, skip_check: bool = False,
                    register_to: str | None = None) -> DataFrame:
@@ -135,7 +141,8 @@ def bias_check_job(spark: SparkSession, base_dir: str, baselines: DataFrame,
 
 def explainability_job(spark: SparkSession, base_dir: str, baselines: DataFrame | None = None,
                        tolerance: float = C.DRIFT_TOLERANCE, samples: int = C.SHAP_SAMPLES,
-                       seed: int = C.SHAP_SEED) -> tuple[DataFrame, DataFrame]:
+                       seed: int = C.SHAP_SEED, skip_check: bool = False,
+                       register_to: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Kernel SHAP of the fraud probability on training rows; global importance and drift."""
     tm = trained_model(spark, base_dir)
     model = tm.model
@@ -147,10 +154,14 @@ def explainability_job(spark: SparkSession, base_dir: str, baselines: DataFrame
                              samples=samples, seed=seed)
     local.write.mode("overwrite").parquet(f"{tm.path}/reports/shap_local")
     importance = C.shapley_global(spark.read.parquet(f"{tm.path}/reports/shap_local"))
+    M.write_json_report(importance, f"{tm.path}/reports/shap_global")
     drift = None
+    current = importance.select(F.lit("mean_abs_shapley").alias("check_name"), F.col("feature").alias("subject"),
+                                F.col("mean_abs_shapley").alias("current_value"))
     if baselines is not None:
-        current = importance.select(F.lit("mean_abs_shapley").alias("check_name"),
-                                    F.col("feature").alias("subject"),
-                                    F.col("mean_abs_shapley").alias("current_value"))
-        drift = C.drift_check(baselines.where(F.col("check_name") == "mean_abs_shapley"), current, tolerance)
+        drift = C.drift_check(baselines.where(F.col("check_name") == "mean_abs_shapley"), current, tolerance,
+                              skip_check)
+        M.write_json_report(drift, f"{tm.path}/reports/shap_drift")
+    if register_to:
+        C.register_baseline(spark, current, register_to)
     return importance, drift

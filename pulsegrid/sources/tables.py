@@ -21,8 +21,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
     """
     df = spark.read.parquet(table_path(base_dir, name))
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except NotImplementedError:
+            # Sessions without RDD access (Spark Connect) keep the scan as it is.
+            return df
+        if splits < target:
             df = df.repartition(target)
     return df
 

@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -69,3 +70,14 @@ def test_cv_rows_and_choice(spark):
     assert sum(r["chosen"] for r in cv) == 1
     best = max(r["mean_auc"] for r in cv)
     assert next(r for r in cv if r["chosen"])["mean_auc"] == best
+
+
+def test_gate_fails_on_noise_label(spark, sf_dir, scratch):
+    from pulsegrid.plans import fraud
+    claims, policyholders = fraud.read_extracts(spark, sf_dir)
+    noisy = claims.withColumn("fraud", (F.xxhash64(F.lit(99), "claim_id") % 9 == 0).cast("int"))
+    data = fraud.prepare(noisy, policyholders)
+    model, _, _, _ = fraud.train(spark, data, scratch + "/noise")
+    result = fraud.evaluate_and_gate(spark, model, data, scratch + "/noise").collect()
+    assert {r["passed"] for r in result} == {False}
+    assert not os.path.exists(scratch + "/noise/registered")
