@@ -356,3 +356,54 @@ SELECT source_column, lower(source_column || '_' || value) AS feature, list_sort
        count(*) AS ones
 FROM v GROUP BY 1, 2
 """
+
+_JUDGED_ALERT_WRITES = _DECODED_EVENTS + """
+, writes AS (
+  SELECT record_id, coalesce(eventId, '') AS eventId, coalesce(action, '') AS action,
+         coalesce(userId, '') AS userId, coalesce(objectId, '') AS objectId, coalesce(bizId, '') AS bizId,
+         coalesce(errorMsg, '') AS errorMsg, coalesce(createdAt, '') AS createdAt, row_time
+  FROM decoded
+  WHERE contains(errorMsg, '[PANIC]') OR contains(errorMsg, '[panic]')
+     OR contains(errorMsg, '[ERROR]') OR contains(errorMsg, '[error]')),
+firsts AS (
+  SELECT eventId, createdAt, arg_min(row_time, record_id) AS first_row_time
+  FROM writes WHERE eventId <> '' AND createdAt <> '' GROUP BY 1, 2),
+frozen AS (
+  SELECT f.eventId, f.createdAt, min(r.inspected_at) AS frozen_at
+  FROM firsts f JOIN alert_reviews r ON r.event_id = f.eventId AND r.created_at = f.createdAt
+  WHERE r.inspected_at > f.first_row_time GROUP BY 1, 2),
+judged AS (
+  SELECT w.*, z.frozen_at,
+         CASE WHEN w.eventId = '' OR w.createdAt = '' THEN 'empty_key'
+              WHEN z.frozen_at IS NOT NULL AND w.row_time >= z.frozen_at THEN 'inspected'
+              ELSE 'stored' END AS reason
+  FROM writes w LEFT JOIN frozen z ON w.eventId = z.eventId AND w.createdAt = z.createdAt),
+store AS (
+  SELECT eventId, createdAt, arg_max(action, record_id) AS action, arg_max(userId, record_id) AS userId,
+         arg_max(objectId, record_id) AS objectId, arg_max(bizId, record_id) AS bizId,
+         arg_max(errorMsg, record_id) AS errorMsg, max(frozen_at) AS inspected_at, max(record_id) AS record_id
+  FROM judged WHERE reason = 'stored' GROUP BY 1, 2)
+"""
+
+ALERT_STORE_SQL = _JUDGED_ALERT_WRITES + "SELECT * FROM store"
+
+ALERT_DELIVERY_STATUS_SQL = _JUDGED_ALERT_WRITES + """
+SELECT record_id, CASE WHEN reason = 'stored' THEN 'OK' ELSE 'failed' END AS result, reason FROM judged
+"""
+
+ALERTS_BY_CREATED_AT_DESC_SQL = _JUDGED_ALERT_WRITES + """
+SELECT row_number() OVER (ORDER BY createdAt DESC, eventId ASC) AS position, eventId, createdAt, action, errorMsg,
+       inspected_at
+FROM store
+"""
+
+WARNING_BURSTS_BY_EVENT_MINUTE_SQL = _DECODED_EVENTS + """
+SELECT action, date_trunc('minute', row_time) AS row_minute, date_trunc('minute', arrival_time) AS arrival_minute,
+       CASE WHEN regexp_full_match(createdAt, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+            THEN timezone('UTC', date_trunc('minute', try_strptime(substr(createdAt, 1, 19), '%Y-%m-%d %H:%M:%S')))
+       END AS event_minute,
+       count(*) AS action_warn_count
+FROM decoded
+WHERE contains(errorMsg, ' WARNNING ') OR contains(errorMsg, ' warnning ')
+GROUP BY 1, 2, 3, 4 HAVING count(*) >= 10
+"""

@@ -16,6 +16,10 @@ CASES = [
     ("fill_categoricals", Q.fill_categoricals, Q.FILLED_CATEGORICALS_SQL),
     ("ordinal_encode", Q.ordinal_encode, Q.ORDINAL_CODES_SQL),
     ("one_hot_encode", Q.one_hot_encode, Q.ONE_HOT_LEVELS_SQL),
+    ("alert_upsert", Q.alert_upsert, Q.ALERT_STORE_SQL),
+    ("delivery_status", Q.delivery_status, Q.ALERT_DELIVERY_STATUS_SQL),
+    ("alerts_newest_first", Q.alerts_newest_first, Q.ALERTS_BY_CREATED_AT_DESC_SQL),
+    ("warning_bursts_by_event_minute", Q.warning_bursts_by_event_minute, Q.WARNING_BURSTS_BY_EVENT_MINUTE_SQL),
 ]
 TABLES = ["event_records", "http_requests", "ticks", "claims", "policyholders", "archive_lines", "alert_reviews"]
 
