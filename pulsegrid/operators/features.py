@@ -197,9 +197,9 @@ def export_datasets(encoded: DataFrame, features: list[str], path: str, seed: in
     spark = encoded.sparkSession
     with_split = encoded.withColumn("split", split_of(F.col(ROW_ID), seed))
     data_cols = [F.col(LABEL)] + [F.col(f"`{f}`") for f in features]
-    (with_split.select(*data_cols, "split").write.mode("overwrite").partitionBy("split")
+    (with_split.select(*data_cols, "split").write.partitionBy("split")
      .option("header", True).option("nullValue", "").csv(f"{path}/by_split"))
-    encoded.select(*data_cols).write.mode("overwrite").option("header", True).option("nullValue", "") \
+    encoded.select(*data_cols).write.option("header", True).option("nullValue", "") \
         .csv(f"{path}/full")
     counts = with_split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     full = counts.agg(F.lit("full").alias("dataset"), F.sum("rows").alias("rows"))

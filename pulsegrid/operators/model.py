@@ -215,10 +215,10 @@ class FraudModel:
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        self.trees.write().overwrite().save(f"{path}/trees")
+        self.trees.write().save(f"{path}/trees")
         spark.createDataFrame([(i + 1, f) for i, f in enumerate(self.features)], "position int, feature string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
-        self.levels.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/levels")
+            .coalesce(1).write.parquet(f"{path}/features")
+        self.levels.to_frame(spark).coalesce(1).write.parquet(f"{path}/levels")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
@@ -238,8 +238,8 @@ def metrics_report(spark: SparkSession, rounds: int, train_auc, validation_auc)
 
 
 def write_json_report(df: DataFrame, path: str) -> None:
-    """Reports are small; one JSON file per report."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """Reports are small; one JSON file per report, in a folder that must not exist yet."""
+    df.coalesce(1).write.json(path)
 
 
 def hyperparameters(rounds: int) -> str:

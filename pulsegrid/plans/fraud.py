@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import checks as C
 from pulsegrid.operators import features as Fe
 from pulsegrid.operators import model as M
-from pulsegrid.session import shared_dir
+from pulsegrid.session import fresh_path, shared_dir
 from pulsegrid.sources.tables import read_table
 
 
@@ -47,9 +47,9 @@ def training_data_job(spark: SparkSession, claims: DataFrame, policyholders: Dat
     """Prepare and export the four data sets; save the fitted levels and feature list."""
     data = prepare(claims, policyholders)
     summary = Fe.export_datasets(data.encoded.drop("split"), data.features, f"{out_dir}/datasets")
-    data.levels.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/levels")
+    data.levels.to_frame(spark).coalesce(1).write.parquet(f"{out_dir}/levels")
     spark.createDataFrame([(i + 1, f) for i, f in enumerate(data.features)], "position int, feature string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/features")
+        .coalesce(1).write.parquet(f"{out_dir}/features")
     return summary
 
 
@@ -59,45 +59,65 @@ class TrainedModel:
     data: PreparedData
     rounds: int
     path: str
+    report_dir: str
 
 
-def train(spark: SparkSession, data: PreparedData, out_dir: str) -> tuple[M.FraudModel, int, DataFrame, DataFrame]:
-    """Cross-validate the rounds, fit on the train split, save the model and its report."""
+def train(spark: SparkSession, data: PreparedData, out_dir: str) -> tuple[M.FraudModel, int, str, str]:
+    """Cross-validate the rounds, fit on the train split, save the model and its report.
+
+    Returns the model, its rounds, and the folders of the saved model and report.
+    """
     train_rows = data.split("train")
     cv = M.cv_select_rounds(train_rows, data.features).cache()
     rounds = int(cv.where("chosen").first()["round"])
     trees = M.fit_trees(train_rows, data.features, rounds)
     model = M.FraudModel(trees, data.features, data.levels)
-    model.save(f"{out_dir}/model")
+    model_dir = fresh_path(out_dir, "model")
+    model.save(model_dir)
     scored = model.score(data.encoded.where(F.col("split").isin("train", "validation")))
     aucs = {r["split"]: r["roc_auc"] for r in
             M.roc_auc(scored, "fraud_probability", "fraud", ["split"]).collect()}
     report = M.metrics_report(spark, rounds, aucs.get("train"), aucs.get("validation"))
-    M.write_json_report(report.withColumn("hyperparameters", F.lit(M.hyperparameters(rounds))),
-                        f"{out_dir}/reports/training")
-    return model, rounds, cv, report
+    report_dir = fresh_path(out_dir, "training-report")
+    M.write_json_report(report.withColumn("hyperparameters", F.lit(M.hyperparameters(rounds))), report_dir)
+    M.write_json_report(cv, fresh_path(out_dir, "cv-report"))
+    return model, rounds, model_dir, report_dir
+
+
+def _committed_pointers(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("pointer-")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
 
 
 def trained_model(spark: SparkSession, base_dir: str) -> TrainedModel:
     """The model trained on the tables of ``base_dir``, trained once and then loaded.
 
     Models live in the shared folder under a name derived from the input path,
-    so the scoring, preview and check jobs reuse the saved model.
+    so the scoring, preview and check jobs reuse the saved model. A committed
+    pointer (a small JSON folder with its success marker) names the model and
+    its report; a run that stopped half-way leaves no committed pointer and the
+    next run trains again into fresh folders.
     """
     claims, policyholders = read_extracts(spark, base_dir)
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
     path = f"{shared_dir(spark)}/fraud-model-{tag}"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/model/_COMPLETE")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        model = M.FraudModel.load(spark, f"{path}/model")
+    pointers = _committed_pointers(spark, path)
+    if pointers:
+        pointer = spark.read.json(pointers[0]).first()
+        model = M.FraudModel.load(spark, pointer["model_dir"])
         data = prepare(claims, policyholders, model.levels, model.features)
-        rounds = len(model.trees.trees)
-    else:
-        data = prepare(claims, policyholders)
-        model, rounds, _, _ = train(spark, data, path)
-        fs.create(jvm_path, True).close()
-    return TrainedModel(model, data, rounds, path)
+        return TrainedModel(model, data, len(model.trees.trees), path, pointer["report_dir"])
+    data = prepare(claims, policyholders)
+    model, rounds, model_dir, report_dir = train(spark, data, path)
+    spark.createDataFrame([(model_dir, report_dir)], "model_dir string, report_dir string") \
+        .coalesce(1).write.json(fresh_path(path, "pointer"))
+    return TrainedModel(model, data, rounds, path, report_dir)
 
 
 def evaluate_and_gate(spark: SparkSession, model: M.FraudModel, data: PreparedData, path: str,
@@ -110,9 +130,9 @@ def evaluate_and_gate(spark: SparkSession, model: M.FraudModel, data: PreparedDa
     result = per_split.select(F.col("split").alias("dataset"),
                               (F.col("positives") + F.col("negatives")).alias("rows"),
                               "roc_auc", F.lit(passed).alias("passed"))
-    M.write_json_report(result, f"{path}/reports/evaluation")
+    M.write_json_report(result, fresh_path(path, "evaluation-report"))
     if passed:
-        model.save(registry or f"{path}/registered")
+        model.save(registry or fresh_path(path, "registered"))
     return result
 
 
@@ -132,7 +152,7 @@ def bias_check_job(spark: SparkSession, base_dir: str, baselines: DataFrame,
     dppl = C.bias_dppl(scored, C.FACET, "predicted_label")
     current = dppl.select(F.lit("bias_dppl").alias("check_name"), F.lit(C.FACET).alias("subject"),
                           F.col("dppl").alias("current_value"))
-    M.write_json_report(dppl, f"{tm.path}/reports/bias")
+    M.write_json_report(dppl, fresh_path(tm.path, "bias-report"))
     if register_to:
         C.register_baseline(spark, current, register_to)
     base = baselines.where((F.col("check_name") == "bias_dppl") & (F.col("subject") == C.FACET))
@@ -152,16 +172,17 @@ def explainability_job(spark: SparkSession, base_dir: str, baselines: DataFrame
 
     local = C.shapley_values(tm.data.split("train"), [Fe.ROW_ID], model.features, scorer,
                              samples=samples, seed=seed)
-    local.write.mode("overwrite").parquet(f"{tm.path}/reports/shap_local")
-    importance = C.shapley_global(spark.read.parquet(f"{tm.path}/reports/shap_local"))
-    M.write_json_report(importance, f"{tm.path}/reports/shap_global")
+    local_path = fresh_path(tm.path, "shap-local")
+    local.write.parquet(local_path)
+    importance = C.shapley_global(spark.read.parquet(local_path))
+    M.write_json_report(importance, fresh_path(tm.path, "shap-global-report"))
     drift = None
     current = importance.select(F.lit("mean_abs_shapley").alias("check_name"), F.col("feature").alias("subject"),
                                 F.col("mean_abs_shapley").alias("current_value"))
     if baselines is not None:
         drift = C.drift_check(baselines.where(F.col("check_name") == "mean_abs_shapley"), current, tolerance,
                               skip_check)
-        M.write_json_report(drift, f"{tm.path}/reports/shap_drift")
+        M.write_json_report(drift, fresh_path(tm.path, "shap-drift-report"))
     if register_to:
         C.register_baseline(spark, current, register_to)
     return importance, drift

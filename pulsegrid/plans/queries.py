@@ -231,9 +231,8 @@ def cv_select_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training report of the saved model (the model is trained on first use)."""
     tm = fraud.trained_model(spark, base_dir)
-    return spark.read.json(f"{tm.path}/reports/training").select(
-        F.col("rounds").cast("int"), F.col("max_depth").cast("int"), F.col("learning_rate").cast("double"),
-        F.col("train_auc").cast("double"), F.col("validation_auc").cast("double"))
+    schema = "rounds int, max_depth int, learning_rate double, train_auc double, validation_auc double"
+    return spark.read.schema(schema).json(tm.report_dir)
 
 
 def score_claims(spark: SparkSession, base_dir: str) -> DataFrame:

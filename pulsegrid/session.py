@@ -53,4 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return fresh_path(shared_dir(spark), name)
+
+
+def fresh_path(base: str, name: str) -> str:
+    """A new, unused path below ``base``; writers never replace what is already there."""
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -45,5 +45,5 @@ def read_csv_extract(spark: SparkSession, path: str, missing=MISSING_TOKENS) ->
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write a headed CSV extract: NULL as an empty field, dates as ``yyyy-MM-dd``."""
-    (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+    (df.write.option("header", True).option("dateFormat", "yyyy-MM-dd")
      .option("nullValue", "").option("emptyValue", "").csv(path))

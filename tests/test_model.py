@@ -80,4 +80,4 @@ def test_gate_fails_on_noise_label(spark, sf_dir, scratch):
     model, _, _, _ = fraud.train(spark, data, scratch + "/noise")
     result = fraud.evaluate_and_gate(spark, model, data, scratch + "/noise").collect()
     assert {r["passed"] for r in result} == {False}
-    assert not os.path.exists(scratch + "/noise/registered")
+    assert not any(name.startswith("registered") for name in os.listdir(scratch + "/noise"))
