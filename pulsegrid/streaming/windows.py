@@ -2,9 +2,9 @@
 
 Both use a watermark and append mode, so each window is emitted once, after it
 closes. When a finite input has been drained, windows still open in the state
-are closed by :func:`close_open_windows`: the windows ending after the final
-watermark were never evicted, so none of their rows was dropped, and their
-rows are exactly the input rows that fall in them.
+are closed from the input itself: the windows ending after the final watermark
+were never evicted, so none of their rows was dropped, and their rows are
+exactly the input rows that fall in them.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.time import time_step
 from pulsegrid.operators import alerts as A
 from pulsegrid.operators import windows as Wn
-from pulsegrid.functions.time import time_step
-from pulsegrid.streaming.common import JobPaths, final_watermark, run_to_end, with_trigger, write_batch_partition
+from pulsegrid.streaming.common import (JobPaths, final_watermark, path_exists, run_to_end, with_trigger,
+                                        write_batch_partition)
 
 WARNING_DELAY = "5 minutes"
 TICKER_DELAY = "5 seconds"
@@ -42,33 +43,30 @@ def start_warning_burst_job(records_stream: DataFrame, paths: JobPaths, threshol
     return with_trigger(writer, trigger_seconds).start()
 
 
-def close_open_windows(emitted: DataFrame, batch_result: DataFrame, end_col: str, watermark) -> DataFrame:
-    """Emitted rows plus the batch rows of windows still open at the final watermark."""
-    if watermark is None:
-        return batch_result
-    still_open = batch_result.where(F.col(end_col) > F.lit(watermark).cast("timestamp"))
-    return emitted.unionByName(still_open)
+def open_window_cut(watermark, width_seconds: int = 60):
+    """Start of the earliest window still open at ``watermark`` (windows ending after it)."""
+    return time_step(F.lit(watermark).cast("timestamp"), width_seconds)
 
 
 def run_warning_burst_job(records_stream: DataFrame, records: DataFrame, paths: JobPaths,
                           threshold: int = Wn.WARN_THRESHOLD) -> DataFrame:
-    """Drain the stream, then close the windows the watermark had not reached yet."""
+    """Drain the stream, then close the windows the watermark had not reached yet.
+
+    Only records in those windows are read again; the time filter reaches the
+    Parquet scan, so the rest of the input is skipped.
+    """
     spark = records_stream.sparkSession
     query = run_to_end(lambda: start_warning_burst_job(records_stream, paths, threshold))
-    emitted = _read_or_empty(spark, f"{paths.out}/bursts", Wn.warning_bursts(
-        A.warning_events(A.decode_event_records(records.limit(0))), threshold))
-    batch = Wn.warning_bursts(A.warning_events(A.decode_event_records(records)), threshold) \
-        .withColumn("_end", F.col("row_minute") + F.expr("INTERVAL 1 MINUTE"))
-    closed = close_open_windows(emitted.withColumn("_end", F.col("row_minute") + F.expr("INTERVAL 1 MINUTE")),
-                                batch, "_end", final_watermark(query))
-    return closed.drop("_end")
-
-
-def _read_or_empty(spark: SparkSession, path: str, empty_like: DataFrame) -> DataFrame:
-    from pulsegrid.streaming.common import path_exists
-    if path_exists(spark, path):
-        return spark.read.parquet(path).drop("batch_id").select(*empty_like.columns)
-    return empty_like
+    columns = ["action", "row_minute", "arrival_minute", "action_warn_count"]
+    path = f"{paths.out}/bursts"
+    emitted = spark.read.parquet(path).select(*columns) if path_exists(spark, path) else None
+    mark = final_watermark(query)
+    tail = records if mark is None else records.where(F.col("row_time") >= open_window_cut(mark))
+    still_open = Wn.warning_bursts(
+        A.warning_events(A.decode_event_records(tail, must_contain=A.WARNING_MARKERS)), threshold)
+    if mark is not None:
+        still_open = still_open.where(F.col("row_minute") >= open_window_cut(mark))
+    return still_open if emitted is None else emitted.unionByName(still_open)
 
 
 # ---------------------------------------------------------------- ticker windows
@@ -144,14 +142,16 @@ def csv_output(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_ticker_job(ticks_stream: DataFrame, ticks: DataFrame, paths: JobPaths) -> DataFrame:
-    """Drain the ticks, close the still-open windows, and return every emitted window."""
+    """Drain the ticks, close the still-open windows, and return every emitted window.
+
+    Only ticks of the still-open windows are read again (a pushed-down time filter).
+    """
     spark = ticks_stream.sparkSession
     query = run_to_end(lambda: start_ticker_job(ticks_stream, paths, None))
     mark = final_watermark(query)
-    batch = Wn.ticker_tumbling_avg(Wn.ticker_stream_decode(ticks), with_count=True)
-    emitted = csv_output(spark, paths.out).select("ticker", "price", "event_time", "ticks")
     if mark is not None:
-        still_open = batch.where(F.col("event_time") > F.lit(mark).cast("timestamp"))
+        tail = ticks.where(F.col("event_time") >= open_window_cut(mark))
+        still_open = Wn.ticker_tumbling_avg(Wn.ticker_stream_decode(tail), with_count=True) \
+            .where(F.col("event_time") > F.lit(mark).cast("timestamp"))
         write_partitioned_csv(still_open, f"{paths.out}/csv", FINAL_BATCH)
-        return csv_output(spark, paths.out).select("ticker", "price", "event_time", "ticks")
-    return emitted
+    return csv_output(spark, paths.out).select("ticker", "price", "event_time", "ticks")
