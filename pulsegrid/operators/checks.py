@@ -4,8 +4,8 @@ Kernel SHAP here is a dataflow. Each row is expanded into a fixed set of
 coalitions (the feature masks), the masked rows are scored by the scorer in
 one pass, and the attributions are a fixed linear map of those scores: the
 constrained weighted least-squares solution depends only on the masks and their
-weights, so it is solved once on the driver (a matrix of masks x features) and
-applied per row by a sum aggregate. Rows expand by the number of coalitions,
+weights, so it is solved once on the driver (a matrix of masks x features),
+shipped as a small coalition table, and applied per row by a sum aggregate. Rows expand by the number of coalitions,
 a parameter, never by the data. The efficiency constraint is part of the solve,
 so each row's attributions add up to its score minus the baseline's score.
 """
@@ -110,24 +110,23 @@ def shapley_values(rows: DataFrame, id_cols: Sequence[str], features: Sequence[s
     z, w = shap_coalitions(m, samples, seed)
     a, c = shap_solver(z, w)
     k = z.shape[0]
-    masks = F.array(*[F.array(*[F.lit(bool(v)) for v in row]) for row in z])
+    # One row per coalition: its feature mask and every feature's weight on its score.
+    # Row K is the unmasked row, weighted on f(x) - f(base). The table's size is fixed
+    # by the number of coalitions, so broadcasting it is bounded.
+    weights = np.vstack([a.T, c[None, :]])
+    coalitions = spark.createDataFrame(
+        [(i, [bool(v) for v in z[i]] if i < k else None, [float(v) for v in weights[i]]) for i in range(k + 1)],
+        "_k int, _mask array<boolean>, _w array<double>")
     keyed = rows.select(*id_cols, *[F.col(f"`{f}`").cast("double").alias(f) for f in features]) \
         .withColumn("_row", F.monotonically_increasing_id())
-    # Coalition index K stands for the unmasked row itself.
-    expanded = keyed.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(k))))
-    mask = F.element_at(masks, F.col("_k") + 1)
-    masked = expanded.select("_row", *id_cols, "_k", *[
-        F.when(F.col("_k") == k, F.col(f"`{f}`"))
-        .when(F.element_at(mask, j + 1), F.col(f"`{f}`"))
+    expanded = keyed.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(k)))) \
+        .join(F.broadcast(coalitions), "_k")
+    masked = expanded.select("_row", *id_cols, "_w", *[
+        F.when(F.col("_mask").isNull() | F.element_at(F.col("_mask"), j + 1), F.col(f"`{f}`"))
         .otherwise(F.lit(float(baseline[f]))).alias(f) for j, f in enumerate(features)])
     scored = scorer(masked)
-    a_cols = F.array(*[F.array(*[F.lit(float(v)) for v in a[j]]) for j in range(m)])
     y = F.col("score") - F.lit(float(f_base))
-    sums = []
-    for j in range(m):
-        weight_k = F.when(F.col("_k") == k, F.lit(float(c[j]))).otherwise(
-            F.element_at(F.element_at(a_cols, j + 1), F.least(F.col("_k"), F.lit(k - 1)) + 1))
-        sums.append(F.sum(weight_k * y).alias(f"p{j}"))
+    sums = [F.sum(F.element_at(F.col("_w"), j + 1) * y).alias(f"p{j}") for j in range(m)]
     per_row = scored.groupBy("_row", *id_cols).agg(*sums)
     return per_row.select(*id_cols, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f"p{j}").alias("phi")) for j, f in enumerate(features)]))
