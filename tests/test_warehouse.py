@@ -15,6 +15,7 @@ def lines_frame(spark, datas):
 
 def test_repair_matches_per_byte_reference(spark, odd_dir):
     lines = read_table(spark, odd_dir, "archive_lines")
+    # Made-up byte strings for the test, deliberately broken UTF-8.
     crafted = lines_frame(spark, [b"A\xff\xc3", b"ok \xe2\x82 z \xed\xa0\x80 \xc3\xa9", b"\xc0\xaf\xf8", b"",
                                   "café 中 \U0001F600".encode(), b"\xf0\x9f\x98"])
     for frame in (lines, crafted):
@@ -75,6 +76,7 @@ def test_load_matches_python_reference(spark, odd_dir):
 
 
 def test_trim_and_truncate_columns(spark):
+    # Made-up values for the test.
     values = ["abc \t\n", " lead", "only   ", " nbsp ", "a" * 63 + "é", "x" * 62 + "中" + " ",
               None, "\t"]
     frame = spark.createDataFrame([(v,) for v in values], "v string")
