@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import alerts as A
-from pulsegrid.streaming.common import JobPaths, read_batches, run_to_end, with_trigger, write_batch_partition
+from pulsegrid.streaming.common import (JobPaths, latest_snapshot, read_batches, run_to_end, with_trigger,
+                                        write_batch_partition, write_snapshot)
 
 FIRSTS_SCHEMA = "eventId string, createdAt string, first_record_id long, first_row_time timestamp"
 
@@ -50,9 +51,38 @@ def start_alert_job(records_stream: DataFrame, reviews: DataFrame, paths: JobPat
     return with_trigger(writer, trigger_seconds).start()
 
 
+ACCEPTED_COLUMNS = ["record_id", *A.EVENT_FIELDS, "frozen_at"]
+
+
+def _accepted_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    accepted = spark.read.parquet(f"{out}/accepted")
+    snapshot = latest_snapshot(spark, f"{out}/store_snapshots")
+    if snapshot is None:
+        return accepted.select(*ACCEPTED_COLUMNS)
+    path, upto = snapshot
+    newer = accepted.where(F.col("batch_id") > upto).select(*ACCEPTED_COLUMNS)
+    return spark.read.parquet(path).select(*ACCEPTED_COLUMNS).unionByName(newer)
+
+
 def current_store(spark: SparkSession, out: str) -> DataFrame:
-    """The alert store: per key, the accepted write with the largest record id."""
-    return A.store_from_accepted(spark.read.parquet(f"{out}/accepted"))
+    """The alert store: per key, the accepted write with the largest record id.
+
+    Reads the latest store snapshot and only the accepted writes of later batches.
+    """
+    return A.store_from_accepted(_accepted_since_snapshot(spark, out))
+
+
+def compact_store(spark: SparkSession, out: str) -> str | None:
+    """Snapshot the current store (as its latest accepted write per key) up to the last
+    written batch, so later reads skip the older log. Returns the snapshot path."""
+    accepted = spark.read.parquet(f"{out}/accepted")
+    upto = accepted.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    latest = F.max_by(F.struct(*ACCEPTED_COLUMNS), "record_id")
+    rows = _accepted_since_snapshot(spark, out)
+    snapshot = rows.groupBy(*A.KEY).agg(latest.alias("_w")).select("_w.*")
+    return write_snapshot(snapshot, f"{out}/store_snapshots", upto)
 
 
 def notifications(spark: SparkSession, out: str) -> DataFrame:

@@ -64,3 +64,30 @@ def final_watermark(query: StreamingQuery):
         if mark:
             return mark
     return None
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, int] | None:
+    """The committed snapshot ``upto=<batch>`` with the highest batch id, if any."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            upto = int(name.split("=", 1)[1])
+            if best is None or upto > best[1]:
+                best = (st.getPath().toString(), upto)
+    return best
+
+
+def write_snapshot(df: DataFrame, folder: str, upto: int) -> str | None:
+    """Write a snapshot covering batches up to ``upto``; an existing one is kept as it is."""
+    spark = df.sparkSession
+    path = f"{folder}/upto={int(upto)}"
+    if path_exists(spark, path):
+        return None
+    df.write.parquet(path)
+    return path

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import ingest as I
-from pulsegrid.streaming.common import JobPaths, run_to_end, with_trigger, write_batch_partition
+from pulsegrid.streaming.common import (JobPaths, latest_snapshot, run_to_end, with_trigger,
+                                        write_batch_partition, write_snapshot)
 
 
 def start_hit_counter(requests_stream: DataFrame, paths: JobPaths, trigger_seconds: int | None = None):
@@ -22,10 +23,33 @@ def start_hit_counter(requests_stream: DataFrame, paths: JobPaths, trigger_secon
     return with_trigger(writer, trigger_seconds).start()
 
 
+def _counts_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    log = spark.read.parquet(f"{out}/counts").select("path", "hits", "batch_id")
+    snapshot = latest_snapshot(spark, f"{out}/counter_snapshots")
+    if snapshot is None:
+        return log
+    path, upto = snapshot
+    return spark.read.parquet(path).select("path", "hits", "batch_id") \
+        .unionByName(log.where(F.col("batch_id") > upto))
+
+
 def counter_table(spark: SparkSession, out: str) -> DataFrame:
-    """Current counters: each path's count from the latest batch that changed it."""
-    log = spark.read.parquet(f"{out}/counts")
-    return log.groupBy("path").agg(F.max_by("hits", "batch_id").alias("hits"))
+    """Current counters: each path's count from the latest batch that changed it.
+
+    Reads the latest counter snapshot and only the batches written after it.
+    """
+    return _counts_since_snapshot(spark, out).groupBy("path") \
+        .agg(F.max_by("hits", "batch_id").alias("hits"))
+
+
+def compact_counters(spark: SparkSession, out: str) -> str | None:
+    """Snapshot every path's latest count up to the last written batch."""
+    upto = spark.read.parquet(f"{out}/counts").agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    latest = _counts_since_snapshot(spark, out).groupBy("path").agg(
+        F.max_by("hits", "batch_id").alias("hits"), F.max("batch_id").alias("batch_id"))
+    return write_snapshot(latest, f"{out}/counter_snapshots", upto)
 
 
 def run_hit_counter(requests_stream: DataFrame, paths: JobPaths) -> DataFrame:
