@@ -61,7 +61,7 @@ def test_routing_normalising_and_quarantine_partition_the_posts(spark, odd_dir):
 def test_falsy_values_and_non_objects(spark):
     # Made-up request bodies for the test.
     bodies = ['{"eventId":"e1","action":0,"userId":"0","objectId":false,"bizId":null,"errorMsg":""}',
-              '{"eventId":"e2","action":5,"userId":true,"objectId":{"a":1},"bizId":[1,2],"errorMsg":-0.0}',
+              '{"eventId":"e2","action":5,"userId":true,"objectId":{"b":1, "a":[2]},"bizId":[1,2],"errorMsg":-0.0}',
               '[1,2]', '"text"', 'null', '', '{"eventId":', '{"a":1} tail', None, '  7  ']
     base = dt.datetime(2026, 3, 2, tzinfo=UTC)
     rows = [(i, base + dt.timedelta(milliseconds=1500 * i, microseconds=999), "POST", "/event", b)
@@ -74,7 +74,7 @@ def test_falsy_values_and_non_objects(spark):
     e1, e2 = events[0], events[1]
     assert (e1["action"], e1["userId"], e1["objectId"], e1["bizId"], e1["errorMsg"]) == ("", "0", "", "", "")
     assert (e2["action"], e2["userId"], e2["objectId"], e2["bizId"], e2["errorMsg"]) == \
-        ("5", "true", '{"a":1}', "[1,2]", "")
+        ("5", "true", '{"b":1,"a":[2]}', "[1,2]", "")
     assert all(events[i]["eventId"] == "" for i in (2, 3, 9))
     assert e2["createdAt"] == "2026-03-02T00:00:01.500Z"
     published = {r["request_id"]: r for r in I.event_publish(I.normalize_events(I.route_event_posts(frame))).collect()}
