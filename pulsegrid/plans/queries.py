@@ -24,10 +24,12 @@ from pulsegrid.sources.tables import read_table
 # ---------------------------------------------------------------- alerts
 
 def decoded_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stream record decoded into the seven event fields."""
     return A.decode_event_records(read_table(spark, base_dir, "event_records"))
 
 
 def event_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded events with their record id, arrival and processing times (batch form)."""
     return decoded_events(spark, base_dir)
 
 
@@ -37,91 +39,112 @@ def alert_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def abnormal_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert events: errorMsg holds [PANIC], [panic], [ERROR] or [error]."""
     return A.abnormal_events(alert_candidates(spark, base_dir))
 
 
 def warning_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events whose errorMsg holds the misspelt warning marker between spaces."""
     records = read_table(spark, base_dir, "event_records")
     return A.warning_events(A.decode_event_records(records, must_contain=A.WARNING_MARKERS))
 
 
 def decode_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivered record as the alert handler decodes it, with a decodable flag."""
     return A.decode_alerts(read_table(spark, base_dir, "event_records"))
 
 
 def judged_writes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every alert write with the store's verdict (stored, inspected or empty_key)."""
     return A.judged_alert_writes(alert_candidates(spark, base_dir), read_table(spark, base_dir, "alert_reviews"))
 
 
 def alert_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert store: latest accepted write per (eventId, createdAt), with its freeze time."""
     return A.alert_store(judged_writes(spark, base_dir))
 
 
 def alert_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outbox: one JSON message per accepted alert write."""
     return A.alert_notifications(judged_writes(spark, base_dir))
 
 
 def delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The handler's answer per delivered alert record: OK or failed, with the reason."""
     return A.delivery_status(judged_writes(spark, base_dir))
 
 
 def alerts_newest_first(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
+    """Stored alerts ordered by createdAt text descending, numbered; optional top-n."""
     return A.alerts_newest_first(alert_upsert(spark, base_dir), limit)
 
 
 # ---------------------------------------------------------------- ingest
 
 def hits_by_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per exact path, counted before routing."""
     return I.hits_by_path(read_table(spark, base_dir, "http_requests"))
 
 
 def route_event_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that carry an event body: POST to exactly /event."""
     return I.route_event_posts(read_table(spark, base_dir, "http_requests"))
 
 
 def normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed bodies shaped into events stamped with the UTC receive time."""
     return I.normalize_events(route_event_posts(spark, base_dir))
 
 
 def rejected_event_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed requests whose body is null, not JSON, or the JSON null."""
     return I.rejected_event_bodies(route_event_posts(spark, base_dir))
 
 
 def event_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream records (key eventId, JSON value) for every event that has an eventId."""
     return I.event_publish(normalize_events(spark, base_dir))
 
 
 # ---------------------------------------------------------------- warehouse
 
 def archive_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw archive lines table."""
     return read_table(spark, base_dir, "archive_lines")
 
 
 def repair_invalid_utf8(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive lines as text, each stray byte replaced by '?'."""
     return W.repair_invalid_utf8(archive_lines(spark, base_dir))
 
 
 def split_concatenated_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per JSON object of each cleanly splitting archive line."""
     return W.split_concatenated_records(repair_invalid_utf8(spark, base_dir))
 
 
 def json_load_ignorecase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive objects mapped to the warehouse columns by case-blind keys."""
     return W.json_load_ignorecase(split_concatenated_records(spark, base_dir))
 
 
 def trim_blanks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded values without trailing blanks."""
     return W.trim_blanks(json_load_ignorecase(spark, base_dir))
 
 
 def truncate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded values cut to the warehouse widths in UTF-8 bytes."""
     return W.truncate_columns(trim_blanks(spark, base_dir))
 
 
 def json_gzip_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole cleansing load of the archive, one row per object."""
     return W.json_gzip_load(archive_lines(spark, base_dir))
 
 
 def warehouse_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of the load: unsplittable lines and objects missing a required value."""
     return W.warehouse_load_rejects(archive_lines(spark, base_dir))
 
 
@@ -151,72 +174,87 @@ def warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_count_by_action(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse report: events per action whose errorMsg is exactly [error]."""
     return W.error_count_by_action(warehouse_load_job(spark, base_dir))
 
 
 # ---------------------------------------------------------------- windows
 
 def time_step(spark: SparkSession, base_dir: str, step_seconds: int = 60) -> DataFrame:
+    """Arrival and processing times floored to a multiple of the step."""
     return Wn.time_step_records(read_table(spark, base_dir, "event_records"), step_seconds)
 
 
 def warning_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warning counts per action, processing minute and arrival minute, at least ten."""
     return Wn.warning_bursts(warning_events(spark, base_dir))
 
 
 def warning_bursts_by_event_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warning bursts also keyed by the minute of the event's createdAt."""
     return Wn.warning_bursts_by_event_minute(warning_events(spark, base_dir))
 
 
 def ticker_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks with event times cut to milliseconds (batch form)."""
     return Wn.ticker_stream_decode(read_table(spark, base_dir, "ticks"))
 
 
 def ticker_tumbling_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average price per ticker and one-minute event-time window, stamped with its end."""
     return Wn.ticker_tumbling_avg(ticker_stream_decode(spark, base_dir))
 
 
 def watermark_late_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks behind a 5-second watermark, marked late_counted or dropped."""
     return Wn.watermark_late_data(ticker_stream_decode(spark, base_dir))
 
 
 # ---------------------------------------------------------------- features
 
 def claims_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims with their policyholder columns; unmatched claims kept."""
     claims, policyholders = fraud.read_extracts(spark, base_dir)
     return Fe.claims_left_join(claims, policyholders)
 
 
 def fill_categoricals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joined claims with NULL categories filled as na (key and category columns)."""
     filled = Fe.fill_categoricals(claims_left_join(spark, base_dir))
     return filled.select("claim_id", "policy_id", *Fe.ONE_HOT_COLUMNS)
 
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitted one-hot features: source column, feature name, levels and row count."""
     return Fe.one_hot_fit(Fe.fill_categoricals(claims_left_join(spark, base_dir)))
 
 
 def ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three ordinal columns mapped to numbers."""
     return Fe.ordinal_encode(claims_left_join(spark, base_dir)) \
         .select("claim_id", "policy_id", *Fe.ORDINAL_MAPS)
 
 
 def select_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model's feature list in training order."""
     fitted = Fe.one_hot_fit(Fe.fill_categoricals(claims_left_join(spark, base_dir)))
     names = Fe.feature_list(Fe.OneHotLevels.collect(fitted))
     return spark.createDataFrame([(i + 1, f) for i, f in enumerate(names)], "position int, feature string")
 
 
 def train_val_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train, validation or test per distinct claim id (seeded hash)."""
     return Fe.train_val_test_split(claims_left_join(spark, base_dir))
 
 
 def dataset_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the four CSV data sets; one summary row per data set."""
     data = fraud.prepare(*fraud.read_extracts(spark, base_dir))
     return Fe.export_datasets(data.encoded.drop("split"), data.features, run_dir(spark, "datasets"))
 
 
 def fraud_training_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepares, encodes, splits and exports the model data; saves levels and features."""
     claims, policyholders = fraud.read_extracts(spark, base_dir)
     return fraud.training_data_job(spark, claims, policyholders, run_dir(spark, "fraud-data"))
 
@@ -224,6 +262,7 @@ def fraud_training_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model
 
 def cv_select_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated AUC per boosting round and the chosen round."""
     data = fraud.prepare(*fraud.read_extracts(spark, base_dir))
     return M.cv_select_rounds(data.split("train"), data.features)
 
@@ -236,11 +275,13 @@ def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud probability and predicted label per encoded claim row."""
     tm = fraud.trained_model(spark, base_dir)
     return tm.model.score(tm.data.encoded).select("claim_id", "fraud_probability", "predicted_label")
 
 
 def prediction_preview(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
+    """Prediction beside the true label for the first test rows."""
     tm = fraud.trained_model(spark, base_dir)
     test = tm.model.score(tm.data.split("test"))
     return (test.orderBy("claim_id", "fraud_probability").limit(rows)
@@ -249,14 +290,17 @@ def prediction_preview(spark: SparkSession, base_dir: str, rows: int = 5) -> Dat
 
 
 def fraud_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AUC per split and the gate result; a passing model is registered."""
     return fraud.model_job(spark, base_dir)
 
 
 def fraud_bias_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """DPPL of the model's predictions on training rows against the baseline."""
     return fraud.bias_check_job(spark, base_dir, read_table(spark, base_dir, "check_baselines"))
 
 
 def fraud_explainability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute Shapley attribution per feature of the trained model."""
     importance, _ = fraud.explainability_job(spark, base_dir, read_table(spark, base_dir, "check_baselines"))
     return importance
 

@@ -20,39 +20,46 @@ from pulsegrid.streaming.common import JobPaths
 
 
 def alert_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the continuous alert job over the event stream; returns the final store."""
     records = read_table_stream(spark, base_dir, "event_records", EVENT_RECORDS)
     reviews = read_table(spark, base_dir, "alert_reviews")
     return alerts.run_alert_job(records, reviews, JobPaths.under(run_dir(spark, "alert-job")))
 
 
 def event_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives every payload as gzip text by arrival date and hour; returns it read back."""
     records = read_table_stream(spark, base_dir, "event_records", EVENT_RECORDS)
     return archive.run_archive_job(records, JobPaths.under(run_dir(spark, "archive-job")))
 
 
 def hit_counter_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming per-path request counter; returns the counter table."""
     requests = read_table_stream(spark, base_dir, "http_requests", HTTP_REQUESTS)
     return ingest.run_hit_counter(requests, JobPaths.under(run_dir(spark, "hit-counter")))
 
 
 def event_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming ingest (count, route, shape, quarantine, publish); returns the published records."""
     requests = read_table_stream(spark, base_dir, "http_requests", HTTP_REQUESTS)
     return ingest.run_ingest_job(requests, JobPaths.under(run_dir(spark, "ingest-job")))
 
 
 def warning_burst_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming warning-burst monitor; returns every emitted burst."""
     records = read_table_stream(spark, base_dir, "event_records", EVENT_RECORDS)
     return windows.run_warning_burst_job(records, read_table(spark, base_dir, "event_records"),
                                          JobPaths.under(run_dir(spark, "warning-bursts")))
 
 
 def ticker_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming one-minute ticker averages written as per-ticker CSV; returns them read back."""
     ticks = read_table_stream(spark, base_dir, "ticks", TICKS)
     return windows.run_ticker_job(ticks, read_table(spark, base_dir, "ticks"),
                                   JobPaths.under(run_dir(spark, "ticker-job")))
 
 
 def score_claims_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores claims arriving as a stream with the saved model; returns the score table."""
     tm = fraud.trained_model(spark, base_dir)
     claims = read_table_stream(spark, base_dir, "claims", CLAIMS)
     policyholders = read_table(spark, base_dir, "policyholders")

@@ -21,6 +21,7 @@ FIRSTS_SCHEMA = "eventId string, createdAt string, first_record_id long, first_r
 
 
 def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out: str) -> None:
+    """Judge one micro-batch of alert writes and write its four output partitions."""
     spark = batch.sparkSession
     writes = batch.persist()
     try:
@@ -43,6 +44,7 @@ def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out:
 
 def start_alert_job(records_stream: DataFrame, reviews: DataFrame, paths: JobPaths,
                     trigger_seconds: int | None = None):
+    """Start the alert job on a stream of event records."""
     decoded = A.decode_event_records(records_stream, must_contain=A.ALERT_MARKERS)
     writes = A.alert_writes(A.abnormal_events(decoded, keep_times=True))
     writer = (writes.writeStream
@@ -86,10 +88,12 @@ def compact_store(spark: SparkSession, out: str) -> str | None:
 
 
 def notifications(spark: SparkSession, out: str) -> DataFrame:
+    """The notification outbox."""
     return spark.read.parquet(f"{out}/outbox").drop("batch_id")
 
 
 def statuses(spark: SparkSession, out: str) -> DataFrame:
+    """The delivery statuses."""
     return spark.read.parquet(f"{out}/status").drop("batch_id")
 
 

@@ -13,10 +13,12 @@ MAX_RECORDS_PER_FILE = 100_000
 
 
 def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
+    """UTC hour of a timestamp, whatever the session time zone."""
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
 
 
@@ -61,5 +63,6 @@ def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_archive_job(records_stream: DataFrame, paths: JobPaths, max_records_per_file: int = MAX_RECORDS_PER_FILE):
+    """Drain the record stream into the archive; return the archive read back."""
     run_to_end(lambda: start_archive_job(records_stream, paths, None, max_records_per_file))
     return read_archive(records_stream.sparkSession, paths.out)

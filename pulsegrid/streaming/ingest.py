@@ -53,11 +53,13 @@ def compact_counters(spark: SparkSession, out: str) -> str | None:
 
 
 def run_hit_counter(requests_stream: DataFrame, paths: JobPaths) -> DataFrame:
+    """Drain the request stream through the counter; return the counter table."""
     run_to_end(lambda: start_hit_counter(requests_stream, paths))
     return counter_table(requests_stream.sparkSession, paths.out)
 
 
 def handle_ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Count, route, shape, quarantine and publish one micro-batch of requests."""
     requests = batch.persist()
     try:
         write_batch_partition(I.hits_by_path(requests), f"{out}/hit_deltas", batch_id)
@@ -77,17 +79,21 @@ def start_ingest_job(requests_stream: DataFrame, paths: JobPaths, trigger_second
 
 
 def ingest_counters(spark: SparkSession, out: str) -> DataFrame:
+    """Per-path counts summed over the ingest job's batches."""
     return spark.read.parquet(f"{out}/hit_deltas").groupBy("path").agg(F.sum("hits").alias("hits"))
 
 
 def published(spark: SparkSession, out: str) -> DataFrame:
+    """Records the ingest job published."""
     return spark.read.parquet(f"{out}/published").drop("batch_id")
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Requests the ingest job quarantined."""
     return spark.read.parquet(f"{out}/rejected").drop("batch_id")
 
 
 def run_ingest_job(requests_stream: DataFrame, paths: JobPaths) -> DataFrame:
+    """Drain the request stream through the ingest job; return the published records."""
     run_to_end(lambda: start_ingest_job(requests_stream, paths))
     return published(requests_stream.sparkSession, paths.out)

@@ -23,9 +23,11 @@ def start_scoring_job(claims_stream: DataFrame, policyholders: DataFrame, model:
 
 def run_scoring_job(claims_stream: DataFrame, policyholders: DataFrame, model: FraudModel,
                     paths: JobPaths) -> DataFrame:
+    """Drain the claim stream through scoring; return the score table."""
     run_to_end(lambda: start_scoring_job(claims_stream, policyholders, model, paths))
     return read_scores(claims_stream.sparkSession, paths.out)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The score table."""
     return spark.read.parquet(path)

@@ -36,6 +36,7 @@ def _burst_groups_stream(records_stream: DataFrame, delay: str) -> DataFrame:
 
 def start_warning_burst_job(records_stream: DataFrame, paths: JobPaths, threshold: int = Wn.WARN_THRESHOLD,
                             delay: str = WARNING_DELAY, trigger_seconds: int | None = None):
+    """Start the warning-burst monitor; each closed group reaching the threshold is emitted once."""
     bursts = _burst_groups_stream(records_stream, delay).where(F.col("action_warn_count") >= threshold)
     writer = (bursts.writeStream.outputMode("append")
               .foreachBatch(lambda df, bid: write_batch_partition(df, f"{paths.out}/bursts", bid))
@@ -72,6 +73,7 @@ def run_warning_burst_job(records_stream: DataFrame, records: DataFrame, paths:
 # ---------------------------------------------------------------- ticker windows
 
 def ticker_windows_stream(ticks_stream: DataFrame, delay: str = TICKER_DELAY) -> DataFrame:
+    """One-minute average and count per ticker, with a watermark on event time."""
     decoded = Wn.ticker_stream_decode(ticks_stream).withWatermark("event_time", delay)
     return (decoded.groupBy("ticker", F.window("event_time", "1 minute").alias("w"))
             .agg(F.avg("price").alias("price"), F.count(F.lit(1)).alias("ticks"))
@@ -123,6 +125,7 @@ FINAL_BATCH = 2**31 - 1
 
 def start_ticker_job(ticks_stream: DataFrame, paths: JobPaths, trigger_seconds: int | None = 60,
                      delay: str = TICKER_DELAY):
+    """Start the ticker job; each micro-batch commits its windows as per-ticker CSV."""
     windows = ticker_windows_stream(ticks_stream, delay)
 
     def commit(df: DataFrame, batch_id: int) -> None:
