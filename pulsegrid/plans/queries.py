@@ -450,3 +450,49 @@ FROM decoded
 WHERE contains(errorMsg, ' WARNNING ') OR contains(errorMsg, ' warnning ')
 GROUP BY 1, 2, 3, 4 HAVING count(*) >= 10
 """
+
+# Case-blind keys: the last string value of matching keys wins; a matching key with any
+# other non-null value makes the record undecodable.
+DECODED_ALERT_RECORDS_SQL = """
+WITH r AS (
+  SELECT record_id, payload,
+         coalesce(json_valid(payload) AND try(json_type(payload)) = 'OBJECT', false) AS ok
+  FROM event_records),
+v AS (SELECT record_id, payload FROM r WHERE ok),
+p AS (
+  SELECT record_id,
+         list_transform(try(json_keys(payload)), lambda k: {'k': k,
+              't': try(json_type(payload, '$."' || replace(k, '"', '\\"') || '"')),
+              'v': try(payload ->> ('$."' || replace(k, '"', '\\"') || '"'))}) AS pairs
+  FROM v),
+f AS (
+  SELECT r.record_id, r.ok,
+    list_bool_or(list_transform(list_filter(pairs, lambda x: lower(x.k) = 'eventid'), lambda x: x.t NOT IN ('VARCHAR', 'NULL'))) AS bad_eventId,
+    coalesce(list_last(list_transform(list_filter(list_filter(pairs, lambda x: lower(x.k) = 'eventid'), lambda x: x.t = 'VARCHAR'), lambda x: x.v)), '') AS v_eventId,
+    list_bool_or(list_transform(list_filter(pairs, lambda x: lower(x.k) = 'action'), lambda x: x.t NOT IN ('VARCHAR', 'NULL'))) AS bad_action,
+    coalesce(list_last(list_transform(list_filter(list_filter(pairs, lambda x: lower(x.k) = 'action'), lambda x: x.t = 'VARCHAR'), lambda x: x.v)), '') AS v_action,
+    list_bool_or(list_transform(list_filter(pairs, lambda x: lower(x.k) = 'userid'), lambda x: x.t NOT IN ('VARCHAR', 'NULL'))) AS bad_userId,
+    coalesce(list_last(list_transform(list_filter(list_filter(pairs, lambda x: lower(x.k) = 'userid'), lambda x: x.t = 'VARCHAR'), lambda x: x.v)), '') AS v_userId,
+    list_bool_or(list_transform(list_filter(pairs, lambda x: lower(x.k) = 'objectid'), lambda x: x.t NOT IN ('VARCHAR', 'NULL'))) AS bad_objectId,
+    coalesce(list_last(list_transform(list_filter(list_filter(pairs, lambda x: lower(x.k) = 'objectid'), lambda x: x.t = 'VARCHAR'), lambda x: x.v)), '') AS v_objectId,
+    list_bool_or(list_transform(list_filter(pairs, lambda x: lower(x.k) = 'bizid'), lambda x: x.t NOT IN ('VARCHAR', 'NULL'))) AS bad_bizId,
+    coalesce(list_last(list_transform(list_filter(list_filter(pairs, lambda x: lower(x.k) = 'bizid'), lambda x: x.t = 'VARCHAR'), lambda x: x.v)), '') AS v_bizId,
+    list_bool_or(list_transform(list_filter(pairs, lambda x: lower(x.k) = 'errormsg'), lambda x: x.t NOT IN ('VARCHAR', 'NULL'))) AS bad_errorMsg,
+    coalesce(list_last(list_transform(list_filter(list_filter(pairs, lambda x: lower(x.k) = 'errormsg'), lambda x: x.t = 'VARCHAR'), lambda x: x.v)), '') AS v_errorMsg,
+    list_bool_or(list_transform(list_filter(pairs, lambda x: lower(x.k) = 'createdat'), lambda x: x.t NOT IN ('VARCHAR', 'NULL'))) AS bad_createdAt,
+    coalesce(list_last(list_transform(list_filter(list_filter(pairs, lambda x: lower(x.k) = 'createdat'), lambda x: x.t = 'VARCHAR'), lambda x: x.v)), '') AS v_createdAt
+  FROM r LEFT JOIN p USING (record_id)),
+g AS (
+  SELECT *, ok AND NOT (coalesce(bad_eventId, false) OR coalesce(bad_action, false) OR coalesce(bad_userId, false)
+         OR coalesce(bad_objectId, false) OR coalesce(bad_bizId, false) OR coalesce(bad_errorMsg, false) OR coalesce(bad_createdAt, false)) AS decodable
+  FROM f)
+SELECT record_id, decodable,
+       CASE WHEN decodable THEN v_eventId END AS eventId,
+       CASE WHEN decodable THEN v_action END AS action,
+       CASE WHEN decodable THEN v_userId END AS userId,
+       CASE WHEN decodable THEN v_objectId END AS objectId,
+       CASE WHEN decodable THEN v_bizId END AS bizId,
+       CASE WHEN decodable THEN v_errorMsg END AS errorMsg,
+       CASE WHEN decodable THEN v_createdAt END AS createdAt
+FROM g
+"""

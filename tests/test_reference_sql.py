@@ -20,6 +20,7 @@ CASES = [
     ("delivery_status", Q.delivery_status, Q.ALERT_DELIVERY_STATUS_SQL),
     ("alerts_newest_first", Q.alerts_newest_first, Q.ALERTS_BY_CREATED_AT_DESC_SQL),
     ("warning_bursts_by_event_minute", Q.warning_bursts_by_event_minute, Q.WARNING_BURSTS_BY_EVENT_MINUTE_SQL),
+    ("decode_alerts", Q.decode_alerts, Q.DECODED_ALERT_RECORDS_SQL),
 ]
 TABLES = ["event_records", "http_requests", "ticks", "claims", "policyholders", "archive_lines", "alert_reviews"]
 
