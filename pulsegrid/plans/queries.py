@@ -496,3 +496,59 @@ SELECT record_id, decodable,
        CASE WHEN decodable THEN v_createdAt END AS createdAt
 FROM g
 """
+
+# Routed request bodies: shaped into events (falsy values blank, other non-strings as JSON
+# text, createdAt from the receive time) or quarantined with the reason.
+EVENT_BODIES_SHAPED_SQL = """
+WITH routed AS (
+  SELECT request_id, received_at, body FROM http_requests WHERE http_method = 'POST' AND path = '/event'),
+checked AS (
+  SELECT *, CASE WHEN body IS NULL THEN 'null_body'
+                 WHEN NOT coalesce(json_valid(body), false) THEN 'not_json'
+                 WHEN try(json_type(body)) = 'NULL' THEN 'null_body' END AS reason
+  FROM routed)
+SELECT request_id,
+    CASE WHEN try(json_type(body)) <> 'OBJECT' OR try(json_type(body, '$.eventId')) IS NULL OR try(json_type(body, '$.eventId')) = 'NULL' THEN ''
+         WHEN try(json_type(body, '$.eventId')) = 'BOOLEAN' AND (body ->> '$.eventId') = 'false' THEN ''
+         WHEN try(json_type(body, '$.eventId')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(body ->> '$.eventId' AS DOUBLE) = 0 THEN ''
+         WHEN try(json_type(body, '$.eventId')) = 'VARCHAR' THEN body ->> '$.eventId'
+         ELSE CAST(body -> '$.eventId' AS VARCHAR) END AS eventId,
+    CASE WHEN try(json_type(body)) <> 'OBJECT' OR try(json_type(body, '$.action')) IS NULL OR try(json_type(body, '$.action')) = 'NULL' THEN ''
+         WHEN try(json_type(body, '$.action')) = 'BOOLEAN' AND (body ->> '$.action') = 'false' THEN ''
+         WHEN try(json_type(body, '$.action')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(body ->> '$.action' AS DOUBLE) = 0 THEN ''
+         WHEN try(json_type(body, '$.action')) = 'VARCHAR' THEN body ->> '$.action'
+         ELSE CAST(body -> '$.action' AS VARCHAR) END AS action,
+    CASE WHEN try(json_type(body)) <> 'OBJECT' OR try(json_type(body, '$.userId')) IS NULL OR try(json_type(body, '$.userId')) = 'NULL' THEN ''
+         WHEN try(json_type(body, '$.userId')) = 'BOOLEAN' AND (body ->> '$.userId') = 'false' THEN ''
+         WHEN try(json_type(body, '$.userId')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(body ->> '$.userId' AS DOUBLE) = 0 THEN ''
+         WHEN try(json_type(body, '$.userId')) = 'VARCHAR' THEN body ->> '$.userId'
+         ELSE CAST(body -> '$.userId' AS VARCHAR) END AS userId,
+    CASE WHEN try(json_type(body)) <> 'OBJECT' OR try(json_type(body, '$.objectId')) IS NULL OR try(json_type(body, '$.objectId')) = 'NULL' THEN ''
+         WHEN try(json_type(body, '$.objectId')) = 'BOOLEAN' AND (body ->> '$.objectId') = 'false' THEN ''
+         WHEN try(json_type(body, '$.objectId')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(body ->> '$.objectId' AS DOUBLE) = 0 THEN ''
+         WHEN try(json_type(body, '$.objectId')) = 'VARCHAR' THEN body ->> '$.objectId'
+         ELSE CAST(body -> '$.objectId' AS VARCHAR) END AS objectId,
+    CASE WHEN try(json_type(body)) <> 'OBJECT' OR try(json_type(body, '$.bizId')) IS NULL OR try(json_type(body, '$.bizId')) = 'NULL' THEN ''
+         WHEN try(json_type(body, '$.bizId')) = 'BOOLEAN' AND (body ->> '$.bizId') = 'false' THEN ''
+         WHEN try(json_type(body, '$.bizId')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(body ->> '$.bizId' AS DOUBLE) = 0 THEN ''
+         WHEN try(json_type(body, '$.bizId')) = 'VARCHAR' THEN body ->> '$.bizId'
+         ELSE CAST(body -> '$.bizId' AS VARCHAR) END AS bizId,
+    CASE WHEN try(json_type(body)) <> 'OBJECT' OR try(json_type(body, '$.errorMsg')) IS NULL OR try(json_type(body, '$.errorMsg')) = 'NULL' THEN ''
+         WHEN try(json_type(body, '$.errorMsg')) = 'BOOLEAN' AND (body ->> '$.errorMsg') = 'false' THEN ''
+         WHEN try(json_type(body, '$.errorMsg')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(body ->> '$.errorMsg' AS DOUBLE) = 0 THEN ''
+         WHEN try(json_type(body, '$.errorMsg')) = 'VARCHAR' THEN body ->> '$.errorMsg'
+         ELSE CAST(body -> '$.errorMsg' AS VARCHAR) END AS errorMsg,
+    strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS createdAt
+FROM checked WHERE reason IS NULL
+"""
+
+EVENT_BODIES_REJECTED_SQL = """
+WITH routed AS (
+  SELECT request_id, received_at, body FROM http_requests WHERE http_method = 'POST' AND path = '/event'),
+checked AS (
+  SELECT *, CASE WHEN body IS NULL THEN 'null_body'
+                 WHEN NOT coalesce(json_valid(body), false) THEN 'not_json'
+                 WHEN try(json_type(body)) = 'NULL' THEN 'null_body' END AS reason
+  FROM routed)
+SELECT request_id, received_at, body, reason FROM checked WHERE reason IS NOT NULL
+"""

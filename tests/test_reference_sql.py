@@ -21,6 +21,8 @@ CASES = [
     ("alerts_newest_first", Q.alerts_newest_first, Q.ALERTS_BY_CREATED_AT_DESC_SQL),
     ("warning_bursts_by_event_minute", Q.warning_bursts_by_event_minute, Q.WARNING_BURSTS_BY_EVENT_MINUTE_SQL),
     ("decode_alerts", Q.decode_alerts, Q.DECODED_ALERT_RECORDS_SQL),
+    ("normalize_events", Q.normalize_events, Q.EVENT_BODIES_SHAPED_SQL),
+    ("rejected_event_bodies", Q.rejected_event_bodies, Q.EVENT_BODIES_REJECTED_SQL),
 ]
 TABLES = ["event_records", "http_requests", "ticks", "claims", "policyholders", "archive_lines", "alert_reviews"]
 
