@@ -552,3 +552,15 @@ checked AS (
   FROM routed)
 SELECT request_id, received_at, body, reason FROM checked WHERE reason IS NOT NULL
 """
+
+EVENT_RECORDS_DECODED_SQL = _DECODED_EVENTS + """
+SELECT record_id, eventId, action, userId, objectId, bizId, errorMsg, createdAt, arrival_time, row_time
+FROM decoded
+"""
+
+PUBLISHED_EVENT_RECORDS_SQL = "WITH shaped AS (" + EVENT_BODIES_SHAPED_SQL + """)
+SELECT request_id, eventId AS key,
+       CAST(json_object('eventId', eventId, 'action', action, 'userId', userId, 'objectId', objectId,
+                        'bizId', bizId, 'errorMsg', errorMsg, 'createdAt', createdAt) AS VARCHAR) AS value
+FROM shaped WHERE eventId <> ''
+"""

@@ -23,6 +23,8 @@ CASES = [
     ("decode_alerts", Q.decode_alerts, Q.DECODED_ALERT_RECORDS_SQL),
     ("normalize_events", Q.normalize_events, Q.EVENT_BODIES_SHAPED_SQL),
     ("rejected_event_bodies", Q.rejected_event_bodies, Q.EVENT_BODIES_REJECTED_SQL),
+    ("event_stream_decode", Q.event_stream_decode, Q.EVENT_RECORDS_DECODED_SQL),
+    ("event_publish", Q.event_publish, Q.PUBLISHED_EVENT_RECORDS_SQL),
 ]
 TABLES = ["event_records", "http_requests", "ticks", "claims", "policyholders", "archive_lines", "alert_reviews"]
 
