@@ -564,3 +564,22 @@ SELECT request_id, eventId AS key,
                         'bizId', bizId, 'errorMsg', errorMsg, 'createdAt', createdAt) AS VARCHAR) AS value
 FROM shaped WHERE eventId <> ''
 """
+
+ARCHIVED_PAYLOADS_SQL = """
+SELECT CAST(timezone('UTC', arrival_time) AS DATE) AS arrival_date,
+       CAST(hour(timezone('UTC', arrival_time)) AS INTEGER) AS arrival_hour, payload
+FROM event_records
+"""
+
+ALERT_MESSAGES_SQL = _JUDGED_ALERT_WRITES + """
+SELECT record_id, eventId, createdAt,
+       CAST(json_object('eventId', eventId, 'action', action, 'userId', userId, 'objectId', objectId,
+                        'bizId', bizId, 'errorMsg', errorMsg, 'createdAt', createdAt) AS VARCHAR) AS message
+FROM judged WHERE reason = 'stored'
+"""
+
+TICK_MINUTE_WINDOWS_SQL = """
+SELECT ticker, avg(price) AS price, date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS event_time,
+       count(*) AS ticks
+FROM ticks WHERE event_time IS NOT NULL GROUP BY ticker, date_trunc('minute', event_time)
+"""

@@ -1,6 +1,7 @@
 import pytest
 
 from pulsegrid.plans import queries as Q
+from pulsegrid.plans import streams as S
 from tests.sqlcheck import duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -25,6 +26,13 @@ CASES = [
     ("rejected_event_bodies", Q.rejected_event_bodies, Q.EVENT_BODIES_REJECTED_SQL),
     ("event_stream_decode", Q.event_stream_decode, Q.EVENT_RECORDS_DECODED_SQL),
     ("event_publish", Q.event_publish, Q.PUBLISHED_EVENT_RECORDS_SQL),
+    ("alert_notifications", Q.alert_notifications, Q.ALERT_MESSAGES_SQL),
+    ("alert_stream_job", S.alert_stream_job, Q.ALERT_STORE_SQL),
+    ("event_archive_job", S.event_archive_job, Q.ARCHIVED_PAYLOADS_SQL),
+    ("hit_counter_job", S.hit_counter_job, Q.REQUESTS_PER_PATH_SQL),
+    ("event_ingest_job", S.event_ingest_job, Q.PUBLISHED_EVENT_RECORDS_SQL),
+    ("warning_burst_job", S.warning_burst_job, Q.WARNING_BURSTS_SQL),
+    ("ticker_window_job", S.ticker_window_job, Q.TICK_MINUTE_WINDOWS_SQL),
 ]
 TABLES = ["event_records", "http_requests", "ticks", "claims", "policyholders", "archive_lines", "alert_reviews"]
 
