@@ -583,3 +583,35 @@ SELECT ticker, avg(price) AS price, date_trunc('minute', event_time) + INTERVAL
        count(*) AS ticks
 FROM ticks WHERE event_time IS NOT NULL GROUP BY ticker, date_trunc('minute', event_time)
 """
+
+LATE_TICKS_SQL = """
+WITH d AS (
+  SELECT ticker, price, date_trunc('millisecond', event_time) AS event_time, arrival_time
+  FROM ticks WHERE event_time IS NOT NULL),
+w AS (
+  SELECT *, max(event_time) OVER (ORDER BY arrival_time, event_time, ticker, price NULLS FIRST
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark
+  FROM d)
+SELECT ticker, price, event_time, arrival_time, watermark,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
+       CASE WHEN date_trunc('minute', event_time) + INTERVAL 1 MINUTE > watermark THEN 'late_counted'
+            ELSE 'dropped' END AS status
+FROM w WHERE event_time < watermark
+"""
+
+MODEL_FEATURE_LIST_SQL = "WITH levels AS (" + ONE_HOT_LEVELS_SQL + """),
+numeric(position, feature) AS (VALUES
+  (1, 'incident_hour'), (2, 'num_vehicles_involved'), (3, 'num_injuries'), (4, 'num_witnesses'),
+  (5, 'police_report_available'), (6, 'vehicle_claim'), (7, 'injury_claim'), (8, 'total_claim_amount'),
+  (9, 'customer_age'), (10, 'months_as_customer'), (11, 'num_claims_past_year'),
+  (12, 'num_insurers_past_5_years'), (13, 'policy_deductable'), (14, 'policy_annual_premium'),
+  (15, 'policy_liability'), (16, 'customer_education'), (17, 'auto_year')),
+hot AS (
+  SELECT feature, CASE source_column WHEN 'incident_type' THEN 1 WHEN 'collision_type' THEN 2
+                  WHEN 'incident_severity' THEN 3 WHEN 'authorities_contacted' THEN 4
+                  WHEN 'policy_state' THEN 5 WHEN 'customer_gender' THEN 6 END AS source_rank
+  FROM levels WHERE feature <> 'customer_gender_unkown')
+SELECT CAST(position AS INTEGER) AS position, feature FROM numeric
+UNION ALL
+SELECT CAST(17 + row_number() OVER (ORDER BY source_rank, feature) AS INTEGER), feature FROM hot
+"""

@@ -33,6 +33,8 @@ CASES = [
     ("event_ingest_job", S.event_ingest_job, Q.PUBLISHED_EVENT_RECORDS_SQL),
     ("warning_burst_job", S.warning_burst_job, Q.WARNING_BURSTS_SQL),
     ("ticker_window_job", S.ticker_window_job, Q.TICK_MINUTE_WINDOWS_SQL),
+    ("watermark_late_data", Q.watermark_late_data, Q.LATE_TICKS_SQL),
+    ("select_features", Q.select_features, Q.MODEL_FEATURE_LIST_SQL),
 ]
 TABLES = ["event_records", "http_requests", "ticks", "claims", "policyholders", "archive_lines", "alert_reviews"]
 
