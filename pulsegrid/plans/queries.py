@@ -19,6 +19,8 @@ from pulsegrid.operators import windows as Wn
 from pulsegrid.plans import fraud
 from pulsegrid.session import run_dir
 from pulsegrid.sources.tables import read_table
+from pulsegrid.streaming import alerts as alert_tables
+from pulsegrid.streaming.common import write_batch_partition
 
 
 # ---------------------------------------------------------------- alerts
@@ -59,19 +61,32 @@ def judged_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.judged_alert_writes(alert_candidates(spark, base_dir), read_table(spark, base_dir, "alert_reviews"))
 
 
+def alert_store_run(spark: SparkSession, base_dir: str, out: str | None = None, batch_id: int = 0) -> str:
+    """Upsert the alert writes of the tables into the alert store tables under ``out``.
+
+    Writes the accepted writes, first writes, outbox and statuses as batch
+    ``batch_id``; a later run with a higher batch id updates the same store.
+    Returns ``out``.
+    """
+    out = out or run_dir(spark, "alert-store")
+    writes = A.alert_writes(A.abnormal_events(alert_candidates(spark, base_dir), keep_times=True))
+    alert_tables.handle_alert_batch(writes, batch_id, read_table(spark, base_dir, "alert_reviews"), out)
+    return out
+
+
 def alert_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert store: latest accepted write per (eventId, createdAt), with its freeze time."""
-    return A.alert_store(judged_writes(spark, base_dir))
+    return alert_tables.current_store(spark, alert_store_run(spark, base_dir))
 
 
 def alert_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outbox: one JSON message per accepted alert write."""
-    return A.alert_notifications(judged_writes(spark, base_dir))
+    """Outbox: one JSON message per accepted alert write, appended to the outbox table."""
+    return alert_tables.notifications(spark, alert_store_run(spark, base_dir))
 
 
 def delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The handler's answer per delivered alert record: OK or failed, with the reason."""
-    return A.delivery_status(judged_writes(spark, base_dir))
+    """The handler's answer per delivered alert record (OK or failed, with the reason), as written."""
+    return alert_tables.statuses(spark, alert_store_run(spark, base_dir))
 
 
 def alerts_newest_first(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
@@ -97,13 +112,17 @@ def normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_event_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Routed requests whose body is null, not JSON, or the JSON null."""
-    return I.rejected_event_bodies(route_event_posts(spark, base_dir))
+    """Routed requests whose body is null, not JSON, or the JSON null, written to a quarantine table."""
+    path = run_dir(spark, "quarantine")
+    write_batch_partition(I.rejected_event_bodies(route_event_posts(spark, base_dir)), path, 0)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def event_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream records (key eventId, JSON value) for every event that has an eventId."""
-    return I.event_publish(normalize_events(spark, base_dir))
+    """Stream records (key eventId, JSON value) appended to the event stream table."""
+    path = run_dir(spark, "event-stream")
+    write_batch_partition(I.event_publish(normalize_events(spark, base_dir)), path, 0)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 # ---------------------------------------------------------------- warehouse
@@ -144,8 +163,10 @@ def json_gzip_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantine of the load: unsplittable lines and objects missing a required value."""
-    return W.warehouse_load_rejects(archive_lines(spark, base_dir))
+    """Quarantine of the load (unsplittable lines, objects missing a required value), as written."""
+    path = run_dir(spark, "load-quarantine")
+    W.warehouse_load_rejects(archive_lines(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _event_table(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -21,7 +21,11 @@ FIRSTS_SCHEMA = "eventId string, createdAt string, first_record_id long, first_r
 
 
 def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out: str) -> None:
-    """Judge one micro-batch of alert writes and write its four output partitions."""
+    """Judge one batch of alert writes and write its four output partitions.
+
+    Serves the stream's micro-batches and batch loads alike: a batch load is one
+    more batch id on the same tables, so later runs keep updating the store.
+    """
     spark = batch.sparkSession
     writes = batch.persist()
     try:
