@@ -29,8 +29,9 @@ def repair_invalid_utf8(lines: DataFrame) -> DataFrame:
                         (~F.is_valid_utf8(F.col("data"))).alias("repaired"))
 
 
-def _split_lines(texts: DataFrame) -> DataFrame:
-    """Per line: its objects, and whether the line is blank or splits cleanly."""
+def split_lines(texts: DataFrame) -> DataFrame:
+    """Per line: its objects (``_objs``), and whether it is blank (``_blank``) or splits
+    cleanly (``_clean``). Loaded rows and rejected lines both derive from this one pass."""
     objects = J.extract_objects(F.col("text"))
     all_parse = F.forall(objects, lambda o: F.from_json(o, "map<string,string>", J.STRICT).isNotNull())
     return texts.select(
@@ -40,16 +41,26 @@ def _split_lines(texts: DataFrame) -> DataFrame:
         .alias("_clean"))
 
 
-def split_concatenated_records(texts: DataFrame) -> DataFrame:
+def objects_of(split: DataFrame) -> DataFrame:
     """One row per JSON object of a cleanly splitting line (``object_no`` is 1-based)."""
-    return (_split_lines(texts).where(F.col("_clean") & ~F.col("_blank"))
+    return (split.where(F.col("_clean") & ~F.col("_blank"))
             .select("line_id", F.posexplode("_objs").alias("_pos", "object_text"))
             .select("line_id", (F.col("_pos") + 1).cast("int").alias("object_no"), "object_text"))
 
 
+def unsplittable_of(split: DataFrame) -> DataFrame:
+    """Line ids of lines that are neither blank nor a clean sequence of JSON objects."""
+    return split.where(~F.col("_clean") & ~F.col("_blank")).select("line_id")
+
+
+def split_concatenated_records(texts: DataFrame) -> DataFrame:
+    """One row per JSON object of a cleanly splitting line (``object_no`` is 1-based)."""
+    return objects_of(split_lines(texts))
+
+
 def unsplittable_lines(texts: DataFrame) -> DataFrame:
     """Lines that are neither blank nor a clean sequence of JSON objects."""
-    return _split_lines(texts).where(~F.col("_clean") & ~F.col("_blank")).select("line_id")
+    return unsplittable_of(split_lines(texts))
 
 
 def json_load_ignorecase(objects: DataFrame, columns=WAREHOUSE_COLUMNS) -> DataFrame:
@@ -71,10 +82,14 @@ def truncate_columns(rows: DataFrame, widths: dict[str, int] = WAREHOUSE_WIDTHS)
                          for c in rows.columns])
 
 
+def cleanse(objects: DataFrame) -> DataFrame:
+    """Case-blind mapping, trailing-blank trimming and width truncation of split objects."""
+    return truncate_columns(trim_blanks(json_load_ignorecase(objects))).select(*LOADED_COLUMNS)
+
+
 def json_gzip_load(lines: DataFrame) -> DataFrame:
     """The full cleansing load of archive lines, one row per object, nulls kept."""
-    objects = split_concatenated_records(repair_invalid_utf8(lines))
-    return truncate_columns(trim_blanks(json_load_ignorecase(objects))).select(*LOADED_COLUMNS)
+    return cleanse(split_concatenated_records(repair_invalid_utf8(lines)))
 
 
 def _null_columns(required=EVENT_FIELDS):
@@ -82,19 +97,24 @@ def _null_columns(required=EVENT_FIELDS):
     return F.concat_ws(",", *names)
 
 
-def warehouse_load_rejects(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
-    """Quarantine: unsplittable lines, and objects with a NULL required column."""
-    texts = repair_invalid_utf8(lines)
-    loaded = loaded if loaded is not None else json_gzip_load(lines)
-    bad_lines = unsplittable_lines(texts).select(
+def load_rejects(bad_lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Quarantine rows: the given unsplittable line ids, and objects with a NULL required column."""
+    lines = bad_lines.select(
         "line_id", F.lit(None).cast("int").alias("object_no"), F.lit("unsplittable").alias("reason"),
         F.lit(None).cast("string").alias("null_columns"))
     any_null = F.lit(False)
     for c in EVENT_FIELDS:
         any_null = any_null | F.col(c).isNull()
-    bad_rows = loaded.where(any_null).select(
+    rows = loaded.where(any_null).select(
         "line_id", "object_no", F.lit("null_required").alias("reason"), _null_columns().alias("null_columns"))
-    return bad_lines.unionByName(bad_rows)
+    return lines.unionByName(rows)
+
+
+def warehouse_load_rejects(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Quarantine: unsplittable lines, and objects with a NULL required column."""
+    split = split_lines(repair_invalid_utf8(lines))
+    loaded = loaded if loaded is not None else cleanse(objects_of(split))
+    return load_rejects(unsplittable_of(split), loaded)
 
 
 def create_event_table(spark: SparkSession, table: str, location: str, buckets: int = 8) -> None:
@@ -115,12 +135,12 @@ def add_ext_column(spark: SparkSession, table: str, column: str = "ext") -> None
 
 
 def append_events(spark: SparkSession, table: str, loaded: DataFrame, rejects_path: str | None = None,
-                  lines: DataFrame | None = None) -> DataFrame:
+                  bad_lines: DataFrame | None = None) -> DataFrame:
     """Append loaded rows to the event table after the NULL check.
 
     Without ``rejects_path`` a load holding any NULL in a required column fails
-    as a whole and appends nothing. With it, those rows (and, when ``lines`` is
-    given, the unsplittable lines) go to the quarantine and the rest is appended.
+    as a whole and appends nothing. With it, those rows (and the line ids in
+    ``bad_lines``, when given) go to the quarantine and the rest is appended.
     Returns the quarantined rows of this load.
     """
     any_null = F.lit(False)
@@ -135,9 +155,8 @@ def append_events(spark: SparkSession, table: str, loaded: DataFrame, rejects_pa
                 raise NullRequiredError(f"load into {table} holds NULL in a required column")
             rejects = None
         else:
-            source_lines = lines if lines is not None else loaded.sparkSession.createDataFrame(
-                [], "line_id bigint, data binary")
-            rejects = warehouse_load_rejects(source_lines, loaded)
+            no_lines = spark.createDataFrame([], "line_id bigint")
+            rejects = load_rejects(bad_lines if bad_lines is not None else no_lines, loaded)
             rejects.write.mode("append").parquet(rejects_path)
         good = loaded.where(~any_null) if rejects_path is not None else loaded
         good.select(*[F.col(c) if c in good.columns else F.lit(None).cast("string").alias(c)
@@ -147,6 +166,19 @@ def append_events(spark: SparkSession, table: str, loaded: DataFrame, rejects_pa
     return rejects
 
 
+def load_archive(spark: SparkSession, table: str, lines: DataFrame, rejects_path: str) -> DataFrame:
+    """Cleanse archive lines and append them to the event table with the rejects option.
+
+    Bytes are repaired and lines split once; the split is kept while both the
+    loaded rows and the unsplittable lines are taken from it.
+    """
+    split = split_lines(repair_invalid_utf8(lines)).persist()
+    try:
+        return append_events(spark, table, cleanse(objects_of(split)), rejects_path, unsplittable_of(split))
+    finally:
+        split.unpersist()
+
+
 def append_parquet_by_position(spark: SparkSession, table: str, path: str) -> None:
     """Append Parquet files to a table matching columns by position, not by name.
 

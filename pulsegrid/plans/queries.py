@@ -180,7 +180,7 @@ def ods_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = archive_lines(spark, base_dir)
     table, location = _event_table(spark, "ods_events")
     W.create_event_table(spark, table, location)
-    W.append_events(spark, table, W.json_gzip_load(lines), rejects_path=location + "_rejects", lines=lines)
+    W.load_archive(spark, table, lines, location + "_rejects")
     return spark.table(table)
 
 
@@ -190,7 +190,7 @@ def warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     table, location = _event_table(spark, "warehouse_events")
     W.create_event_table(spark, table, location)
     W.add_ext_column(spark, table)
-    W.append_events(spark, table, W.json_gzip_load(lines), rejects_path=location + "_rejects", lines=lines)
+    W.load_archive(spark, table, lines, location + "_rejects")
     return spark.table(table)
 
 

@@ -94,7 +94,8 @@ def test_event_table_null_check_rejects_and_ext(spark, scratch, odd_dir):
     with pytest.raises(W.NullRequiredError):
         W.append_events(spark, table, loaded)
     assert spark.table(table).count() == 0
-    W.append_events(spark, table, loaded.drop("ext"), rejects_path=scratch + "/rejects", lines=lines)
+    W.append_events(spark, table, loaded.drop("ext"), rejects_path=scratch + "/rejects",
+                    bad_lines=W.unsplittable_lines(W.repair_invalid_utf8(lines)))
     good = loaded.dropna(subset=list(EVENT_FIELDS))
     assert sorted(spark.table(table).collect()) == sorted(good.select(*EVENT_FIELDS).collect())
     rejects = spark.read.parquet(scratch + "/rejects")
@@ -125,3 +126,16 @@ def test_error_count_is_exact_match_after_cleansing(spark):
                                    ("c", "[error] x"), (None, "[error]")], "action string, errorMsg string")
     got = {r["action"]: r["error_count"] for r in W.error_count_by_action(frame).collect()}
     assert got == {"a": 2, None: 1}
+
+
+def test_load_archive_quarantine_and_table(spark, odd_dir, scratch):
+    lines = read_table(spark, odd_dir, "archive_lines")
+    table = "l_" + scratch.rsplit("-", 1)[-1]
+    W.create_event_table(spark, table, scratch + "/table")
+    W.add_ext_column(spark, table)
+    W.load_archive(spark, table, lines, scratch + "/rejects")
+    loaded = W.json_gzip_load(lines)
+    assert sorted(spark.read.parquet(scratch + "/rejects").collect(), key=str) == \
+        sorted(W.warehouse_load_rejects(lines).collect(), key=str)
+    good = loaded.dropna(subset=list(EVENT_FIELDS)).select(*EVENT_FIELDS, "ext")
+    assert sorted(spark.table(table).collect(), key=str) == sorted(good.collect(), key=str)
