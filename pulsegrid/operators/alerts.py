@@ -74,16 +74,18 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     A record is undecodable (all fields NULL) when it is not one JSON object or
     a matching key holds a number, boolean, object or array.
     """
+    entries = J.object_entries(F.col("payload"), "variant")
+    # Each entry once: lower-cased key, JSON type and value.
+    typed_entries = F.transform(entries, lambda e: F.struct(
+        F.lower(e["key"]).alias("k"), J.variant_type(e["value"]).alias("t"), e["value"].alias("v")))
     parsed = records.select(
-        "record_id", J.is_single_object("payload").alias("_ok"),
-        J.object_entries(F.col("payload"), "variant").alias("_e"))
+        "record_id", (J.object_shape(F.col("payload")) & entries.isNotNull()).alias("_ok"),
+        typed_entries.alias("_e"))
     values, bad = [], F.lit(False)
     for field in EVENT_FIELDS:
         matches = F.filter(F.col("_e"), _key_is(field.lower()))
-        typed = F.transform(matches, lambda e: F.struct(
-            J.variant_type(e["value"]).alias("t"), e["value"].alias("v")))
-        bad = bad | F.exists(typed, lambda x: ~x["t"].isin("STRING", "VOID"))
-        strings = F.filter(typed, lambda x: x["t"] == F.lit("STRING"))
+        bad = bad | F.exists(matches, lambda x: ~x["t"].isin("STRING", "VOID"))
+        strings = F.filter(matches, lambda x: x["t"] == F.lit("STRING"))
         last = F.try_element_at(strings, F.lit(-1))["v"]
         values.append((field, F.coalesce(F.try_variant_get(last, "$", "string"), F.lit(""))))
     decodable = F.col("_ok") & ~F.coalesce(bad, F.lit(False))
@@ -94,7 +96,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
 def _key_is(lower_name: str):
     def match(entry):
-        return F.lower(entry["key"]) == F.lit(lower_name)
+        return entry["k"] == F.lit(lower_name)
     return match
 
 
