@@ -85,6 +85,11 @@ def is_json_blank(text: Column) -> Column:
     return F.regexp_like(text, _lit("^" + WS + r"\z"))
 
 
+def lower_keys(entries: Column) -> Column:
+    """The same entries with lower-cased keys, for several case-blind lookups."""
+    return F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+
+
 def last_value(entries: Column, key: str, case_blind: bool = False) -> Column:
     """Value of the last entry whose key equals ``key`` (NULL when absent)."""
     if case_blind:

@@ -65,9 +65,9 @@ def unsplittable_lines(texts: DataFrame) -> DataFrame:
 
 def json_load_ignorecase(objects: DataFrame, columns=WAREHOUSE_COLUMNS) -> DataFrame:
     """Map each object's keys to columns ignoring case; the last matching key wins."""
-    entries = objects.select("line_id", "object_no", J.object_entries(F.col("object_text")).alias("_e"))
-    return entries.select("line_id", "object_no",
-                          *[J.last_value(F.col("_e"), c, case_blind=True).alias(c) for c in columns])
+    entries = objects.select("line_id", "object_no",
+                             J.lower_keys(J.object_entries(F.col("object_text"))).alias("_e"))
+    return entries.select("line_id", "object_no", *[J.last_value(F.col("_e"), c.lower()).alias(c) for c in columns])
 
 
 def trim_blanks(rows: DataFrame, columns=WAREHOUSE_COLUMNS) -> DataFrame:
