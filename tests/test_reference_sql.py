@@ -46,3 +46,17 @@ def test_query_matches_reference_sql(spark, data_root, folder, name, query, sql)
     df = query(spark, base)
     con = duck(base, TABLES)
     assert rows_of_spark(df, df.columns) == rows_of_duck(con, sql, df.columns)
+
+
+@pytest.mark.parametrize("name,query,sql", [c for c in CASES if c[0] in (
+    "time_step", "ticker_tumbling_avg", "warning_bursts_by_event_minute", "normalize_events", "event_archive_job")],
+    ids=lambda c: c if isinstance(c, str) else None)
+def test_results_ignore_session_time_zone(spark, data_root, name, query, sql):
+    base = f"{data_root}/odd"
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = query(spark, base)
+        got = rows_of_spark(df, df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == rows_of_duck(duck(base, TABLES), sql, df.columns)
