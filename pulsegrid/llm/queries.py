@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import exact_dedup, mixing, packing, simhash, topk
+from pulsegrid.llm import exact_dedup, html_text, mixing, packing, simhash, topk, toxicity
 from pulsegrid.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -52,3 +52,27 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and group of each document, linked at two differing bits or fewer."""
     return simhash.near_duplicates(_read(spark, base_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def toxicity_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labels that may be learned from: a fixed quarter is held out, to measure scores on."""
+    return _read(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+
+
+def held_out(doc_id: Column) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score and decision for every document."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_labels(spark, base_dir))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity_score").alias("score"),
+                         F.col("is_toxic").cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _read(spark, base_dir, "pages")
+    text = html_text.extract_text(F.col("html"), html_text.tag_costs(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

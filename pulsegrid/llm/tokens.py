@@ -10,7 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a process remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 900_000
+MARKS = tuple(".,;:!?")
 ODD_SPACE = re.compile(r"\s (?=\S)| (?=\s)")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -29,23 +30,38 @@ def split_words(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level tokenizer file, each different word once."""
+    """Encodes texts with a byte-level tokenizer file, each different word once.
+
+    A process remembers the words it has met. Once they are too many, those not met
+    since the last time are forgotten.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit numbers, without special tokens added."""
-        split = [split_words(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({w for words in split for w in words} - self.known.keys())
+    def _learn(self, words: set[str]) -> None:
+        new = words - self.known.keys()
+        for word in new & self.older.keys():
+            self.known[word] = self.older[word]
+        new = list(new - self.older.keys())
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self.known[word] = np.array(code.ids, np.uint32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit numbers, without special tokens added."""
+        split = [split_words(t) for t in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        words = {w for words in split for w in words}
+        # A mark after a letter is a piece of its own, so "word," needs no encoding beside "word".
+        marked = {w for w in words - self.known.keys() if w[-1:] in MARKS and w[-2:-1].isalpha()}
+        self._learn((words - marked).union(*[(w[:-1], w[-1]) for w in marked]))
+        self.known.update({w: self.known[w[:-1]] + self.known[w[-1]] for w in marked})
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
 
 

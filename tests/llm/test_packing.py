@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pulsegrid.llm.packing import balance, fill_windows, pack_documents
-from pulsegrid.llm.tokens import split_words
+from pulsegrid.llm.tokens import encoder, split_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -63,9 +63,11 @@ def test_balance_is_near_equal():
 
 def test_split_words_keeps_ids():
     tokenizer = Tokenizer.from_file(PATH)
-    texts = ["", " ", "  ", "a b", " a", "a ", "a  b", "a \nb c", "a\n b", "don't we'll ", "x <|endoftext|> y", "é  b", "　 a b", "1 2,3 !"]
+    texts = ["", " ", "  ", "a b", " a", "a ", "a  b", "a \nb c", "a\n b", "don't we'll ", "x <|endoftext|> y", "é  b", "　 a b", "1 2,3 !", "Über, das. ,", "a\u0301, b."]
     for text in texts:
         parts = split_words(text)
         assert "".join(parts) == text
         assert [i for p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids] == \
             tokenizer.encode(text, add_special_tokens=False).ids
+    for ids, text in zip(encoder(PATH).encode(texts), texts, strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
