@@ -52,8 +52,8 @@ class WordEncoder:
             for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self.known[word] = np.array(code.ids, np.uint32).tobytes()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit numbers, without special tokens added."""
+    def _split(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, all known afterwards."""
         split = [split_words(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.older = {}, self.known
@@ -62,7 +62,16 @@ class WordEncoder:
         marked = {w for w in words - self.known.keys() if w[-1:] in MARKS and w[-2:-1].isalpha()}
         self._learn((words - marked).union(*[(w[:-1], w[-1]) for w in marked]))
         self.known.update({w: self.known[w[:-1]] + self.known[w[-1]] for w in marked})
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+        return split
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit numbers, without special tokens added."""
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in self._split(texts)]
+
+    def measure(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Characters and tokens of each word of each text."""
+        return [(np.fromiter(map(len, words), np.int64, len(words)),
+                 np.fromiter((len(self.known[w]) for w in words), np.int64, len(words)) // 4) for words in self._split(texts)]
 
 
 @cache
