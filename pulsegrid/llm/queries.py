@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import exact_dedup, html_text, mixing, packing, simhash, topk, toxicity
+from pulsegrid.llm import exact_dedup, html_text, mixing, packing, simhash, suffix_dedup, topk, toxicity
 from pulsegrid.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -76,3 +76,9 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _read(spark, base_dir, "pages")
     text = html_text.extract_text(F.col("html"), html_text.tag_costs(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document once all 200-byte strings that occur elsewhere are removed."""
+    left = suffix_dedup.remove_repeats(_read(spark, base_dir, "documents"), 200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
