@@ -1,12 +1,10 @@
 """Strict JSON checks and key lookups as native column expressions.
 
 Spark's JSON parsers read the first value of a text and ignore what follows
-(``{"a":1} x`` parses). A text is therefore accepted as one JSON value only
-when two checks agree: a quote-aware structural pattern must cover the whole
-text (braces and brackets balanced, strings skipped), and the parser must read
-the value without error. The parser's value then ends exactly where the text
-does. The pattern uses possessive quantifiers, so long values cannot make the
-regex engine backtrack or recurse deeply.
+(``{"a":1} x`` parses). Whether a text is exactly one value is therefore decided
+by parsing it inside an object that ends with a known field: the field is read
+only if the value ends where the text does. A quote-aware pattern settles the
+usual flat objects first, because it is cheaper than a second parse.
 """
 
 from __future__ import annotations
@@ -25,11 +23,12 @@ def _container(depth: int) -> str:
     return r"[\{\[](?:" + inner + r")*+[\}\]]"
 
 
-# Nesting handled by the structural pattern (objects and arrays inside values).
-MAX_DEPTH = 8
-OBJECT = r"\{(?:" + _ATOM + "|" + _container(MAX_DEPTH - 1) + r")*+\}"
-CONTAINER = _container(MAX_DEPTH)
-SCALAR = _STRING + r"|-?[0-9][0-9.eE+\-]*+|true|false|null"
+# Objects nested up to here are settled by the pattern alone; deeper ones are parsed once more.
+FLAT_DEPTH = 2
+FLAT_OBJECT = r"\{(?:" + _ATOM + "|" + _container(FLAT_DEPTH - 1) + r")*+\}"
+# One of several objects written back to back. In valid JSON a closing brace is never followed by an
+# opening one outside strings, except between two such objects.
+JOINED_OBJECT = r'\{(?:[^"}]++|' + _STRING + r"|\}(?!" + WS + r"(?:\{|\z)))*+\}"
 
 # Parser options that make from_json follow the JSON grammar strictly.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -40,44 +39,79 @@ def _lit(pattern: str) -> Column:
     return F.lit(pattern)
 
 
-def object_entries(text: Column | str, value_type: str = "string") -> Column:
+def object_entries(text: Column | str) -> Column:
     """``map_entries`` of a JSON object in text order, duplicate keys kept.
 
-    With ``value_type='string'`` a string value is decoded and any other value
-    becomes its JSON text; JSON null becomes NULL. With ``'variant'`` values
-    keep their JSON type. NULL when the text is not an object.
+    A string value is decoded, and any other value becomes its JSON text, numbers
+    as they are spelt; JSON null becomes NULL. NULL when the text is not an object.
     """
-    return F.map_entries(F.from_json(text, f"map<string,{value_type}>", STRICT))
+    text = F.col(text) if isinstance(text, str) else text
+    entries = F.map_entries(F.from_json(_keep_numbers(text), "map<string,string>", STRICT))
+    return F.transform(entries, lambda e: F.struct(e["key"].alias("key"), _restore_numbers(e["value"]).alias("value")))
 
 
-def is_single_object(text: Column | str) -> Column:
-    """True when the text is exactly one JSON object, white space around allowed."""
+# Noncharacters: they mark strings and numbers while a text is parsed.
+_STRING_MARK, _NUMBER_MARK = "\ufdd0", "\ufdd1"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+
+
+def _keep_numbers(text: Column) -> Column:
+    """Turn numbers into marked strings, so that the parser keeps their spelling."""
+    marked = F.regexp_replace(text, _lit(r'\G((?:[^"0-9\-]++|' + _STRING + r")*+)(" + _NUMBER + r")(?=[ \t\n\r,}\]]|\z)"),
+                              _lit('$1"' + _NUMBER_MARK + '$2"'))
+    return F.when(F.regexp_like(text, _lit(r"[0-9][ \t\n\r]*+[,}\]]")), marked).otherwise(text)
+
+
+def _restore_numbers(value: Column) -> Column:
+    plain = F.regexp_replace(value, _lit(f'"{_NUMBER_MARK}([^"]*+)"'), _lit("$1"))
+    return F.when(value.contains(_NUMBER_MARK), F.replace(plain, _lit(_NUMBER_MARK), _lit(""))).otherwise(value)
+
+
+def typed_entries(text: Column | str) -> Column:
+    """Entries of a JSON object in text order as (key, kind, value), duplicate keys kept.
+
+    ``kind`` is ``string``, ``number``, ``boolean``, ``null``, ``object`` or
+    ``array``; ``value`` is as in :func:`object_entries`. NULL when the text is not an object.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    shape = F.regexp_like(text, _lit("^" + WS + OBJECT + WS + r"\z"))
-    parsed = F.from_json(text, "map<string,string>", STRICT).isNotNull()
-    return F.coalesce(shape & parsed, F.lit(False))
+    marked = F.regexp_replace(_keep_numbers(text), _lit(r'"((?:[^"\\]++|\\.)*+)"'), _lit(f'"{_STRING_MARK}$1"'))
+
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        kind = (F.when(value.isNull(), "null").when(value.startswith(_STRING_MARK + _NUMBER_MARK), "number")
+                .when(value.startswith(_STRING_MARK), "string").when(value.startswith("{"), "object")
+                .when(value.startswith("["), "array").otherwise("boolean"))
+        inner = _restore_numbers(F.replace(value, _lit(_STRING_MARK), _lit("")))
+        return F.struct(F.substring(entry["key"], 2, 2**31 - 1).alias("key"), kind.alias("kind"), inner.alias("value"))
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", STRICT)), typed)
 
 
 def is_single_value(text: Column | str) -> Column:
-    """True when the text is exactly one JSON value of any type."""
+    """True when the text is exactly one JSON value of any type, white space around allowed."""
     text = F.col(text) if isinstance(text, str) else text
-    shape = F.regexp_like(text, _lit("^" + WS + "(?:" + CONTAINER + "|" + SCALAR + ")" + WS + r"\z"))
-    starts_object = F.ltrim(text).startswith("{")
-    parsed = F.when(starts_object, F.from_json(text, "map<string,string>", STRICT).isNotNull()) \
-        .otherwise(F.try_parse_json(text).isNotNull())
-    return F.coalesce(shape & parsed, F.lit(False))
+    end = F.xxhash64(text).cast("string")
+    around = F.concat(_lit('{"v":'), text, _lit(',"end":"'), end, _lit('"}'))
+    parsed = F.from_json(around, "map<string,string>", STRICT)
+    whole = (F.map_keys(parsed) == F.array(_lit("v"), _lit("end"))) & (F.element_at(F.map_values(parsed), -1) == end)
+    return F.coalesce(whole, F.lit(False))
+
+
+def is_single_object(text: Column | str) -> Column:
+    """True when the text is exactly one JSON object, white space around allowed."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.regexp_like(text, _lit("^" + WS + r"\{")), F.lit(False)) & is_single_value(text)
 
 
 def extract_objects(text: Column | str) -> Column:
     """The JSON objects written back to back in a text, in order."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(text, _lit("(" + OBJECT + ")"), F.lit(1))
+    return F.regexp_extract_all(text, _lit("(" + JOINED_OBJECT + ")"), F.lit(1))
 
 
 def residue_after_objects(text: Column | str) -> Column:
     """What is left of a text once every back-to-back object is removed."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(text, _lit(OBJECT), F.lit(""))
+    return F.regexp_replace(text, _lit(JOINED_OBJECT), F.lit(""))
 
 
 def is_json_blank(text: Column) -> Column:
@@ -87,7 +121,7 @@ def is_json_blank(text: Column) -> Column:
 
 def lower_keys(entries: Column) -> Column:
     """The same entries with lower-cased keys, for several case-blind lookups."""
-    return F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    return F.transform(entries, lambda e: e.withField("key", F.lower(e["key"])))
 
 
 def last_value(entries: Column, key: str, case_blind: bool = False) -> Column:
@@ -100,9 +134,9 @@ def last_value(entries: Column, key: str, case_blind: bool = False) -> Column:
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
-def variant_type(value: Column) -> Column:
-    """Type name of a variant value: STRING, BOOLEAN, BIGINT, DECIMAL(..), OBJECT<..>, VOID..."""
-    return F.schema_of_variant(value)
+def last_entry(entries: Column, key: str) -> Column:
+    """The last entry of :func:`typed_entries` whose key equals ``key`` (NULL when absent)."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(-1))
 
 
 CORRUPT = "_corrupt"
@@ -118,13 +152,19 @@ def parse_fields(text: Column | str, fields) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     schema = ", ".join([f"`{f}` string" for f in fields] + [f"{CORRUPT} string"])
     options = dict(STRICT, columnNameOfCorruptRecord=CORRUPT, mode="PERMISSIVE")
-    return F.from_json(text, schema, options)
+    return F.from_json(_keep_numbers(text), schema, options)
+
+
+def parsed_field(parsed: Column, field: str) -> Column:
+    """One field of :func:`parse_fields`, numbers as they were spelt."""
+    return _restore_numbers(parsed[field])
 
 
 def object_shape(text: Column | str) -> Column:
-    """True when a quote-aware pattern reads the whole text as one object."""
+    """True when a text that parses as an object is nothing but that object."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.regexp_like(text, _lit("^" + WS + OBJECT + WS + r"\z")), F.lit(False))
+    flat = F.regexp_like(text, _lit("^" + WS + FLAT_OBJECT + WS + r"\z"))
+    return F.when(text.isNull(), F.lit(False)).when(flat, F.lit(True)).otherwise(is_single_object(text))
 
 
 # Characters JSON may write with a short escape (\" \\ \/ \b \f \n \r \t).

@@ -21,13 +21,25 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(1000)))
 
 
-def utc_text(ts: Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def utc_text(ts: Column, between: str = "T", end: str = "Z") -> Column:
+    """An instant as UTC text in milliseconds, such as ``2026-03-02T00:41:45.413Z``.
+
+    Built from the epoch, because a detour through local time would move instants
+    that fall into the session time zone's clock changes.
+    """
+    millis = F.floor(F.unix_micros(ts) / F.lit(1000)).cast("long")
+    of_day = F.pmod(millis, F.lit(86_400_000))
+    day = F.date_from_unix_date(((millis - of_day) / F.lit(86_400_000)).cast("int"))
+
+    def digits(unit: int, size: int, width: int) -> Column:
+        return F.lpad((F.floor(of_day / F.lit(unit)) % size).cast("string"), width, "0")
+
+    clock = F.concat_ws(":", digits(3_600_000, 24, 2), digits(60_000, 60, 2), digits(1000, 60, 2))
+    return F.concat(day.cast("string"), F.lit(between), clock, F.lit("."), digits(1, 1000, 3), F.lit(end))
 
 
 # `yyyy-MM-dd HH:mm:ss` with an optional fraction of one to six digits.
-_LOCAL_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.\d{1,6})?$"
+_LOCAL_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.\d{1,6})?\z"
 
 
 def minute_of_text(text: Column) -> Column:

@@ -43,7 +43,7 @@ def decode_event_records(records: DataFrame, start_time=None, must_contain: Sequ
     parsed = J.parse_fields(F.col("payload"), EVENT_FIELDS)
     ok = J.object_shape(F.col("payload")) & parsed.isNotNull() & parsed[J.CORRUPT].isNull()
     return (records.where(ok).select("record_id", parsed.alias("_p"), "arrival_time", "row_time")
-            .select("record_id", *[F.col("_p")[f].alias(f) for f in EVENT_FIELDS], "arrival_time", "row_time"))
+            .select("record_id", *[J.parsed_field(F.col("_p"), f).alias(f) for f in EVENT_FIELDS], "arrival_time", "row_time"))
 
 
 def _contains_any(column: str, markers: Sequence[str]):
@@ -74,20 +74,16 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     A record is undecodable (all fields NULL) when it is not one JSON object or
     a matching key holds a number, boolean, object or array.
     """
-    entries = J.object_entries(F.col("payload"), "variant")
-    # Each entry once: lower-cased key, JSON type and value.
-    typed_entries = F.transform(entries, lambda e: F.struct(
-        F.lower(e["key"]).alias("k"), J.variant_type(e["value"]).alias("t"), e["value"].alias("v")))
+    entries = J.typed_entries(F.col("payload"))
     parsed = records.select(
         "record_id", (J.object_shape(F.col("payload")) & entries.isNotNull()).alias("_ok"),
-        typed_entries.alias("_e"))
+        J.lower_keys(entries).alias("_e"))
     values, bad = [], F.lit(False)
     for field in EVENT_FIELDS:
         matches = F.filter(F.col("_e"), _key_is(field.lower()))
-        bad = bad | F.exists(matches, lambda x: ~x["t"].isin("STRING", "VOID"))
-        strings = F.filter(matches, lambda x: x["t"] == F.lit("STRING"))
-        last = F.try_element_at(strings, F.lit(-1))["v"]
-        values.append((field, F.coalesce(F.try_variant_get(last, "$", "string"), F.lit(""))))
+        bad = bad | F.exists(matches, lambda x: ~x["kind"].isin("string", "null"))
+        strings = F.filter(matches, lambda x: x["kind"] == F.lit("string"))
+        values.append((field, F.coalesce(F.try_element_at(strings, F.lit(-1))["value"], F.lit(""))))
     decodable = F.col("_ok") & ~F.coalesce(bad, F.lit(False))
     return parsed.select(
         "record_id", decodable.alias("decodable"),
@@ -96,7 +92,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
 def _key_is(lower_name: str):
     def match(entry):
-        return entry["k"] == F.lit(lower_name)
+        return entry["key"] == F.lit(lower_name)
     return match
 
 

@@ -25,8 +25,6 @@ FAVOURABLE_LABEL = 0
 DRIFT_TOLERANCE = 0.05
 SHAP_SAMPLES = 100
 SHAP_SEED = 42
-# Up to this many features every coalition is enumerated and the values are exact.
-EXACT_SHAP_FEATURES = 10
 
 
 def bias_dppl(df: DataFrame, facet_col: str = FACET, label_col: str = "fraud",
@@ -47,13 +45,13 @@ def _kernel_weight(m: int, s: int) -> float:
     return (m - 1) / (math.comb(m, s) * s * (m - s))
 
 
-def shap_coalitions(m: int, samples: int = SHAP_SAMPLES, seed: int = SHAP_SEED) -> tuple[np.ndarray, np.ndarray]:
-    """Coalition masks (K x M) and weights: all of them for few features, else a seeded sample.
+def shap_coalitions(m: int, samples: int | None = SHAP_SAMPLES, seed: int = SHAP_SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Coalition masks (K x M) and weights: a seeded sample, or all of them if ``samples`` is None.
 
     The sample draws coalition sizes in proportion to the Shapley kernel's mass
     per size and members uniformly, each mask then weighing the same.
     """
-    if m <= EXACT_SHAP_FEATURES:
+    if samples is None:
         masks = [z for z in itertools.product((0, 1), repeat=m) if 0 < sum(z) < m]
         z = np.array(masks, dtype=float)
         w = np.array([_kernel_weight(m, int(r.sum())) for r in z])
@@ -89,11 +87,12 @@ def shap_solver(z: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def shapley_values(rows: DataFrame, id_cols: Sequence[str], features: Sequence[str],
                    scorer: Callable[[DataFrame], DataFrame], baseline: dict[str, float] | None = None,
-                   samples: int = SHAP_SAMPLES, seed: int = SHAP_SEED) -> DataFrame:
+                   samples: int | None = SHAP_SAMPLES, seed: int = SHAP_SEED) -> DataFrame:
     """Per-row, per-feature Shapley attributions of ``scorer`` against a baseline row.
 
     ``scorer`` takes a frame holding the feature columns and returns it with a
-    ``score`` column. The baseline defaults to the feature means of ``rows``.
+    ``score`` column. With ``samples=None`` all coalitions count and the values are
+    exact; their number doubles with each feature. The baseline defaults to the feature means of ``rows``.
     Returns ``id_cols``, feature, phi.
     """
     spark = rows.sparkSession

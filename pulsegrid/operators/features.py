@@ -39,8 +39,6 @@ ROW_ID = "claim_id"
 SPLIT_SEED = 42
 TEST_SHARE = 0.10
 VALIDATION_SHARE = 0.10
-# Guard against a free-text column being one-hot encoded by mistake.
-MAX_LEVELS = 10_000
 
 
 def normalize_name(raw: str) -> str:
@@ -110,9 +108,9 @@ class OneHotLevels:
     entries: tuple
 
     @classmethod
-    def collect(cls, fitted: DataFrame, columns=ONE_HOT_COLUMNS, max_levels: int = MAX_LEVELS) -> "OneHotLevels":
-        n = fitted.count()
-        if n > max_levels:
+    def collect(cls, fitted: DataFrame, columns=ONE_HOT_COLUMNS, max_levels: int | None = None) -> "OneHotLevels":
+        """All fitted levels; ``max_levels`` can guard against a free-text column encoded by mistake."""
+        if max_levels is not None and (n := fitted.count()) > max_levels:
             raise ValueError(f"{n} one-hot levels exceed the limit of {max_levels}")
         rows = fitted.select("source_column", "feature", "levels").collect()
         rank = {c: i for i, c in enumerate(columns)}

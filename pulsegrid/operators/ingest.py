@@ -11,7 +11,6 @@ from pulsegrid.schemas import EVENT_FIELDS
 
 # Fields taken from a request body; createdAt is stamped by the server.
 BODY_FIELDS = EVENT_FIELDS[:-1]
-CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def hits_by_path(requests: DataFrame) -> DataFrame:
@@ -39,34 +38,21 @@ def rejected_event_bodies(routed: DataFrame) -> DataFrame:
             .select("request_id", "received_at", "body", F.col("_reject").alias("reason")))
 
 
-def _shaped(value: Column, raw_text: Column) -> Column:
-    """Falsy values blank; strings as they are; other values as compact JSON text.
-
-    ``value`` is the variant (for its type) and ``raw_text`` the same value as the
-    parser's text, which keeps an object's keys in their written order.
-    """
-    kind = J.variant_type(value)
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    is_zero = numeric & (F.try_variant_get(value, "$", "double") == F.lit(0.0))
-    is_false = (kind == "BOOLEAN") & ~F.try_variant_get(value, "$", "boolean")
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    text = (F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
-            .when(nested, raw_text).otherwise(F.to_json(value)))
-    return (F.when(value.isNull() | (kind == "VOID") | is_zero | is_false, F.lit(""))
-            .otherwise(F.coalesce(text, F.lit(""))))
+def _shaped(entry: Column) -> Column:
+    """Falsy values blank; strings as they are; other values as JSON text."""
+    falsy = (entry["kind"].isin("null") | (entry["value"] == "false") & (entry["kind"] == "boolean")
+             | (entry["kind"] == "number") & (entry["value"].cast("double") == 0))
+    return F.when(falsy, F.lit("")).otherwise(F.coalesce(entry["value"], F.lit("")))
 
 
 def normalize_events(routed: DataFrame) -> DataFrame:
     """Shape accepted bodies into events; createdAt is the UTC receive time in milliseconds."""
     ok = _body_checks(routed).where(F.col("_reject").isNull())
-    entries = ok.select("request_id", "received_at",
-                        J.object_entries(F.col("body"), "variant").alias("_e"),
-                        J.object_entries(F.col("body")).alias("_s"))
-    fields = [F.coalesce(_shaped(J.last_value(F.col("_e"), f), J.last_value(F.col("_s"), f)), F.lit("")).alias(f)
-              for f in BODY_FIELDS]
+    entries = ok.select("request_id", "received_at", J.typed_entries(F.col("body")).alias("_e"))
+    fields = [_shaped(J.last_entry(F.col("_e"), f)).alias(f) for f in BODY_FIELDS]
     return entries.select(
         "request_id", *fields,
-        utc_text(F.col("received_at"), CREATED_AT_FORMAT).alias("createdAt"))
+        utc_text(F.col("received_at")).alias("createdAt"))
 
 
 def event_publish(events: DataFrame) -> DataFrame:

@@ -127,15 +127,26 @@ def with_features(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
     return encoded.withColumn("features", feature_vector(features))
 
 
-def gbt(rounds: int, seed: int = SEED) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="_label", maxIter=int(rounds), maxDepth=MAX_DEPTH,
-                         stepSize=LEARNING_RATE, subsamplingRate=ROW_SAMPLING,
-                         featureSubsetStrategy=str(COLUMN_SAMPLING), seed=seed)
+@dataclass(frozen=True)
+class TreeSettings:
+    """What boosted trees are trained with, besides the number of rounds."""
 
+    max_depth: int = MAX_DEPTH
+    learning_rate: float = LEARNING_RATE
+    row_sampling: float = ROW_SAMPLING
+    column_sampling: float = COLUMN_SAMPLING
 
-def fit_trees(encoded: DataFrame, features: Sequence[str], rounds: int, seed: int = SEED) -> GBTClassificationModel:
+
+def gbt(rounds: int, seed: int = SEED, settings: TreeSettings = TreeSettings()) -> GBTClassifier:
+    return GBTClassifier(featuresCol="features", labelCol="_label", maxIter=int(rounds), maxDepth=settings.max_depth,
+                         stepSize=settings.learning_rate, subsamplingRate=settings.row_sampling,
+                         featureSubsetStrategy=str(settings.column_sampling), seed=seed)
+
+
+def fit_trees(encoded: DataFrame, features: Sequence[str], rounds: int, seed: int = SEED,
+              settings: TreeSettings = TreeSettings()) -> GBTClassificationModel:
     data = with_features(encoded, features).withColumn("_label", F.col(LABEL).cast("double"))
-    return gbt(rounds, seed).fit(data)
+    return gbt(rounds, seed, settings).fit(data)
 
 
 def fraud_probability(model: GBTClassificationModel, encoded: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -164,7 +175,8 @@ def fold_of(row_id: Column, folds: int = FOLDS, seed: int = SEED) -> Column:
 
 
 def cv_select_rounds(train: DataFrame, features: Sequence[str], max_rounds: int = MAX_ROUNDS,
-                     folds: int = FOLDS, seed: int = SEED, early_stop: int = EARLY_STOP_ROUNDS) -> DataFrame:
+                     folds: int = FOLDS, seed: int = SEED, early_stop: int = EARLY_STOP_ROUNDS,
+                     settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Cross-validated AUC per boosting round; ``chosen`` marks the best round.
 
     Folds come from a seeded hash of the claim id. Each fold fits one model of
@@ -175,7 +187,7 @@ def cv_select_rounds(train: DataFrame, features: Sequence[str], max_rounds: int
     data = train.withColumn("_fold", fold_of(F.col(ROW_ID), folds, seed)).persist()
 
     def held_out_margins(k: int) -> DataFrame:
-        model = fit_trees(data.where(F.col("_fold") != k), features, max_rounds, seed)
+        model = fit_trees(data.where(F.col("_fold") != k), features, max_rounds, seed, settings)
         held = round_margins(model, with_features(data.where(F.col("_fold") == k), features))
         return held.select(F.lit(k).alias("fold"), F.col(LABEL), F.explode(F.array(*[
             F.struct(F.lit(r + 1).alias("round"), F.col(f"m{r + 1}").alias("margin"))

@@ -33,7 +33,7 @@ def split_lines(texts: DataFrame) -> DataFrame:
     """Per line: its objects (``_objs``), and whether it is blank (``_blank``) or splits
     cleanly (``_clean``). Loaded rows and rejected lines both derive from this one pass."""
     objects = J.extract_objects(F.col("text"))
-    all_parse = F.forall(objects, lambda o: F.from_json(o, "map<string,string>", J.STRICT).isNotNull())
+    all_parse = F.forall(objects, lambda o: J.is_single_object(o))
     return texts.select(
         "line_id", objects.alias("_objs"),
         J.is_json_blank(F.col("text")).alias("_blank"),

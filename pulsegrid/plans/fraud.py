@@ -25,6 +25,10 @@ class PreparedData:
     def split(self, name: str) -> DataFrame:
         return self.encoded.where(F.col("split") == name)
 
+    def release(self) -> None:
+        """Give back the memory of the encoded rows; they are encoded again if read later."""
+        self.encoded.unpersist()
+
 
 def read_extracts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     claims = Fe.normalize_column_names(read_table(spark, base_dir, "claims"))
@@ -62,15 +66,16 @@ class TrainedModel:
     report_dir: str
 
 
-def train(spark: SparkSession, data: PreparedData, out_dir: str) -> tuple[M.FraudModel, int, str, str]:
+def train(spark: SparkSession, data: PreparedData, out_dir: str, max_rounds: int = M.MAX_ROUNDS,
+          settings: M.TreeSettings = M.TreeSettings()) -> tuple[M.FraudModel, int, str, str]:
     """Cross-validate the rounds, fit on the train split, save the model and its report.
 
     Returns the model, its rounds, and the folders of the saved model and report.
     """
     train_rows = data.split("train")
-    cv = M.cv_select_rounds(train_rows, data.features).cache()
+    cv = M.cv_select_rounds(train_rows, data.features, max_rounds, settings=settings).cache()
     rounds = int(cv.where("chosen").first()["round"])
-    trees = M.fit_trees(train_rows, data.features, rounds)
+    trees = M.fit_trees(train_rows, data.features, rounds, settings=settings)
     model = M.FraudModel(trees, data.features, data.levels)
     model_dir = fresh_path(out_dir, "model")
     model.save(model_dir)
@@ -95,18 +100,24 @@ def _committed_pointers(spark: SparkSession, path: str) -> list[str]:
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
 
 
+def data_version(spark: SparkSession, base_dir: str) -> str:
+    """A name for the present content of the input tables: their files' paths, sizes and times."""
+    files = [sorted(read_table(spark, base_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                    .distinct().collect()) for name in ("claims", "policyholders")]
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:12]
+
+
 def trained_model(spark: SparkSession, base_dir: str) -> TrainedModel:
     """The model trained on the tables of ``base_dir``, trained once and then loaded.
 
-    Models live in the shared folder under a name derived from the input path,
-    so the scoring, preview and check jobs reuse the saved model. A committed
+    Models live in the shared folder under a name derived from the input files, so
+    new data gets a new model and the scoring, preview and check jobs reuse the saved model. A committed
     pointer (a small JSON folder with its success marker) names the model and
     its report; a run that stopped half-way leaves no committed pointer and the
     next run trains again into fresh folders.
     """
     claims, policyholders = read_extracts(spark, base_dir)
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    path = f"{shared_dir(spark)}/fraud-model-{tag}"
+    path = f"{shared_dir(spark)}/fraud-model-{data_version(spark, base_dir)}"
     pointers = _committed_pointers(spark, path)
     if pointers:
         pointer = spark.read.json(pointers[0]).first()
@@ -138,9 +149,12 @@ def evaluate_and_gate(spark: SparkSession, model: M.FraudModel, data: PreparedDa
 
 def model_job(spark: SparkSession, base_dir: str, threshold: float = M.GATE_THRESHOLD,
               registry: str | None = None) -> DataFrame:
-    """Train, evaluate every split, gate on test AUC, register only a passing model."""
+    """Export the data sets, train, evaluate every split, gate on test AUC, register only a passing model."""
     tm = trained_model(spark, base_dir)
-    return evaluate_and_gate(spark, tm.model, tm.data, tm.path, threshold, registry)
+    Fe.export_datasets(tm.data.encoded.drop("split"), tm.data.features, fresh_path(tm.path, "datasets"))
+    result = evaluate_and_gate(spark, tm.model, tm.data, tm.path, threshold, registry)
+    tm.data.release()
+    return result
 
 
 def bias_check_job(spark: SparkSession, base_dir: str, baselines: DataFrame,

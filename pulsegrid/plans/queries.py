@@ -20,7 +20,7 @@ from pulsegrid.plans import fraud
 from pulsegrid.session import run_dir
 from pulsegrid.sources.tables import read_table
 from pulsegrid.streaming import alerts as alert_tables
-from pulsegrid.streaming.common import write_batch_partition
+from pulsegrid.streaming.common import write_and_read
 
 
 # ---------------------------------------------------------------- alerts
@@ -76,7 +76,7 @@ def alert_store_run(spark: SparkSession, base_dir: str, out: str | None = None,
 
 def alert_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert store: latest accepted write per (eventId, createdAt), with its freeze time."""
-    return alert_tables.current_store(spark, alert_store_run(spark, base_dir))
+    return alert_tables.current_store(spark, alert_store_run(spark, base_dir), read_table(spark, base_dir, "alert_reviews"))
 
 
 def alert_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,16 +113,12 @@ def normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_event_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed requests whose body is null, not JSON, or the JSON null, written to a quarantine table."""
-    path = run_dir(spark, "quarantine")
-    write_batch_partition(I.rejected_event_bodies(route_event_posts(spark, base_dir)), path, 0)
-    return spark.read.parquet(path).drop("batch_id")
+    return write_and_read(I.rejected_event_bodies(route_event_posts(spark, base_dir)), run_dir(spark, "quarantine"))
 
 
 def event_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream records (key eventId, JSON value) appended to the event stream table."""
-    path = run_dir(spark, "event-stream")
-    write_batch_partition(I.event_publish(normalize_events(spark, base_dir)), path, 0)
-    return spark.read.parquet(path).drop("batch_id")
+    return write_and_read(I.event_publish(normalize_events(spark, base_dir)), run_dir(spark, "event-stream"))
 
 
 # ---------------------------------------------------------------- warehouse
@@ -164,9 +160,7 @@ def json_gzip_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of the load (unsplittable lines, objects missing a required value), as written."""
-    path = run_dir(spark, "load-quarantine")
-    W.warehouse_load_rejects(archive_lines(spark, base_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(W.warehouse_load_rejects(archive_lines(spark, base_dir)), run_dir(spark, "load-quarantine"))
 
 
 def _event_table(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -175,20 +169,20 @@ def _event_table(spark: SparkSession, name: str) -> tuple[str, str]:
     return table, location
 
 
-def ods_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
+def ods_table_write(spark: SparkSession, base_dir: str, buckets: int = 8) -> DataFrame:
     """Create the event table, then one load of the archive with the rejects option."""
     lines = archive_lines(spark, base_dir)
     table, location = _event_table(spark, "ods_events")
-    W.create_event_table(spark, table, location)
+    W.create_event_table(spark, table, location, buckets)
     W.load_archive(spark, table, lines, location + "_rejects")
     return spark.table(table)
 
 
-def warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def warehouse_load_job(spark: SparkSession, base_dir: str, buckets: int = 8) -> DataFrame:
     """Create the table, add ext, load the archive with cleansing and quarantine."""
     lines = archive_lines(spark, base_dir)
     table, location = _event_table(spark, "warehouse_events")
-    W.create_event_table(spark, table, location)
+    W.create_event_table(spark, table, location, buckets)
     W.add_ext_column(spark, table)
     W.load_archive(spark, table, lines, location + "_rejects")
     return spark.table(table)

@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name storage that all executors share")
         base = tempfile.mkdtemp(prefix="pulsegrid-")
         spark.conf.set(CHECKPOINT_CONF, base)
     if spark.sparkContext.getCheckpointDir() is None:

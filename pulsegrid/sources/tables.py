@@ -5,31 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+SCAN_PARTITIONS = "pulsegrid.scanPartitions"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``.
 
-    With ``spread``, a scan that yields fewer partitions than the cluster's
-    default parallelism (a small table stored in one or two row groups) is
-    redistributed round-robin over that many partitions, so the per-row parsing
-    downstream uses every core. Larger inputs already have at least that many
-    splits and are left as scanned.
+    If the session sets ``pulsegrid.scanPartitions``, rows are dealt out to that many
+    partitions. This helps with small tables stored in one row group, whose per-row
+    parsing would run in one task. Unset, which is the default, tables are read as they are.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    if spread:
-        try:
-            target = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except NotImplementedError:
-            # Sessions without RDD access (Spark Connect) keep the scan as it is.
-            return df
-        if splits < target:
-            df = df.repartition(target)
-    return df
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,

@@ -18,6 +18,21 @@ from pulsegrid.streaming.common import (JobPaths, latest_snapshot, read_batches,
                                         write_batch_partition, write_snapshot)
 
 FIRSTS_SCHEMA = "eventId string, createdAt string, first_record_id long, first_row_time timestamp"
+ACCEPTED_SCHEMA = "record_id long, " + ", ".join(f"{f} string" for f in A.EVENT_FIELDS) + ", row_time timestamp"
+OUTBOX_SCHEMA = "record_id long, eventId string, createdAt string, message string"
+STATUS_SCHEMA = "record_id long, result string, reason string"
+
+
+def unjudged(writes: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The writes whose record ids have no status yet.
+
+    Record ids mostly rise with time, so only files of statuses that reach into the
+    range of these writes are read.
+    """
+    low, high = writes.agg(F.min("record_id"), F.max("record_id")).first()
+    if low is None:
+        return writes
+    return writes.join(statuses.where(F.col("record_id").between(low, high)).select("record_id"), "record_id", "left_anti")
 
 
 def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out: str) -> None:
@@ -27,7 +42,8 @@ def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out:
     more batch id on the same tables, so later runs keep updating the store.
     """
     spark = batch.sparkSession
-    writes = batch.persist()
+    batch = batch.persist()
+    writes = unjudged(batch, read_batches(spark, f"{out}/status", STATUS_SCHEMA, before=batch_id)).persist()
     try:
         prior = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA, before=batch_id) \
             .select("eventId", "createdAt", "first_record_id", "first_row_time")
@@ -38,12 +54,13 @@ def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out:
         write_batch_partition(new_firsts, f"{out}/first_writes", batch_id)
         write_batch_partition(
             judged.where(F.col("reason") == "stored")
-            .select("record_id", *A.EVENT_FIELDS, "row_time", "frozen_at"), f"{out}/accepted", batch_id)
+            .select("record_id", *A.EVENT_FIELDS, "row_time"), f"{out}/accepted", batch_id)
         write_batch_partition(A.alert_notifications(judged), f"{out}/outbox", batch_id)
         write_batch_partition(A.delivery_status(judged), f"{out}/status", batch_id)
         judged.unpersist()
     finally:
         writes.unpersist()
+        batch.unpersist()
 
 
 def start_alert_job(records_stream: DataFrame, reviews: DataFrame, paths: JobPaths,
@@ -57,51 +74,50 @@ def start_alert_job(records_stream: DataFrame, reviews: DataFrame, paths: JobPat
     return with_trigger(writer, trigger_seconds).start()
 
 
-ACCEPTED_COLUMNS = ["record_id", *A.EVENT_FIELDS, "frozen_at"]
-
-
 def _accepted_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    accepted = spark.read.parquet(f"{out}/accepted")
+    accepted = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
     snapshot = latest_snapshot(spark, f"{out}/store_snapshots")
     if snapshot is None:
-        return accepted.select(*ACCEPTED_COLUMNS)
+        return accepted.drop("batch_id")
     path, upto = snapshot
-    newer = accepted.where(F.col("batch_id") > upto).select(*ACCEPTED_COLUMNS)
-    return spark.read.parquet(path).select(*ACCEPTED_COLUMNS).unionByName(newer)
+    newer = accepted.where(F.col("batch_id") > upto).drop("batch_id")
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).unionByName(newer)
 
 
-def current_store(spark: SparkSession, out: str) -> DataFrame:
+def current_store(spark: SparkSession, out: str, reviews: DataFrame) -> DataFrame:
     """The alert store: per key, the accepted write with the largest record id.
 
-    Reads the latest store snapshot and only the accepted writes of later batches.
+    Reviews count as they stand now: one that arrived after a write was accepted
+    still shows, and takes back writes processed at or after it. Reads the latest
+    store snapshot and only the accepted writes of later batches.
     """
-    return A.store_from_accepted(_accepted_since_snapshot(spark, out))
+    firsts = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA).drop("batch_id")
+    judged = A.judge_writes(_accepted_since_snapshot(spark, out), firsts, reviews)
+    return A.store_from_accepted(judged.where(F.col("reason") == "stored"))
 
 
 def compact_store(spark: SparkSession, out: str) -> str | None:
-    """Snapshot the current store (as its latest accepted write per key) up to the last
-    written batch, so later reads skip the older log. Returns the snapshot path."""
-    accepted = spark.read.parquet(f"{out}/accepted")
-    upto = accepted.agg(F.max("batch_id")).first()[0]
+    """Snapshot the latest accepted write per key up to the last written batch, so later
+    reads skip the older log. Returns the snapshot path."""
+    upto = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    latest = F.max_by(F.struct(*ACCEPTED_COLUMNS), "record_id")
     rows = _accepted_since_snapshot(spark, out)
-    snapshot = rows.groupBy(*A.KEY).agg(latest.alias("_w")).select("_w.*")
+    snapshot = rows.groupBy(*A.KEY).agg(F.max_by(F.struct(*rows.columns), "record_id").alias("_w")).select("_w.*")
     return write_snapshot(snapshot, f"{out}/store_snapshots", upto)
 
 
 def notifications(spark: SparkSession, out: str) -> DataFrame:
     """The notification outbox."""
-    return spark.read.parquet(f"{out}/outbox").drop("batch_id")
+    return read_batches(spark, f"{out}/outbox", OUTBOX_SCHEMA).drop("batch_id")
 
 
 def statuses(spark: SparkSession, out: str) -> DataFrame:
     """The delivery statuses."""
-    return spark.read.parquet(f"{out}/status").drop("batch_id")
+    return read_batches(spark, f"{out}/status", STATUS_SCHEMA).drop("batch_id")
 
 
 def run_alert_job(records_stream: DataFrame, reviews: DataFrame, paths: JobPaths) -> DataFrame:
     """Drain the available records and return the final store."""
     run_to_end(lambda: start_alert_job(records_stream, reviews, paths))
-    return current_store(records_stream.sparkSession, paths.out)
+    return current_store(records_stream.sparkSession, paths.out, reviews)

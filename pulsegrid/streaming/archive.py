@@ -22,12 +22,27 @@ def utc_hour(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
 
 
+# A line break inside a payload is written as two characters that start with the escape character.
+_ESCAPE, _BREAK = "\x1b", "\x1bn"
+
+
+def one_line(payload: Column) -> Column:
+    """The payload on one line; all but payloads with line feeds or escape characters stay as they are."""
+    return F.replace(F.replace(payload, F.lit(_ESCAPE), F.lit(_ESCAPE * 2)), F.lit("\n"), F.lit(_BREAK))
+
+
+def as_written(line: Column) -> Column:
+    """The payload that :func:`one_line` was given."""
+    pieces = F.transform(F.split(line, _ESCAPE * 2), lambda p: F.replace(p, F.lit(_BREAK), F.lit("\n")))
+    return F.when(line.contains(_ESCAPE), F.array_join(pieces, _ESCAPE)).otherwise(line)
+
+
 def start_archive_job(records_stream: DataFrame, paths: JobPaths, trigger_seconds: int | None = FLUSH_SECONDS,
                       max_records_per_file: int = MAX_RECORDS_PER_FILE):
     """Start the archive writer; the file sink's log makes each batch land exactly once."""
     lines = records_stream.select(utc_date(F.col("arrival_time")).alias("arrival_date"),
                                   utc_hour(F.col("arrival_time")).alias("arrival_hour"),
-                                  F.col("payload").alias("value"))
+                                  one_line(F.col("payload")).alias("value"))
     writer = (lines.writeStream.format("text").option("compression", "gzip")
               .option("maxRecordsPerFile", max_records_per_file)
               .partitionBy("arrival_date", "arrival_hour")
@@ -37,13 +52,15 @@ def start_archive_job(records_stream: DataFrame, paths: JobPaths, trigger_second
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive read back: one row per line with its date and hour folders."""
-    return spark.read.text(path).select(F.col("arrival_date").cast("date"),
-                                        F.col("arrival_hour").cast("int"), F.col("value").alias("payload"))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    if "arrival_date" not in lines.columns:  # nothing was archived yet
+        return spark.createDataFrame([], "arrival_date date, arrival_hour int, payload string")
+    return lines.select(F.col("arrival_date").cast("date"), F.col("arrival_hour").cast("int"), as_written(F.col("value")).alias("payload"))
 
 
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of gzip archive files as raw bytes: ``file_path``, 1-based ``line_no``, ``data``,
-    plus any partition columns of the folder layout.
+    """Lines of gzip archive files as raw bytes: ``line_id`` (from path and place, so the
+    same in every run), ``file_path``, 1-based ``line_no``, ``data``, plus any partition columns of the folder layout.
 
     A gzip file cannot be split, so each file is read whole by one task and cut
     into lines there; files are bounded in size by the archive writer.
@@ -58,7 +75,7 @@ def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = F.when(raw.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     exploded = files.select(F.col("_metadata.file_path").alias("file_path"), *extra,
                             F.posexplode(lines).alias("pos", "line"))
-    return exploded.select("file_path", *extra, (F.col("pos") + 1).cast("int").alias("line_no"),
+    return exploded.select(F.xxhash64("file_path", "pos").alias("line_id"), "file_path", *extra, (F.col("pos") + 1).cast("int").alias("line_no"),
                            F.encode(F.col("line"), "ISO-8859-1").alias("data"))
 
 

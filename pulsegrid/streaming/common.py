@@ -34,13 +34,23 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of all written batches (optionally only those before a batch id)."""
+    """Rows of all written batches (optionally only those before a batch id).
+
+    The schema is given, so a table whose batches were all empty reads as no rows.
+    """
+    schema += ", batch_id long"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id long")
-    df = spark.read.parquet(path)
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it read back; without rows it reads as no rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_trigger(writer: DataStreamWriter, trigger_seconds: int | None) -> DataStreamWriter:
     """A processing-time trigger for a continuous run, or run everything available and stop."""
     if trigger_seconds:
@@ -57,13 +67,16 @@ def run_to_end(start: Callable[[], StreamingQuery]) -> StreamingQuery:
     return query
 
 
-def final_watermark(query: StreamingQuery):
-    """The query's last event-time watermark as a timestamp literal, or None."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return mark
-    return None
+def final_watermark(spark: SparkSession, checkpoint: str):
+    """The last event-time watermark that a query's checkpoint records, as a column, or None.
+
+    The checkpoint also answers for a run that found no new data.
+    """
+    if not path_exists(spark, f"{checkpoint}/offsets"):
+        return None
+    marks = spark.read.text(f"{checkpoint}/offsets").select(F.get_json_object("value", "$.batchWatermarkMs").cast("long").alias("ms"))
+    latest = marks.where("ms > 0").agg(F.max("ms").alias("ms")).first()
+    return None if latest.ms is None else F.timestamp_millis(F.lit(latest.ms))
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, int] | None:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import ingest as I
 from pulsegrid.streaming.common import (JobPaths, latest_snapshot, run_to_end, with_trigger,
-                                        write_batch_partition, write_snapshot)
+                                        read_batches, write_batch_partition, write_snapshot)
+
+COUNTS = "path string, hits long"
 
 
 def start_hit_counter(requests_stream: DataFrame, paths: JobPaths, trigger_seconds: int | None = None):
@@ -24,7 +26,7 @@ def start_hit_counter(requests_stream: DataFrame, paths: JobPaths, trigger_secon
 
 
 def _counts_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(f"{out}/counts").select("path", "hits", "batch_id")
+    log = read_batches(spark, f"{out}/counts", COUNTS)
     snapshot = latest_snapshot(spark, f"{out}/counter_snapshots")
     if snapshot is None:
         return log
@@ -44,7 +46,7 @@ def counter_table(spark: SparkSession, out: str) -> DataFrame:
 
 def compact_counters(spark: SparkSession, out: str) -> str | None:
     """Snapshot every path's latest count up to the last written batch."""
-    upto = spark.read.parquet(f"{out}/counts").agg(F.max("batch_id")).first()[0]
+    upto = read_batches(spark, f"{out}/counts", COUNTS).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     latest = _counts_since_snapshot(spark, out).groupBy("path").agg(
@@ -80,17 +82,17 @@ def start_ingest_job(requests_stream: DataFrame, paths: JobPaths, trigger_second
 
 def ingest_counters(spark: SparkSession, out: str) -> DataFrame:
     """Per-path counts summed over the ingest job's batches."""
-    return spark.read.parquet(f"{out}/hit_deltas").groupBy("path").agg(F.sum("hits").alias("hits"))
+    return read_batches(spark, f"{out}/hit_deltas", COUNTS).groupBy("path").agg(F.sum("hits").alias("hits"))
 
 
 def published(spark: SparkSession, out: str) -> DataFrame:
     """Records the ingest job published."""
-    return spark.read.parquet(f"{out}/published").drop("batch_id")
+    return read_batches(spark, f"{out}/published", "request_id long, key string, value string").drop("batch_id")
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Requests the ingest job quarantined."""
-    return spark.read.parquet(f"{out}/rejected").drop("batch_id")
+    return read_batches(spark, f"{out}/rejected", "request_id long, received_at timestamp, body string, reason string").drop("batch_id")
 
 
 def run_ingest_job(requests_stream: DataFrame, paths: JobPaths) -> DataFrame:

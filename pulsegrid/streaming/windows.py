@@ -4,7 +4,9 @@ Both use a watermark and append mode, so each window is emitted once, after it
 closes. When a finite input has been drained, windows still open in the state
 are closed from the input itself: the windows ending after the final watermark
 were never evicted, so none of their rows was dropped, and their rows are
-exactly the input rows that fall in them.
+exactly the input rows that fall in them. They go to a folder of their own for
+each run: once more input arrives, the stream itself emits these windows, and the
+next run's folder holds what is open then.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.time import time_step
 from pulsegrid.operators import alerts as A
 from pulsegrid.operators import windows as Wn
-from pulsegrid.streaming.common import (JobPaths, final_watermark, path_exists, run_to_end, with_trigger,
-                                        write_batch_partition)
+from pulsegrid.session import fresh_path
+from pulsegrid.streaming.common import (JobPaths, final_watermark, read_batches, run_to_end, with_trigger,
+                                        write_and_read, write_batch_partition)
 
+BURSTS = "action string, row_minute timestamp, arrival_minute timestamp, action_warn_count long"
 WARNING_DELAY = "5 minutes"
 TICKER_DELAY = "5 seconds"
 SUCCESS_MARKER = "_SUCCESS"
@@ -46,7 +50,7 @@ def start_warning_burst_job(records_stream: DataFrame, paths: JobPaths, threshol
 
 def open_window_cut(watermark, width_seconds: int = 60):
     """Start of the earliest window still open at ``watermark`` (windows ending after it)."""
-    return time_step(F.lit(watermark).cast("timestamp"), width_seconds)
+    return time_step(watermark, width_seconds)
 
 
 def run_warning_burst_job(records_stream: DataFrame, records: DataFrame, paths: JobPaths,
@@ -57,17 +61,15 @@ def run_warning_burst_job(records_stream: DataFrame, records: DataFrame, paths:
     Parquet scan, so the rest of the input is skipped.
     """
     spark = records_stream.sparkSession
-    query = run_to_end(lambda: start_warning_burst_job(records_stream, paths, threshold))
-    columns = ["action", "row_minute", "arrival_minute", "action_warn_count"]
-    path = f"{paths.out}/bursts"
-    emitted = spark.read.parquet(path).select(*columns) if path_exists(spark, path) else None
-    mark = final_watermark(query)
+    run_to_end(lambda: start_warning_burst_job(records_stream, paths, threshold))
+    emitted = read_batches(spark, f"{paths.out}/bursts", BURSTS).drop("batch_id")
+    mark = final_watermark(spark, paths.checkpoint)
     tail = records if mark is None else records.where(F.col("row_time") >= open_window_cut(mark))
     still_open = Wn.warning_bursts(
         A.warning_events(A.decode_event_records(tail, must_contain=A.WARNING_MARKERS)), threshold)
     if mark is not None:
         still_open = still_open.where(F.col("row_minute") >= open_window_cut(mark))
-    return still_open if emitted is None else emitted.unionByName(still_open)
+    return emitted.unionByName(write_and_read(still_open, fresh_path(paths.out, "open-bursts")))
 
 
 # ---------------------------------------------------------------- ticker windows
@@ -115,14 +117,10 @@ def read_committed_csv(spark: SparkSession, path: str, schema: str, partition_co
                    and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), SUCCESS_MARKER))]
     if not folders:
         return spark.createDataFrame([], f"{schema}, {partition_col} string")
-    data = spark.read.schema(schema).option("basePath", path).option("header", False).csv(folders)
+    data = spark.read.schema(f"{schema}, {partition_col} string, batch_id long").option("basePath", path).option("header", False).csv(folders)
     return data.select(partition_col, *[c for c in data.columns if c not in (partition_col, "batch_id")])
 
 
-# Batch id given to the windows closed after a finite input was drained.
-FINAL_BATCH = 2**31 - 1
-
-
 def start_ticker_job(ticks_stream: DataFrame, paths: JobPaths, trigger_seconds: int | None = 60,
                      delay: str = TICKER_DELAY):
     """Start the ticker job; each micro-batch commits its windows as per-ticker CSV."""
@@ -150,11 +148,14 @@ def run_ticker_job(ticks_stream: DataFrame, ticks: DataFrame, paths: JobPaths) -
     Only ticks of the still-open windows are read again (a pushed-down time filter).
     """
     spark = ticks_stream.sparkSession
-    query = run_to_end(lambda: start_ticker_job(ticks_stream, paths, None))
-    mark = final_watermark(query)
+    run_to_end(lambda: start_ticker_job(ticks_stream, paths, None))
+    columns = ["ticker", "price", "event_time", "ticks"]
+    closed = csv_output(spark, paths.out).select(*columns)
+    mark = final_watermark(spark, paths.checkpoint)
+    tail = ticks if mark is None else ticks.where(F.col("event_time") >= open_window_cut(mark))
+    still_open = Wn.ticker_tumbling_avg(Wn.ticker_stream_decode(tail), with_count=True)
     if mark is not None:
-        tail = ticks.where(F.col("event_time") >= open_window_cut(mark))
-        still_open = Wn.ticker_tumbling_avg(Wn.ticker_stream_decode(tail), with_count=True) \
-            .where(F.col("event_time") > F.lit(mark).cast("timestamp"))
-        write_partitioned_csv(still_open, f"{paths.out}/csv", FINAL_BATCH)
-    return csv_output(spark, paths.out).select("ticker", "price", "event_time", "ticks")
+        still_open = still_open.where(F.col("event_time") > mark)
+    folder = fresh_path(paths.out, "open-windows")
+    write_partitioned_csv(still_open, folder, 0)
+    return closed.unionByName(read_committed_csv(spark, folder, CSV_SCHEMA).select(*columns))

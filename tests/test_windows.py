@@ -30,7 +30,7 @@ def test_time_functions_ignore_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         row = frame.select(time_step(F.col("ts"), 3600).alias("s"),
-                           utc_text(F.col("ts"), "yyyy-MM-dd HH:mm:ss.SSS").alias("t"),
+                           utc_text(F.col("ts"), " ", "").alias("t"),
                            F.unix_micros(minute_of_text(F.lit("2026-03-02 23:59:59.5"))).alias("m")).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
