@@ -21,8 +21,8 @@ from pulsegrid.llm.common import materialise
 
 #: Bytes of an anchor, a power of two.
 ANCHOR = 16
-#: Bytes of surroundings in one suffix array, about.
-ARRAY_BYTES = 4_000_000
+#: Bytes of surroundings in one suffix array, about. Sorting takes some hundred times as much memory.
+ARRAY_BYTES = 1_000_000
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,31 +59,19 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     their length. Suffixes that agree in their first ``depth`` bytes stand together.
     """
     n = len(text)
-    padded = np.concatenate((text, np.zeros(depth + 8, np.uint8)))
-    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    strings = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(depth, np.uint8))), depth)
     step = np.sign(np.diff(text.astype(np.int16), append=-1))
     turns = np.flatnonzero(step)
     to_turn = turns[np.searchsorted(turns, np.arange(n))]
     small = step[to_turn] > 0
     run = to_turn - np.arange(n)  # equal bytes that follow
     direct = np.flatnonzero(small)
-    group = np.zeros(len(direct), np.int64)
-    open_ = np.arange(len(direct))
-    for at in range(0, depth, 8):
-        keys = np.ascontiguousarray(eight[direct[open_] + at]).view(">u8").ravel().astype(np.uint64)
-        order = np.lexsort((keys, group[open_]))
-        open_, keys = open_[order], keys[order]
-        old = group[open_]
-        new_group = np.diff(old, prepend=-1) != 0
-        starts = new_group | (np.diff(keys, prepend=keys[:1]) != 0)
-        place = np.arange(len(open_))
-        inside = place - np.maximum.accumulate(np.where(new_group, place, 0))
-        group[open_] = old + np.maximum.accumulate(np.where(starts, place, 0)) - (place - inside)
-        begins = np.flatnonzero(starts)
-        sizes = np.diff(np.append(begins, len(open_)))
-        open_ = open_[np.repeat(sizes, sizes) > 1]
-        if not len(open_):
-            break
+    heads = np.ascontiguousarray(strings[direct]).view(f"S{depth}").ravel()
+    order = np.argsort(heads)
+    heads = heads[order]
+    begins = np.concatenate((np.ones(min(1, len(heads)), bool), heads[1:] != heads[:-1]))
+    group = np.zeros(len(direct), np.int64)  # place among the directly sorted, the same for equal heads
+    group[order] = np.maximum.accumulate(np.where(begins, np.arange(len(heads)), 0))
     rank = np.zeros(n + 1, np.int64)  # the empty suffix is the smallest
     counts = np.bincount(text, minlength=256)
     ends = np.cumsum(counts)
@@ -112,13 +100,10 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     wanted[starts] = True
     order = suffix_order(text, length)
     order = order[wanted[order]]
+    eight = np.ndarray(max(0, len(text) - 7), np.uint64, text.tobytes(), strides=(1,))  # the bytes from each place on
     same = np.arange(len(order) - 1)  # neighbours whose common prefix is long enough so far
     for at in [*range(0, length - 7, 8), length - 8]:
-        a, b = order[same] + at, order[same + 1] + at
-        equal = np.ones(len(same), bool)
-        for k in range(8):
-            equal &= text[a + k] == text[b + k]
-        same = same[equal]
+        same = same[eight[order[same] + at] == eight[order[same + 1] + at]]
     return np.unique(np.concatenate((order[same], order[same + 1])))
 
 
