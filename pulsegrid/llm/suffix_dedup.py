@@ -22,7 +22,7 @@ from pulsegrid.llm.common import materialise
 #: Bytes of an anchor, a power of two.
 ANCHOR = 16
 #: Bytes of surroundings in one suffix array, about. Sorting takes some hundred times as much memory.
-ARRAY_BYTES = 1_000_000
+ARRAY_BYTES = 400_000
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
