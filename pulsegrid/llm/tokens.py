@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a process remembers before it starts anew.
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 450_000
 MARKS = tuple(".,;:!?")
 ODD_SPACE = re.compile(r"\s (?=\S)| (?=\s)")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
