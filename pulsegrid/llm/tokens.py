@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a process remembers before it starts anew.
-REMEMBERED_WORDS = 450_000
+REMEMBERED_WORDS = 600_000
 MARKS = tuple(".,;:!?")
 ODD_SPACE = re.compile(r"\s (?=\S)| (?=\s)")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -29,6 +29,13 @@ def split_words(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]]
 
 
+class Words(dict):
+    """Ids by word. A word with a mark behind a letter is put together from the two, and not stored."""
+
+    def __missing__(self, word: str) -> bytes:
+        return self[word[:-1]] + self[word[-1]]
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer file, each different word once.
 
@@ -39,8 +46,7 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known, self.older = Words(), Words()
 
     def _learn(self, words: set[str]) -> None:
         new = words - self.known.keys()
@@ -56,12 +62,11 @@ class WordEncoder:
         """The words of each text, all known afterwards."""
         split = [split_words(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = {}, self.known
+            self.known, self.older = Words(), self.known
         words = {w for words in split for w in words}
         # A mark after a letter is a piece of its own, so "word," needs no encoding beside "word".
-        marked = {w for w in words - self.known.keys() if w[-1:] in MARKS and w[-2:-1].isalpha()}
+        marked = {w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
         self._learn((words - marked).union(*[(w[:-1], w[-1]) for w in marked]))
-        self.known.update({w: self.known[w[:-1]] + self.known[w[-1]] for w in marked})
         return split
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
