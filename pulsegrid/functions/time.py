@@ -21,6 +21,16 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(1000)))
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """UTC hour of a timestamp, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
 def utc_text(ts: Column, between: str = "T", end: str = "Z") -> Column:
     """An instant as UTC text in milliseconds, such as ``2026-03-02T00:41:45.413Z``.
 
@@ -51,3 +61,8 @@ def minute_of_text(text: Column) -> Column:
     second_ok = part(6) < 60
     stamp = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), F.lit(0), F.lit("UTC"))
     return F.when(ok & second_ok, stamp)
+
+
+def date_of_text(text: Column) -> Column:
+    """The date written in ``yyyy-MM-dd HH:mm:ss[.ffffff]``; NULL unless the whole text is a valid time."""
+    return utc_date(minute_of_text(text))

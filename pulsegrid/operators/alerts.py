@@ -46,7 +46,7 @@ def decode_event_records(records: DataFrame, start_time=None, must_contain: Sequ
             .select("record_id", *[J.parsed_field(F.col("_p"), f).alias(f) for f in EVENT_FIELDS], "arrival_time", "row_time"))
 
 
-def _contains_any(column: str, markers: Sequence[str]):
+def contains_any(column: str, markers: Sequence[str]):
     cond = F.lit(False)
     for marker in markers:
         cond = cond | F.col(column).contains(marker)
@@ -57,12 +57,12 @@ def abnormal_events(decoded: DataFrame, markers: Sequence[str] = ALERT_MARKERS,
                     keep_times: bool = False) -> DataFrame:
     """Events whose errorMsg contains one of the literal alert markers."""
     cols = ["record_id", *EVENT_FIELDS] + (["arrival_time", "row_time"] if keep_times else [])
-    return decoded.where(_contains_any("errorMsg", markers)).select(*cols)
+    return decoded.where(contains_any("errorMsg", markers)).select(*cols)
 
 
 def warning_events(decoded: DataFrame, markers: Sequence[str] = WARNING_MARKERS) -> DataFrame:
     """Events whose errorMsg holds the misspelt warning marker between spaces."""
-    return (decoded.where(_contains_any("errorMsg", markers))
+    return (decoded.where(contains_any("errorMsg", markers))
             .select("record_id", "action", "errorMsg", "createdAt", "arrival_time", "row_time"))
 
 

@@ -14,12 +14,14 @@ from pulsegrid.operators import alerts as A
 from pulsegrid.operators import features as Fe
 from pulsegrid.operators import ingest as I
 from pulsegrid.operators import model as M
+from pulsegrid.operators import reports as R
 from pulsegrid.operators import warehouse as W
 from pulsegrid.operators import windows as Wn
 from pulsegrid.plans import fraud
 from pulsegrid.session import run_dir
 from pulsegrid.sources.tables import read_table
 from pulsegrid.streaming import alerts as alert_tables
+from pulsegrid.streaming import warehouse as file_loads
 from pulsegrid.streaming.common import write_and_read
 
 
@@ -94,6 +96,24 @@ def alerts_newest_first(spark: SparkSession, base_dir: str, limit: int | None =
     return A.alerts_newest_first(alert_upsert(spark, base_dir), limit)
 
 
+def alert_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert store's snapshot, compacted once after half of the record ids and once at the end."""
+    out, reviews = run_dir(spark, "alert-store"), read_table(spark, base_dir, "alert_reviews")
+    writes = A.alert_writes(A.abnormal_events(alert_candidates(spark, base_dir), keep_times=True))
+    half = writes.agg(F.floor((F.min("record_id") + F.max("record_id")) / 2)).first()[0] or 0
+    for batch_id, part in enumerate([writes.where(F.col("record_id") <= half), writes.where(F.col("record_id") > half)]):
+        alert_tables.handle_alert_batch(part, batch_id, reviews, out)
+        alert_tables.compact_store(spark, out, reviews)
+    return alert_tables.store_snapshot(spark, out)
+
+
+def user_session_job(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's sessions, written as a table. Events are decoded once and kept for the later steps."""
+    events = decoded_events(spark, base_dir).select("record_id", "eventId", "userId", "action", "errorMsg", "arrival_time")
+    first = R.first_deliveries(write_and_read(events, run_dir(spark, "session-events")))
+    return write_and_read(R.user_sessions(first, gap_minutes), run_dir(spark, "user-sessions"))
+
+
 # ---------------------------------------------------------------- ingest
 
 def hits_by_path(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,6 +208,14 @@ def warehouse_load_job(spark: SparkSession, base_dir: str, buckets: int = 8) ->
     return spark.table(table)
 
 
+def warehouse_reload_idempotent(spark: SparkSession, base_dir: str, first: str = "raw/2026/03/02/") -> DataFrame:
+    """Load the files below ``first``, then all files, then all again; returns the manifest, which has each file once."""
+    out, lines = run_dir(spark, "warehouse-files"), archive_lines(spark, base_dir)
+    for offered in (lines.where(F.col("file_key").startswith(first)), lines, lines):
+        file_loads.load_new_files(offered, out)
+    return file_loads.manifest(spark, out).drop("load_id")
+
+
 def error_count_by_action(spark: SparkSession, base_dir: str) -> DataFrame:
     """Warehouse report: events per action whose errorMsg is exactly [error]."""
     return W.error_count_by_action(warehouse_load_job(spark, base_dir))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators.alerts import decode_event_records
+from pulsegrid.operators.reports import daily_behavior
 from pulsegrid.operators.windows import ticker_stream_decode as decode_ticks
 from pulsegrid.plans import fraud
 from pulsegrid.schemas import CLAIMS, EVENT_RECORDS, HTTP_REQUESTS, TICKS
 from pulsegrid.session import run_dir
 from pulsegrid.sources.tables import read_table, read_table_stream
-from pulsegrid.streaming import alerts, archive, ingest, scoring, windows
-from pulsegrid.streaming.common import JobPaths
+from pulsegrid.streaming import alerts, archive, ingest, scoring, warehouse, windows
+from pulsegrid.streaming.common import JobPaths, latest_snapshot, write_snapshot
 
 
 def alert_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,6 +33,23 @@ def event_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.run_archive_job(records, JobPaths.under(run_dir(spark, "archive-job")))
 
 
+def archive_to_warehouse_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives both event streams, then loads the archive as a stream of files; returns the event table."""
+    records = read_table_stream(spark, base_dir, "event_records", EVENT_RECORDS)
+    partners = read_table_stream(spark, base_dir, "partner_records", EVENT_RECORDS)
+    archived = JobPaths.under(run_dir(spark, "archive-job"))
+    archive.run_archive_job(records.unionByName(partners), archived)
+    return warehouse.run_load_job(archive.read_archive_stream(spark, archived.out), JobPaths.under(run_dir(spark, "warehouse-stream")))
+
+
+def daily_behavior_report_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Daily counts per action from the loaded event table, written as a report that replaces the last one in ``out``."""
+    out = out or run_dir(spark, "daily-report")
+    latest = latest_snapshot(spark, out)
+    path = write_snapshot(daily_behavior(archive_to_warehouse_stream(spark, base_dir)), out, latest[1] + 1 if latest else 1)
+    return spark.read.parquet(path)
+
+
 def hit_counter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming per-path request counter; returns the counter table."""
     requests = read_table_stream(spark, base_dir, "http_requests", HTTP_REQUESTS)

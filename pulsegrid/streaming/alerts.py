@@ -21,6 +21,8 @@ FIRSTS_SCHEMA = "eventId string, createdAt string, first_record_id long, first_r
 ACCEPTED_SCHEMA = "record_id long, " + ", ".join(f"{f} string" for f in A.EVENT_FIELDS) + ", row_time timestamp"
 OUTBOX_SCHEMA = "record_id long, eventId string, createdAt string, message string"
 STATUS_SCHEMA = "record_id long, result string, reason string"
+# The archive keeps no record ids; a recovered alert has this one, which any later write of its key exceeds.
+RECOVERED_ID = -1
 
 
 def unjudged(writes: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -78,10 +80,18 @@ def _accepted_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
     accepted = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
     snapshot = latest_snapshot(spark, f"{out}/store_snapshots")
     if snapshot is None:
-        return accepted.drop("batch_id")
+        return accepted.drop("batch_id").withColumn("compacted", F.lit(False))
     path, upto = snapshot
-    newer = accepted.where(F.col("batch_id") > upto).drop("batch_id")
-    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).unionByName(newer)
+    newer = accepted.where((F.col("batch_id") > upto) | (F.col("batch_id") < 0)).drop("batch_id")  # recovered alerts count down from -1
+    return (spark.read.schema(ACCEPTED_SCHEMA).parquet(path).withColumn("compacted", F.lit(True))
+            .unionByName(newer.withColumn("compacted", F.lit(False))))
+
+
+def _stored_writes(spark: SparkSession, out: str, reviews: DataFrame) -> DataFrame:
+    """Accepted writes that hold under the present reviews. Compacted ones stay: what they replaced is gone."""
+    firsts = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA).drop("batch_id")
+    judged = A.judge_writes(_accepted_since_snapshot(spark, out), firsts, reviews)
+    return judged.where((F.col("reason") == "stored") | F.col("compacted"))
 
 
 def current_store(spark: SparkSession, out: str, reviews: DataFrame) -> DataFrame:
@@ -91,20 +101,60 @@ def current_store(spark: SparkSession, out: str, reviews: DataFrame) -> DataFram
     still shows, and takes back writes processed at or after it. Reads the latest
     store snapshot and only the accepted writes of later batches.
     """
-    firsts = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA).drop("batch_id")
-    judged = A.judge_writes(_accepted_since_snapshot(spark, out), firsts, reviews)
-    return A.store_from_accepted(judged.where(F.col("reason") == "stored"))
+    return A.store_from_accepted(_stored_writes(spark, out, reviews))
 
 
-def compact_store(spark: SparkSession, out: str) -> str | None:
-    """Snapshot the latest accepted write per key up to the last written batch, so later
-    reads skip the older log. Returns the snapshot path."""
+def compact_store(spark: SparkSession, out: str, reviews: DataFrame) -> str | None:
+    """Snapshot the store up to the last written batch, one row per key, so later reads
+    skip the older log. Returns the snapshot path, or None if nothing is new.
+
+    Beside the write, a row holds ``first_row_time``, the time of the key's first write, and
+    ``inspected_at`` as the reviews have it now. Reviews that arrive later still apply to it.
+    """
     upto = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    rows = _accepted_since_snapshot(spark, out)
+    firsts = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA).select(*A.KEY, "first_row_time")
+    rows = _stored_writes(spark, out, reviews).withColumnRenamed("frozen_at", "inspected_at").drop("reason", "compacted")
     snapshot = rows.groupBy(*A.KEY).agg(F.max_by(F.struct(*rows.columns), "record_id").alias("_w")).select("_w.*")
-    return write_snapshot(snapshot, f"{out}/store_snapshots", upto)
+    return write_snapshot(snapshot.join(firsts, list(A.KEY)), f"{out}/store_snapshots", upto)
+
+
+def store_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The rows of the latest compaction."""
+    schema = ACCEPTED_SCHEMA + ", inspected_at timestamp, first_row_time timestamp"
+    snapshot = latest_snapshot(spark, f"{out}/store_snapshots")
+    rows = spark.read.schema(schema).parquet(snapshot[0]) if snapshot else spark.createDataFrame([], schema)
+    return rows.select(*A.EVENT_FIELDS, "inspected_at", "record_id", "first_row_time")
+
+
+def recover_alerts(archived: DataFrame, out: str) -> DataFrame:
+    """Add the alerts of archived payloads that the store lacks, each with one notification.
+
+    ``archived`` holds the hours that the alert job missed, as ``read_archive`` returns them.
+    Of several records of one key, the greatest payload supplies the row, written in the
+    first of their archive hours. Keys that the store has stay as they are. First writes
+    are written last, so a run that failed midway is repeated in the same place.
+    Returns the added alerts.
+    """
+    spark = archived.sparkSession
+    known = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA)
+    batch_id = min(known.agg(F.min("batch_id")).first()[0] or 0, 0) - 1
+    hour = F.timestamp_seconds((F.unix_date("arrival_date") * 24 + F.col("arrival_hour")) * 3600)
+    records = archived.select(F.col("payload").alias("record_id"), "payload", hour.alias("arrival_time"), hour.alias("row_time"))
+    decoded = A.decode_event_records(records, must_contain=A.ALERT_MARKERS)
+    writes = A.alert_writes(A.abnormal_events(decoded, keep_times=True)).where("eventId <> '' and createdAt <> ''")
+    others = F.struct(*[f for f in A.EVENT_FIELDS if f not in A.KEY])
+    added = (writes.groupBy(*A.KEY).agg(F.max_by(others, "record_id").alias("_w"), F.min("row_time").alias("row_time"))
+             .join(known.select(*A.KEY), list(A.KEY), "left_anti")
+             .select(F.lit(RECOVERED_ID).cast("long").alias("record_id"), *A.KEY, "_w.*", "row_time")
+             .select("record_id", *A.EVENT_FIELDS, "row_time").persist())
+    write_batch_partition(added, f"{out}/accepted", batch_id)
+    write_batch_partition(A.alert_notifications(added.withColumn("reason", F.lit("stored"))), f"{out}/outbox", batch_id)
+    write_batch_partition(added.select(*A.KEY, F.col("record_id").alias("first_record_id"), F.col("row_time").alias("first_row_time")),
+                          f"{out}/first_writes", batch_id)
+    added.unpersist()
+    return read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA).where(F.col("batch_id") == batch_id).select(*A.EVENT_FIELDS)
 
 
 def notifications(spark: SparkSession, out: str) -> DataFrame:

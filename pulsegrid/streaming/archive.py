@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pulsegrid.functions.time import utc_date, utc_hour
 from pulsegrid.streaming.common import JobPaths, run_to_end, with_trigger
 
 FLUSH_SECONDS = 60
@@ -12,16 +19,6 @@ FLUSH_SECONDS = 60
 MAX_RECORDS_PER_FILE = 100_000
 
 
-def utc_date(ts: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-def utc_hour(ts: Column) -> Column:
-    """UTC hour of a timestamp, whatever the session time zone."""
-    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
-
-
 # A line break inside a payload is written as two characters that start with the escape character.
 _ESCAPE, _BREAK = "\x1b", "\x1bn"
 
@@ -58,25 +55,40 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("arrival_date").cast("date"), F.col("arrival_hour").cast("int"), as_written(F.col("value")).alias("payload"))
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's 1-based place in its file. One task reads a gzip file's lines, in order."""
+    path, place = None, 0
+    for batch in batches:
+        runs, begin, places = pc.run_end_encode(batch.column("file_path")), 0, []
+        for run, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+            place = place if run == path else 0
+            places.append(np.arange(place + 1, place + 1 + end - begin, dtype=np.int32))
+            path, place, begin = run, place + end - begin, end
+        yield batch.append_column("line_no", pa.array(np.concatenate(places))) if places else batch.slice(0, 0)
+
+
+def number_lines(texts: DataFrame) -> DataFrame:
+    """Lines of gzip text files, read as a batch or as a stream, with their place."""
+    extra = [c for c in texts.columns if c != "value"]
+    rows = texts.select(F.col("_metadata.file_path").alias("file_path"), *extra, F.col("value").cast("binary").alias("data"))
+    schema = T.StructType([*rows.schema.fields, T.StructField("line_no", T.IntegerType())])
+    return rows.mapInArrow(_number_lines, schema).select(F.xxhash64("file_path", "line_no").alias("line_id"), "file_path", *extra, "line_no", "data")
+
+
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of gzip archive files as raw bytes: ``line_id`` (from path and place, so the
     same in every run), ``file_path``, 1-based ``line_no``, ``data``, plus any partition columns of the folder layout.
-
-    A gzip file cannot be split, so each file is read whole by one task and cut
-    into lines there; files are bounded in size by the archive writer.
     """
-    files = spark.read.text(path, wholetext=True)
-    extra = [c for c in files.columns if c != "value"]
-    # Split the raw bytes seen as ISO-8859-1 (one byte, one character) so bytes that
-    # are not valid UTF-8 come back unchanged.
-    raw = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    parts = F.split(raw, "\n")
-    # The newline that ends the last line leaves one empty piece behind it.
-    lines = F.when(raw.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    exploded = files.select(F.col("_metadata.file_path").alias("file_path"), *extra,
-                            F.posexplode(lines).alias("pos", "line"))
-    return exploded.select(F.xxhash64("file_path", "pos").alias("line_id"), "file_path", *extra, (F.col("pos") + 1).cast("int").alias("line_no"),
-                           F.encode(F.col("line"), "ISO-8859-1").alias("data"))
+    return number_lines(spark.read.option("lineSep", "\n").text(path))
+
+
+def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payloads of new archive files as they arrive: ``file_key``, ``line_id`` and ``data``."""
+    reader = spark.readStream.option("lineSep", "\n").schema("value string, arrival_date date, arrival_hour int")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = number_lines(reader.text(path))
+    return lines.select(F.col("file_path").alias("file_key"), "line_id", as_written(F.col("data").cast("string")).cast("binary").alias("data"))
 
 
 def run_archive_job(records_stream: DataFrame, paths: JobPaths, max_records_per_file: int = MAX_RECORDS_PER_FILE):

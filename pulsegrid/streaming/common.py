@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -80,7 +81,7 @@ def final_watermark(spark: SparkSession, checkpoint: str):
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, int] | None:
-    """The committed snapshot ``upto=<batch>`` with the highest batch id, if any."""
+    """The committed snapshot ``upto=<batch>_<attempt>`` with the highest batch id, if any."""
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -90,17 +91,20 @@ def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, int] | None:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            upto = int(name.split("=", 1)[1])
+            upto = int(name.removeprefix("upto=").split("_")[0])
             if best is None or upto > best[1]:
                 best = (st.getPath().toString(), upto)
     return best
 
 
 def write_snapshot(df: DataFrame, folder: str, upto: int) -> str | None:
-    """Write a snapshot covering batches up to ``upto``; an existing one is kept as it is."""
-    spark = df.sparkSession
-    path = f"{folder}/upto={int(upto)}"
-    if path_exists(spark, path):
+    """Write a snapshot covering batches up to ``upto``; a complete one that reaches as far is kept.
+
+    Every attempt has its own folder, and readers pass over those that did not end well.
+    """
+    latest = latest_snapshot(df.sparkSession, folder)
+    if latest and latest[1] >= upto:
         return None
+    path = f"{folder}/upto={int(upto)}_{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return path

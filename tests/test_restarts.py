@@ -70,7 +70,7 @@ def test_alert_store_takes_reruns_and_late_reviews(spark, scratch):
     late = spark.createDataFrame([("e1", "t1", START + dt.timedelta(seconds=5))], none.schema)
     found = {r.eventId: r.inspected_at for r in alerts.current_store(spark, scratch, late).collect()}
     assert found == {"e1": START + dt.timedelta(seconds=5), "e2": None}
-    alerts.compact_store(spark, scratch)
+    alerts.compact_store(spark, scratch, none)
     assert alerts.current_store(spark, scratch, late).count() == 2
 
 
