@@ -159,15 +159,14 @@ def fraud_probability(model: GBTClassificationModel, encoded: DataFrame, feature
 
 
 def round_margins(model: GBTClassificationModel, data_with_features: DataFrame) -> DataFrame:
-    """Adds ``m1..mR``: the boosted margin after each round."""
+    """Adds ``margins``: the boosted margin after each round, in order."""
     out = data_with_features
     for i, tree in enumerate(model.trees):
         out = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(out)
-    running = F.lit(0.0)
-    for i, w in enumerate(model.treeWeights):
-        running = running + F.lit(float(w)) * F.col(f"_t{i}")
-        out = out.withColumn(f"m{i + 1}", running)
-    return out.drop(*[f"_t{i}" for i in range(len(model.trees))])
+    steps = F.array(*[F.lit(float(w)) * F.col(f"_t{i}") for i, w in enumerate(model.treeWeights)])
+    sums = F.aggregate(steps, F.array().cast("array<double>"),
+                       lambda s, x: F.concat(s, F.array(F.coalesce(F.try_element_at(s, F.lit(-1)), F.lit(0.0)) + x)))
+    return out.withColumn("margins", sums).drop(*[f"_t{i}" for i in range(len(model.trees))])
 
 
 def fold_of(row_id: Column, folds: int = FOLDS, seed: int = SEED) -> Column:
@@ -189,9 +188,8 @@ def cv_select_rounds(train: DataFrame, features: Sequence[str], max_rounds: int
     def held_out_margins(k: int) -> DataFrame:
         model = fit_trees(data.where(F.col("_fold") != k), features, max_rounds, seed, settings)
         held = round_margins(model, with_features(data.where(F.col("_fold") == k), features))
-        return held.select(F.lit(k).alias("fold"), F.col(LABEL), F.explode(F.array(*[
-            F.struct(F.lit(r + 1).alias("round"), F.col(f"m{r + 1}").alias("margin"))
-            for r in range(len(model.trees))])).alias("x")).select("fold", "x.round", "x.margin", LABEL)
+        return (held.select(F.lit(k).alias("fold"), F.col(LABEL), F.posexplode("margins").alias("round", "margin"))
+                .withColumn("round", F.col("round") + 1).select("fold", "round", "margin", LABEL))
 
     # Folds are fitted concurrently: each fit is a chain of small Spark jobs, and
     # the scheduler runs the jobs of different folds side by side.

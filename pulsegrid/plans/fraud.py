@@ -157,6 +157,40 @@ def model_job(spark: SparkSession, base_dir: str, threshold: float = M.GATE_THRE
     return result
 
 
+#: Most rounds, and the other settings, of each model that the tuning job compares.
+TUNING_SETTINGS = ((5, M.TreeSettings()),
+                   (100, M.TreeSettings(max_depth=3, learning_rate=0.2, row_sampling=0.9, column_sampling=0.8)))
+
+
+def tuning_job(spark: SparkSession, base_dir: str, settings=TUNING_SETTINGS, threshold: float = M.GATE_THRESHOLD,
+               registry: str | None = None) -> DataFrame:
+    """Compare settings by cross-validation, train with the best, and register that model if it passes the gate.
+
+    Only training rows decide, with the same folds for all settings; the first of equal settings
+    is taken. Returns the report, one row per setting, with the test AUC on the chosen one.
+    """
+    out = fresh_path(shared_dir(spark), "fraud-tuning")
+    data = prepare(*read_extracts(spark, base_dir))
+    train_rows = data.split("train")
+    best = [M.cv_select_rounds(train_rows, data.features, most, settings=trees).where("chosen").first() for most, trees in settings]
+    chosen = max(range(len(best)), key=lambda i: -1.0 if best[i]["mean_auc"] is None else best[i]["mean_auc"])
+    trees = M.fit_trees(train_rows, data.features, best[chosen]["round"], settings=settings[chosen][1])
+    model = M.FraudModel(trees, data.features, data.levels)
+    model.save(f"{out}/model")
+    test = M.roc_auc(model.score(data.split("test")), "fraud_probability", "fraud").first()
+    auc = test["roc_auc"] if test else None
+    passed = M.quality_gate(auc, threshold)
+    rows = [(i + 1, most, s.max_depth, s.learning_rate, s.row_sampling, s.column_sampling, best[i]["round"], best[i]["mean_auc"],
+             i == chosen, auc if i == chosen else None, passed if i == chosen else None) for i, (most, s) in enumerate(settings)]
+    report = spark.createDataFrame(rows, "setting int, max_rounds int, max_depth int, learning_rate double, row_sampling double, "
+                                         "column_sampling double, rounds int, mean_auc double, chosen boolean, test_auc double, passed boolean")
+    M.write_json_report(report, f"{out}/report")
+    if passed:
+        model.save(registry or f"{out}/registered")
+    data.release()
+    return report
+
+
 def bias_check_job(spark: SparkSession, base_dir: str, baselines: DataFrame,
                    tolerance: float = C.DRIFT_TOLERANCE, skip_check: bool = False,
                    register_to: str | None = None) -> DataFrame:

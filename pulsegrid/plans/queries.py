@@ -337,6 +337,11 @@ def fraud_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return fraud.model_job(spark, base_dir)
 
 
+def fraud_model_tuning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated AUC of each setting tried, and the test AUC of the chosen one."""
+    return fraud.tuning_job(spark, base_dir)
+
+
 def fraud_bias_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """DPPL of the model's predictions on training rows against the baseline."""
     return fraud.bias_check_job(spark, base_dir, read_table(spark, base_dir, "check_baselines"))

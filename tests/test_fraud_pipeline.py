@@ -7,6 +7,7 @@ from pulsegrid.operators import features as Fe
 from pulsegrid.operators import model as M
 from pulsegrid.plans import fraud
 from pulsegrid.plans import queries as Q
+from pulsegrid.streaming.common import path_exists
 
 
 def test_preview_agrees_with_scores_and_labels(spark, sf_dir):
@@ -59,3 +60,13 @@ def test_model_job_gate_matches_test_auc(spark, sf_dir):
     assert set(rows) == {"train", "validation", "test"}
     passed = M.quality_gate(rows["test"]["roc_auc"])
     assert all(r["passed"] == passed for r in rows.values())
+
+
+def test_tuning_job_trains_the_best_setting_and_gates_it(spark, sf_dir, scratch):
+    settings = ((2, M.TreeSettings(max_depth=1)), (2, M.TreeSettings(max_depth=3)), (2, M.TreeSettings(max_depth=3)))
+    rows = fraud.tuning_job(spark, sf_dir, settings, threshold=1.1, registry=f"{scratch}/registry").collect()
+    best = max(r.mean_auc for r in rows)
+    assert [r.chosen for r in rows] == [i == [r.mean_auc for r in rows].index(best) for i in range(3)]
+    assert [r.passed for r in rows if r.chosen] == [False]
+    assert all(r.test_auc is None and r.passed is None for r in rows if not r.chosen)
+    assert not path_exists(spark, f"{scratch}/registry")

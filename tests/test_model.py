@@ -56,7 +56,7 @@ def test_trees_save_load_and_threshold(spark, scratch):
     a = {r[0]: r[1] for r in scored.select("claim_id", "fraud_probability").collect()}
     b = {r[0]: r[1] for r in again.select("claim_id", "fraud_probability").collect()}
     assert a == b
-    margins = M.round_margins(model, M.with_features(frame, feats)).select("claim_id", "m5")
+    margins = M.round_margins(model, M.with_features(frame, feats)).select("claim_id", F.col("margins")[4].alias("m5"))
     last = {r[0]: 1 / (1 + __import__("math").exp(-2 * r[1])) for r in margins.collect()}
     assert all(abs(last[k] - a[k]) < 1e-9 for k in a)
 
