@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 #: Words whose ids a process remembers before it starts anew.
 REMEMBERED_WORDS = 600_000
+#: New words encoded in one go.
+WORDS_PER_LINE = 200
 MARKS = tuple(".,;:!?")
 ODD_SPACE = re.compile(r"\s (?=\S)| (?=\s)")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -46,17 +48,32 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that start with a space, written as this letter
+        self.begins[[i for token, i in vocabulary.items() if token[:1] == "\u0120"]] = True
         self.known, self.older = Words(), Words()
 
     def _learn(self, words: set[str]) -> None:
         new = words - self.known.keys()
         for word in new & self.older.keys():
             self.known[word] = self.older[word]
-        new = list(new - self.older.keys())
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(code.ids, np.uint32).tobytes()
+        new -= self.older.keys()
+        plain = [w for w in new if w[:1] == " " and w.split() == [w[1:]]]
+        lines = [plain[i:i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
+        lines += [[w] for w in new.difference(plain)]
+        for start in range(0, len(lines), 1000):
+            self._learn_lines(lines[start:start + 1000])
+
+    def _learn_lines(self, lines: list[list[str]]) -> None:
+        """Encode words that start with their only space together; each begins at a token with a space."""
+        for line, code in zip(lines, self.tokenizer.encode_batch_fast(["".join(w) for w in lines], add_special_tokens=False), strict=True):
+            ids = np.array(code.ids, np.uint32)
+            cuts = (4 * np.flatnonzero(self.begins[ids])).tolist() if len(line) > 1 else [0]
+            if len(cuts) == len(line):
+                raw = ids.tobytes()
+                self.known.update(zip(line, [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)], strict=True)], strict=True))
+            else:  # a text that the tokenizer takes as one token may hold spaces
+                self._learn_lines([[w] for w in line])
 
     def _split(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, all known afterwards."""
