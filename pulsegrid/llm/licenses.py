@@ -27,20 +27,35 @@ WORD = r"[\p{L}\p{N}]"
 #: Files whose licence holds for their directory and all below.
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 LEAST_SIMILARITY = 0.8
-#: A word in more files than this makes no line a candidate by itself: a share of all files, and a number for few files.
-COMMON, COMMON_FILES = 0.05, 1000
 
 
 def _any_of(words: list[str]) -> Column:
     return F.lit(f"(?<!{WORD})({'|'.join(words)})(?!{WORD})")
 
 
+def telling_words(shares: dict[str, float], files_with: dict[str, int], least: float) -> set[str]:
+    """Words of a notice of which every text that is similar enough holds at least one.
+
+    ``shares`` are the weights of its words as a vector of length one. By the
+    Cauchy-Schwarz inequality the words that a text shares with the notice bound their
+    cosine: their squared shares add up to its square at least. The rarest words that
+    leave less than that to all others are taken, however frequent they are.
+    """
+    taken, left = set(), 1.0
+    for word in sorted(shares, key=lambda w: (files_with.get(w, 0), -shares[w], w)):
+        if left < least * least - 1e-9:
+            break
+        taken.add(word)
+        left -= shares[word] ** 2
+    return taken
+
+
 def header_licences(files: DataFrame, notices: dict[str, str], least: float) -> DataFrame:
     """The licence of each file that holds a notice: ``file_key``, ``licence``, ``similarity``.
 
-    ``files`` has ``file_key`` and ``text``. Every line that holds a less common
-    word of the notices is compared with all notices, by the cosine of term
-    frequencies weighted by inverse document frequency over all files. Words that
+    ``files`` has ``file_key`` and ``text``. Every line that can be similar enough
+    is compared with all notices, by the cosine of term frequencies weighted by
+    inverse document frequency over all files. Words that
     no notice has weigh as the rarest. The best line decides, ties by the name of
     the licence.
     """
@@ -52,14 +67,15 @@ def header_licences(files: DataFrame, notices: dict[str, str], least: float) ->
     files_with = {r.word: r.files for r in held.collect()}  # one row per word of the notices at most
     rarest = math.log(n + 1) + 1
     weight = {w: rarest - math.log(files_with.get(w, 0) + 1) for w in vocabulary}
-    known = []
+    known, telling = [], set()
     for name, words in counts.items():
         norm = math.sqrt(sum((c * weight[w]) ** 2 for w, c in words.items()))
-        known += [(name, w, c * weight[w] / norm) for w, c in words.items()]
+        shares = {w: c * weight[w] / norm for w, c in words.items()}
+        known += [(name, w, share) for w, share in shares.items()]
+        telling |= telling_words(shares, files_with, least)
     known = files.sparkSession.createDataFrame(known, "licence string, word string, share double")
-    telling = [w for w in vocabulary if files_with.get(w, 0) <= max(COMMON_FILES, COMMON * n)] or vocabulary
     lines = (files.select("file_key", F.posexplode(F.split("text", "[\r\n]+")).alias("line", "text"))
-             .where(F.regexp_like(F.lower("text"), _any_of(telling))))
+             .where(F.regexp_like(F.lower("text"), _any_of(sorted(telling)))))
     weights = F.create_map(*[F.lit(x) for pair in weight.items() for x in pair])
     words = (lines.select("file_key", "line", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD}+)"))).alias("word"))
              .groupBy("file_key", "line", "word").agg(F.count(F.lit(1)).alias("n"))

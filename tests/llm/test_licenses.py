@@ -19,3 +19,8 @@ def test_own_notice_then_nearest_directory(spark):
 def test_every_notice_finds_itself(spark):
     files = spark.createDataFrame([(k, f"line\n{v}\nline") for k, v in NOTICES.items()], "path string, text string")
     assert all(r.licence == r.path and r.similarity > 0.99 for r in file_licences(files).collect())
+
+
+def test_notice_in_most_files(spark):
+    files = spark.range(2500).selectExpr("concat('d', id % 50, '/f', id) path", f"if(id % 5 < 3, 'code\n{MIT}\ncode', 'other code') text")
+    assert file_licences(files).where("licence = 'MIT' and found_in = 'file'").count() == 1500
