@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.common import materialise, row_key
+from pulsegrid.llm.licence_texts import TEXTS
 
 #: Usual one-paragraph notices by SPDX identifier.
 NOTICES = {
@@ -27,10 +29,26 @@ WORD = r"[\p{L}\p{N}]"
 #: Files whose licence holds for their directory and all below.
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 LEAST_SIMILARITY = 0.8
+#: Comments at the top of a file, up to its first code.
+HEADER = (r"\A(?:\s|/\*[\s\S]*?(?:\*/|\z)|<!--[\s\S]*?(?:-->|\z)|\"\"\"[\s\S]*?(?:\"\"\"|\z)|'''[\s\S]*?(?:'''|\z)"
+          r"|(?:#|//|--|;|%)[^\r\n]*)++")
+#: A line without words, as in comments, where only the comment's marks stand.
+PARAGRAPH_END = r"(?:\n|\r(?!\n))[^\p{L}\p{N}]*(?:\n|\r(?!\n))"
 
 
-def _any_of(words: list[str]) -> Column:
-    return F.lit(f"(?<!{WORD})({'|'.join(words)})(?!{WORD})")
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), f"[^{WORD[1:-1]}]+")
+
+
+def _passages(text: Column, whole: Column) -> Column:
+    """What can be a notice: the whole text if it is a licence file's, the comment at its top, paragraphs and lines.
+
+    The first two have ``rank`` 0, as they tell licences apart that share paragraphs.
+    """
+    header = F.regexp_extract(text, HEADER, 0)
+    paragraphs = F.filter(F.concat(F.split(header, PARAGRAPH_END), F.split(text, PARAGRAPH_END)), lambda p: F.regexp_like(F.trim(p), F.lit("[\r\n]")))
+    ranked = lambda texts, rank: F.transform(texts, lambda t: F.struct(F.lit(rank).alias("rank"), t.alias("text")))
+    return F.concat(ranked(F.array(F.when(whole, text).otherwise(""), header), 0), ranked(F.concat(paragraphs, F.split(text, "[\r\n]+")), 1))
 
 
 def telling_words(shares: dict[str, float], files_with: dict[str, int], least: float) -> set[str]:
@@ -50,49 +68,54 @@ def telling_words(shares: dict[str, float], files_with: dict[str, int], least: f
     return taken
 
 
-def header_licences(files: DataFrame, notices: dict[str, str], least: float) -> DataFrame:
+def header_licences(files: DataFrame, notices: list[tuple[str, str]], least: float) -> DataFrame:
     """The licence of each file that holds a notice: ``file_key``, ``licence``, ``similarity``.
 
-    ``files`` has ``file_key`` and ``text``. Every line that can be similar enough
-    is compared with all notices, by the cosine of term frequencies weighted by
-    inverse document frequency over all files. Words that
-    no notice has weigh as the rarest. The best line decides, ties by the name of
-    the licence.
+    ``files`` has ``file_key``, ``text`` and ``whole`` (true for licence files);
+    ``notices`` are licences and texts. Every passage that can be similar enough is
+    compared with all notices, by the cosine of term frequencies weighted by inverse
+    document frequency over all files. Words that no notice has weigh as the rarest.
+    Whole texts and headers decide before paragraphs and lines, then the best
+    passage, ties by the name of the licence.
     """
-    counts = {name: Counter(re.findall(r"[^\W_]+", text.lower())) for name, text in notices.items()}
-    vocabulary = sorted({w for words in counts.values() for w in words})
+    counts = [Counter(re.findall(r"[^\W_]+", text.lower())) for _, text in notices]
+    vocabulary = sorted({w for words in counts for w in words})
     n = files.count()
-    held = (files.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), _any_of(vocabulary)))).alias("word"))
+    spark = files.sparkSession
+    held = (files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+            .join(F.broadcast(spark.createDataFrame([(w,) for w in vocabulary], "word string")), "word")
             .groupBy("word").agg(F.count(F.lit(1)).alias("files")))
     files_with = {r.word: r.files for r in held.collect()}  # one row per word of the notices at most
     rarest = math.log(n + 1) + 1
     weight = {w: rarest - math.log(files_with.get(w, 0) + 1) for w in vocabulary}
     known, telling = [], set()
-    for name, words in counts.items():
+    for number, words in enumerate(counts):
         norm = math.sqrt(sum((c * weight[w]) ** 2 for w, c in words.items()))
         shares = {w: c * weight[w] / norm for w, c in words.items()}
-        known += [(name, w, share) for w, share in shares.items()]
+        known += [(number, notices[number][0], w, share) for w, share in shares.items()]
         telling |= telling_words(shares, files_with, least)
-    known = files.sparkSession.createDataFrame(known, "licence string, word string, share double")
-    lines = (files.select("file_key", F.posexplode(F.split("text", "[\r\n]+")).alias("line", "text"))
-             .where(F.regexp_like(F.lower("text"), _any_of(sorted(telling)))))
-    weights = F.create_map(*[F.lit(x) for pair in weight.items() for x in pair])
-    words = (lines.select("file_key", "line", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD}+)"))).alias("word"))
-             .groupBy("file_key", "line", "word").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("value", F.col("n") * F.coalesce(weights[F.col("word")], F.lit(rarest))))
-    length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("file_key", "line")))
+    known = spark.createDataFrame(known, "notice int, licence string, word string, share double")
+    tells = lambda text: F.arrays_overlap(_words(text), F.array(*map(F.lit, sorted(telling))))
+    passages = (files.where(tells(F.col("text"))).select("file_key", F.posexplode(_passages(F.col("text"), F.col("whole"))).alias("passage", "p"))
+                .select("file_key", "passage", "p.rank", "p.text").where(tells(F.col("text"))))
+    weights = F.broadcast(spark.createDataFrame(list(weight.items()), "word string, weight double"))
+    words = (passages.select("file_key", "passage", "rank", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''")
+             .groupBy("file_key", "passage", "rank", "word").agg(F.count(F.lit(1)).alias("n"))
+             .join(weights, "word", "left").withColumn("value", F.col("n") * F.coalesce("weight", F.lit(rarest))))
+    length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("file_key", "passage")))
     return (words.withColumn("length", length).join(F.broadcast(known), "word")
-            .groupBy("file_key", "line", "licence").agg(F.sum(F.col("value") * F.col("share") / F.col("length")).alias("similarity"))
+            .groupBy("file_key", "passage", "rank", "notice", "licence").agg(F.sum(F.col("value") * F.col("share") / F.col("length")).alias("similarity"))
             .where(F.col("similarity") >= least)
-            .groupBy("file_key").agg(F.min(F.struct((-F.round("similarity", 9)).alias("less"), "licence")).alias("best"))
+            .groupBy("file_key").agg(F.min(F.struct("rank", (-F.round("similarity", 9)).alias("less"), "licence")).alias("best"))
             .select("file_key", "best.licence", (-F.col("best.less")).alias("similarity")))
 
 
 def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "text", notices: dict[str, str] = NOTICES,
-                  least: float = LEAST_SIMILARITY) -> DataFrame:
+                  least: float = LEAST_SIMILARITY, texts: Sequence[tuple[str, str]] = TEXTS) -> DataFrame:
     """Find the licence of every file.
 
-    A notice in the file itself comes first. Other files take the licence of the
+    ``notices`` and ``texts`` are what licences look like: short notices, and longer
+    texts and headers. A notice in the file itself comes first. Other files take the licence of the
     nearest directory above that has a licence file with a notice; of several such
     files in a directory, the first licence by name holds. Returns one row per input
     row: ``path``, ``file_key``, ``licence`` (null if none), ``similarity`` and
@@ -101,11 +124,12 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """
     rows = files.select(F.col(path_col).alias("path"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         row_key(F.col(path_col), F.col(text_col)).alias("file_key"))
-    own = materialise(header_licences(rows.select("file_key", "text"), notices, least), "header-licences")
-    rows = rows.select("path", "file_key").join(own, "file_key", "left")
     parts = F.split("path", "/")
+    named = F.coalesce(F.regexp_like(F.element_at(parts, -1), F.lit(LICENCE_FILES)), F.lit(False))
+    own = materialise(header_licences(rows.select("file_key", "text", named.alias("whole")), [*notices.items(), *texts], least), "header-licences")
+    rows = rows.select("path", "file_key").join(own, "file_key", "left")
     above = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
-    directories = (rows.where(F.col("licence").isNotNull() & F.regexp_like(F.element_at(parts, -1), F.lit(LICENCE_FILES)))
+    directories = (rows.where(F.col("licence").isNotNull() & named)
                    .groupBy(above.alias("directory")).agg(F.min("licence").alias("inherited")))
     levels = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     # Directories are far fewer than files: each looks up its ancestors once.
