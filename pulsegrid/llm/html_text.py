@@ -74,8 +74,8 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The main text of one page.
 
     A word scores one point, and a tag, or a word outside the main text, costs some.
-    One scan finds the stretch of highest sum. If it meets an article element, its
-    bounds move to those of the element.
+    One scan finds the stretch of highest sum. It grows to hold every article element
+    that it meets, and ends with them if they have most of its words.
     """
     tokens = list(page_tokens(page or ""))
     best, first, last, total, start = 0.0, 0, -1, 0.0, 0
@@ -88,10 +88,13 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, first, last = total, start, i
-    for opened, closed in article_spans(tokens):
-        if opened <= last and first <= closed:
-            first, last = opened, closed
-            break
+    met = [(opened, closed) for opened, closed in article_spans(tokens) if opened <= last and first <= closed]
+    if met:
+        words = lambda lo, hi: sum(len(text.split()) for name, text, outside in tokens[lo:hi + 1] if not name and not outside)
+        if 2 * sum(words(max(first, opened), min(last, closed)) for opened, closed in met) > words(first, last):
+            first, last = met[0][0], met[-1][1]
+        else:
+            first, last = min(first, met[0][0]), max(last, met[-1][1])
     parts = []
     for name, text, outside in tokens[first:last + 1]:
         if not name and not outside:

@@ -19,6 +19,12 @@ def test_main_text(name):
     assert main_text(CASES[name], {"p": 0.1, "h1": 0.1, "a": 2.0}) == "T & U " + TEXT
 
 
+def test_all_articles_of_the_best_stretch():
+    costs = {"p": 0.1, "article": 0.1}
+    assert main_text(f"<article>A card</article><article>{BODY}</article><article>{BODY}</article><p>foot</p>", costs) == f"A card {TEXT} {TEXT}"
+    assert main_text(f"<article>A card</article><div>{BODY}</div>", costs) == f"A card {TEXT}"
+
+
 def test_blocks_spaces_and_references():
     page = "<article><p> a<b>b</b>c&nbsp;&lt;d&gt; \n e<br>f</p><p></p><p>&#233; g</p></article>"
     assert main_text(page, {}) == "abc <d> e f é g"
