@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,9 @@ UNKNOWN_COST = 1.0
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
-#: Elements that never hold main text, and words of class, id and role names that say so.
-OUTSIDE_TAGS = frozenset("nav header footer aside form button select menu iframe svg dialog head".split())
+#: Elements that never hold main text.
+OUTSIDE_TAGS = frozenset("nav header footer aside button select menu iframe svg dialog head".split())
+#: Words of class, id and role names of elements without main text. Wrappers of whole pages have them too, such as "has-sidebar".
 OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
@@ -28,31 +30,84 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|aria-hidden\s*=\s*[\"']?true|dis
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = ("article", "main")
+#: An element with more than this share of the page's text, links aside, is a wrapper whatever its name.
+WRAPPER_SHARE = 0.75
 
 
-def page_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
+@lru_cache(10_000)
+def _hidden_or_named(attributes: str) -> tuple[bool, bool]:
+    return bool(HIDDEN.search(attributes)), any(OUTSIDE_NAMES.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+
+
+def _outside(tokens: list[tuple[str, str]], starts: set[int]) -> list[bool]:
+    """Whether each token is in an element that starts at one of the places."""
+    flags, seen, shut, depth = [], False, "", 0
+    for i, (name, closing) in enumerate(tokens):
+        if name:
+            if not seen and name in ARTICLE_TAGS:
+                seen, shut = True, ""  # what is open before the first article was never closed
+            if not shut and i in starts:
+                shut, depth = name, 0
+            if name == shut:
+                depth += -1 if closing else 1
+                if not depth:
+                    shut = ""
+                    flags.append(True)
+                    continue
+        flags.append(shut != "")
+    return flags
+
+
+def _wrappers(tokens: list[tuple[str, str]], hard: set[int], named: set[int]) -> set[int]:
+    """Those of the named elements that hold most of the page's text."""
+    names = {tokens[i][0] for i in named}
+    opened, spans, size, link = {name: [] for name in names}, [], 0, False
+    for i, ((name, text), outside) in enumerate(zip(tokens, _outside(tokens, hard), strict=True)):
+        if not name:
+            size += 0 if outside or link else len(text.strip())
+            continue
+        if name == "a":
+            link = not text
+        if name in names:
+            if not text:
+                opened[name].append((i, size))
+            elif opened[name]:
+                start, before = opened[name].pop()
+                spans.append((start, size - before))
+    spans += [(start, size - before) for rest in opened.values() for start, before in rest]
+    return {start for start, held in spans if start in named and held > WRAPPER_SHARE * size}
+
+
+def page_tokens(page: str) -> list[tuple[str, str, bool]]:
     """Texts and tags in order, as ("", text, outside) or (tag name, "" or "/", outside)."""
-    seen, end, shut, depth = False, 0, "", 0  # the outermost element without main text, and how many of its name are open
+    tokens, hard, named, end = [], set(), set(), 0
+    inner, depth, article = set(), 0, False  # named elements in articles
     for m in TOKEN.finditer(page):
         if m.start() > end:
-            yield "", page[end:m.start()], bool(shut)
+            tokens.append(("", page[end:m.start()]))
         end = m.end()
         if not m[3]:
             continue
         name, closing = m[3].lower(), m[2]
-        if name in ARTICLE_TAGS and not seen:
-            seen, shut = True, ""  # what is open before the first article was never closed
-        if shut:
-            depth += (name == shut) * (-1 if closing else 1)
-            yield name, closing, True
-            shut = shut if depth else ""
-            continue
-        if not closing and name not in EMPTY_TAGS and (name in OUTSIDE_TAGS or m[4] and (
-                HIDDEN.search(m[4]) or any(OUTSIDE_NAMES.search(a or b or c) for a, b, c in NAMES.findall(m[4])) and name not in ("body", "html", "main"))):
-            shut, depth = name, 1
-        yield name, closing, bool(shut)
+        if name in ARTICLE_TAGS:
+            depth += -1 if closing else 1
+            article = True
+        if not closing and name not in EMPTY_TAGS:
+            hidden, says = _hidden_or_named(m[4]) if m[4] else (False, False)
+            if hidden or name in OUTSIDE_TAGS:
+                hard.add(len(tokens))
+            elif name == "form" or says and name not in ("body", "html", "main"):
+                named.add(len(tokens))
+                if depth > 0:
+                    inner.add(len(tokens))
+        tokens.append((name, closing))
     if end < len(page):
-        yield "", page[end:], bool(shut)
+        tokens.append(("", page[end:]))
+    doubtful = inner if article else named  # beside an article nothing else wraps the main text
+    outside = _outside(tokens, hard | named - _wrappers(tokens, hard | named - doubtful, doubtful) if doubtful else hard | named)
+    if doubtful and not any(not name and not out and text.strip() for (name, text), out in zip(tokens, outside, strict=True)):
+        outside = _outside(tokens, hard | named - doubtful)  # names that leave no text say nothing
+    return [(*token, out) for token, out in zip(tokens, outside, strict=True)]
 
 
 def article_spans(tokens: list[tuple[str, str, bool]]) -> Iterator[tuple[int, int]]:
@@ -77,7 +132,7 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     One scan finds the stretch of highest sum. It grows to hold every article element
     that it meets, and ends with them if they have most of its words.
     """
-    tokens = list(page_tokens(page or ""))
+    tokens = page_tokens(page or "")
     best, first, last, total, start = 0.0, 0, -1, 0.0, 0
     for i, (name, text, outside) in enumerate(tokens):
         if name:

@@ -25,6 +25,16 @@ def test_all_articles_of_the_best_stretch():
     assert main_text(f"<article>A card</article><div>{BODY}</div>", costs) == f"A card {TEXT}"
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "form id=page", "div class=share><form"])
+def test_wrappers_named_like_side_content(wrapper):
+    side = "<div class='sidebar'>side words</div>"
+    page = f"<div><a>Home page</a></div><{wrapper}>{side}<div>{BODY}</div></{wrapper.split()[0]}>"
+    assert main_text(page, {"p": 0.1, "a": 2.0}) == TEXT
+    comments = f"<div>{BODY}</div><div class=comments>{BODY * 2}</div>"
+    assert main_text(comments, {"p": 0.1}) == TEXT
+    assert main_text(f"<div class=widget>{BODY}</div><div class=widget>{BODY}</div>", {"p": 0.1, "div": 0.1}) == f"{TEXT} {TEXT}"
+
+
 def test_blocks_spaces_and_references():
     page = "<article><p> a<b>b</b>c&nbsp;&lt;d&gt; \n e<br>f</p><p></p><p>&#233; g</p></article>"
     assert main_text(page, {}) == "abc <d> e f é g"
