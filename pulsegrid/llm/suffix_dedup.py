@@ -4,7 +4,8 @@ Every string of the given length holds one anchor: its short substring of least
 hash. Equal strings have equal anchors at the same place, so only the surroundings
 of anchors that repeat can hold repeated strings. Anchors are counted over the
 corpus; surroundings that differ although their anchor repeats are brought together
-and compared by a suffix array.
+and compared by a suffix array. Where an anchor has too many surroundings for one
+array, the strings around it are dealt to all tasks by their bytes.
 """
 
 from __future__ import annotations
@@ -141,7 +142,7 @@ def _compare(length: int):
         piece = np.searchsorted(ends, found, side="right")
         place = found - begins[piece] + group["first"].to_numpy()[piece]
         cuts = np.flatnonzero((np.diff(piece, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
-        last = np.append(cuts[1:], len(found)) - 1
+        last = np.append(cuts[1:], len(found))[:len(cuts)] - 1  # none if nothing repeats
         return pd.DataFrame({"key": group.key.to_numpy()[piece[cuts]], "first": place[cuts], "last": place[last]})
     return compare
 
@@ -186,8 +187,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     pieces = materialise(rows.dropDuplicates(["key"]).select("key", "text").join(unlike, "key")
                          .mapInPandas(_cut_out(length), "key long, anchor long, first int, bytes binary"), "surroundings")
     size = pieces.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()[0]
-    compared = (pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(size // ARRAY_BYTES + 1)).alias("part"))
+    # Few anchors can have this much each.
+    common = materialise(pieces.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).where(F.col("size") > ARRAY_BYTES).select("anchor"), "common-anchors")
+    compared = (pieces.join(F.broadcast(common), "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(size // ARRAY_BYTES + 1)).alias("part"))
                 .applyInPandas(_compare(length), "key long, first int, last int"))
+    if not common.isEmpty():
+        strings = (pieces.join(F.broadcast(common), "anchor").select("key", "first", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("at"))
+                   .select("key", (F.col("first") + F.col("at")).alias("first"), F.substring("bytes", F.col("at") + 1, F.lit(length)).alias("string")))
+        repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        compared = compared.unionByName(strings.join(repeated, "string", "left_semi").select("key", "first", F.col("first").alias("last")))
     places = (alike.unionByName(compared).distinct()
               .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("places")))
     return (rows.join(materialise(places, "repeats"), "key", "left").select("doc_id", "text", "places")

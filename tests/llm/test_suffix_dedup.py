@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pulsegrid.llm import suffix_dedup
 from pulsegrid.llm.suffix_dedup import remove_repeats, repeated_starts, suffix_order
 
 
@@ -52,3 +53,24 @@ def test_matches_counting_every_string(spark, odd_rows, no_docs):
     found = sorted((str(r[0]), *r[1:4], bytes(r[4])) for r in remove_repeats(docs, 200).collect())
     assert found == sorted((str(r[0]), *p) for r, p in zip(rows, plain([r[1] for r in rows], 200), strict=True))
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_common_line_is_not_compared_in_one_task(spark, monkeypatch):
+    most, compare_all = 20_000, suffix_dedup._compare
+
+    def bounded(length):
+        compare = compare_all(length)
+
+        def check(group):
+            assert group.bytes.map(len).sum() <= 5 * most
+            return compare(group)
+        return check
+
+    monkeypatch.setattr(suffix_dedup, "ARRAY_BYTES", most)
+    monkeypatch.setattr(suffix_dedup, "_compare", bounded)
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line, after = some(150), some(90)
+    texts = [some(220) + line + (after if n % 3 else "") + some(220) for n in range(900)]
+    found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert [(*r[1:4], bytes(r[4])) for r in sorted(found)] == list(plain(texts, 200))
