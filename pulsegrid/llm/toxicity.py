@@ -18,7 +18,6 @@ from pulsegrid.llm.common import materialise
 
 #: Labelled documents used for fitting at most, the same ones for the same labels.
 MOST_LABELS = 20_000
-MOST_ENTRIES = 500
 #: Lexicon entries are whole words, and word beginnings of these lengths.
 BEGINNINGS = (4, 5, 6, 7, 8)
 LEAST_SCORE = 2.5
@@ -104,9 +103,10 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     counts = (words.select(F.explode(F.array_compact(entries)).alias("entry"), "bad", "n")
               .groupBy("entry").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")))
     score = (F.log((F.col("bad") + 0.5) / F.lit(total[0] + 1.0)) - F.log((F.col("n") - F.col("bad") + 0.5) / F.lit(total[1] - total[0] + 1.0)))
-    best = (counts.withColumn("score", score).where((F.col("bad") >= LEAST_DOCUMENTS) & (F.col("score") >= LEAST_SCORE))
-            .orderBy((F.col("bad") * F.col("score")).desc(), "entry").limit(MOST_ENTRIES))
-    return {r.entry: r.score for r in best.select("entry", "score").collect()}
+    best = counts.withColumn("score", score).where((F.col("bad") >= LEAST_DOCUMENTS) & (F.col("score") >= LEAST_SCORE))
+    found = {r.entry: r.score for r in best.select("entry", "score").collect()}  # MOST_LABELS bounds them
+    # The highest score counts, so an entry adds nothing to a shorter beginning that scores as high.
+    return {e: s for e, s in found.items() if not any(found.get(e[:n], 0.0) >= s for n in BEGINNINGS if n < len(e))}
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -1,6 +1,7 @@
 import random
+from itertools import product
 
-from pulsegrid.llm.toxicity import WordMarks, drop_toxic, score_toxicity, text_features
+from pulsegrid.llm.toxicity import WordMarks, drop_toxic, learn_lexicon, score_toxicity, text_features
 
 #: Invented insults, for made-up documents.
 INSULTS = ["blorgface", "snarkwit", "gruntbag"]
@@ -49,3 +50,10 @@ def test_features_of_disguised_and_near_words():
     assert hidden[8] > 0 == plain[8]
     assert plain[4] > far[4] > 0
     assert text_features(None, marks) == text_features(" ", marks) == [0.0] * 10
+
+
+def test_lexicon_holds_every_telling_word(spark):
+    words = ["".join(w) + "zz" for w in product("bcdfghklmn", "aeiou", "rstvw", "aei")]  # made up
+    rows = [(" ".join(words[i::7]), 1.0) for i in range(7)] * 3 + [("clean words", 0.0)] * 60
+    marks = WordMarks(learn_lexicon(spark.createDataFrame(rows, "text string, toxic double")))
+    assert len(words) == 750 and all(marks[w] >> 3 for w in words) and not marks["clean"] >> 3
