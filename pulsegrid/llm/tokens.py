@@ -1,19 +1,18 @@
-"""Token ids of long texts, by the words that texts repeat."""
+"""Token ids of texts under byte-level tokenizer files."""
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from functools import cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-#: Words whose ids a process remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
-#: New words encoded in one go.
-WORDS_PER_LINE = 200
-MARKS = tuple(".,;:!?")
+#: How byte-level tokenizers cut a text before they merge bytes: endings, letters, digits, marks, white space.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+#: Inside a long run of white space a new piece starts at the last character, if another character follows.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}(?=[\S\x1c-\x1f])")
 ODD_SPACE = re.compile(r"\s (?=\S)| (?=\s)")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -31,72 +30,62 @@ def split_words(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]]
 
 
-class Words(dict):
-    """Ids by word. A word with a mark behind a letter is put together from the two, and not stored."""
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {**{chr(b): b for b in printable}, **{chr(0x100 + n): b for n, b in enumerate(others)}}
 
-    def __missing__(self, word: str) -> bytes:
-        return self[word[:-1]] + self[word[-1]]
 
+class ByteEncoder:
+    """Encodes texts with a byte-level tokenizer file, without adding tokens.
 
-class WordEncoder:
-    """Encodes texts with a byte-level tokenizer file, each different word once.
-
-    A process remembers the words it has met. Once they are too many, those not met
-    since the last time are forgotten.
+    The file's ids have to rise in the order of its merges. The strings of special
+    tokens become these tokens, or are plain text where ``special`` is false.
     """
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that start with a space, written as this letter
-        self.begins[[i for token, i in vocabulary.items() if token[:1] == "\u0120"]] = True
-        self.known, self.older = Words(), Words()
-
-    def _learn(self, words: set[str]) -> None:
-        new = words - self.known.keys()
-        for word in new & self.older.keys():
-            self.known[word] = self.older[word]
-        new -= self.older.keys()
-        plain = [w for w in new if w[:1] == " " and w.split() == [w[1:]]]
-        lines = [plain[i:i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
-        lines += [[w] for w in new.difference(plain)]
-        for start in range(0, len(lines), 1000):
-            self._learn_lines(lines[start:start + 1000])
-
-    def _learn_lines(self, lines: list[list[str]]) -> None:
-        """Encode words that start with their only space together; each begins at a token with a space."""
-        for line, code in zip(lines, self.tokenizer.encode_batch_fast(["".join(w) for w in lines], add_special_tokens=False), strict=True):
-            ids = np.array(code.ids, np.uint32)
-            cuts = (4 * np.flatnonzero(self.begins[ids])).tolist() if len(line) > 1 else [0]
-            if len(cuts) == len(line):
-                raw = ids.tobytes()
-                self.known.update(zip(line, [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)], strict=True)], strict=True))
-            else:  # a text that the tokenizer takes as one token may hold spaces
-                self._learn_lines([[w] for w in line])
-
-    def _split(self, texts: list[str]) -> list[list[str]]:
-        """The words of each text, all known afterwards."""
-        split = [split_words(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = Words(), self.known
-        words = {w for words in split for w in words}
-        # A mark after a letter is a piece of its own, so "word," needs no encoding beside "word".
-        marked = {w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
-        self._learn((words - marked).union(*[(w[:-1], w[-1]) for w in marked]))
-        return split
+    def __init__(self, path: str, special: bool = True):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        added = {t["content"]: t["id"] for t in content["added_tokens"]}
+        letters, vocabulary = byte_letters(), content["model"]["vocab"]
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in content["model"]["merges"]]
+        if any(a >= b for a, b in zip(merged, merged[1:], strict=False)):
+            raise ValueError(f"the ids of {path} do not rise in the order of its merges")
+        #: The bytes of every token.
+        self.bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items() if token not in added}
+        self.model = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks={b: i for i, b in self.bytes.items()},
+                                       special_tokens=added if special else {})
+        self.bytes.update({i: token.encode() for token, i in added.items()})
+        self.sizes = np.zeros(max(self.bytes) + 1, np.int64)
+        self.sizes[list(self.bytes)] = list(map(len, self.bytes.values()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit numbers, without special tokens added."""
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in self._split(texts)]
+        """The ids of each text as unsigned 32-bit numbers."""
+        return list(map(self._encode, texts))
+
+    def _encode(self, text: str) -> np.ndarray:
+        try:
+            return self.model.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # the pattern steps back through a run of white space, and its memory for that is limited
+            cuts = [0, *(m.end() - 1 for m in LONG_SPACE.finditer(text)), len(text)]
+            if len(cuts) == 2:
+                raise
+            return np.concatenate([self._encode(text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
 
     def measure(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Characters and tokens of each word of each text."""
-        return [(np.fromiter(map(len, words), np.int64, len(words)),
-                 np.fromiter((len(self.known[w]) for w in words), np.int64, len(words)) // 4) for words in self._split(texts)]
+        out = []
+        for text, ids in zip(texts, self.encode(texts), strict=True):
+            words = split_words(text)
+            chars = np.fromiter(map(len, words), np.int64, len(words))
+            sizes = chars if text.isascii() else np.fromiter((len(w.encode()) for w in words), np.int64, len(words))
+            tokens = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes), side="right")
+            out.append((chars, np.diff(tokens, prepend=0)))
+        return out
 
 
 @cache
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, special: bool = True) -> ByteEncoder:
     """The process's encoder for one tokenizer file."""
-    return WordEncoder(path)
+    return ByteEncoder(path, special)
