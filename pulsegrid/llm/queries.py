@@ -10,25 +10,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import exact_dedup, html_text, mixing, packing, simhash, suffix_dedup, topk, toxicity
+from pulsegrid.llm import exact_dedup, hard_negatives, html_text, mixing, packing, secret_scan, simhash, suffix_dedup, token_alignment, topk, toxicity
+from pulsegrid.llm.common import materialise
 from pulsegrid.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
+def _usable_vector() -> Column:
+    return F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth one, by inner product of components in 64ths."""
     parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = _read(spark, base_dir, "embeddings").where(usable).select("vec_id", parts.alias("vector"))
+    vectors = _read(spark, base_dir, "embeddings").where(_usable_vector()).select("vec_id", parts.alias("vector"))
     return topk.exact_top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
 
 
@@ -82,3 +87,39 @@ def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document once all 200-byte strings that occur elsewhere are removed."""
     left = suffix_dedup.remove_repeats(_read(spark, base_dir, "documents"), 200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers correspond, and how usual the links are in all documents."""
+    aligned = token_alignment.align_tokens(_read(spark, base_dir, "documents"), tokenizer_path(), tokenizer_path(OTHER_TOKENIZER_FILE))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialise(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    support = token_alignment.link_support(F.col("link_a"), F.col("link_b"), token_alignment.link_counts(aligned))
+    return (aligned.withColumn("support", support)
+            .select("doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"), "support.n_best", "support.count_sum",
+                    "groups_sha256", "n_overlaps"))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth vector.
+
+    Every seventh vector has the next label, so that some labels contradict the vectors, as they do in practice.
+    """
+    parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _read(spark, base_dir, "embeddings").where(_usable_vector()).select("vec_id", label.alias("label"), parts.alias("vector"))
+    return hard_negatives.hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds secrets: findings per rule, and all spans with those that the network adds."""
+    found = secret_scan.scan_secrets(_read(spark, base_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in secret_scan.KINDS]
+    counts = [n.cast("long").alias(f"n_{kind}") for n, kind in zip(counts, secret_scan.KINDS, strict=True)]
+    by_rule = F.filter("spans", lambda s: s["kind"] != secret_scan.ADDED)
+    return found.select("doc_id", *counts, F.sha2(joined(by_rule), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
