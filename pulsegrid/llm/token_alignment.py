@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from pulsegrid.llm.tokens import encoder, split_words
 
 #: Words whose alignment a process remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: New words aligned in one go, and texts put together at a time.
 WORDS_PER_LINE = 500
 TEXTS_AT_ONCE = 250
@@ -170,11 +170,14 @@ def link_support(link_a: Column, link_b: Column, counts: DataFrame) -> Column:
     number = table.n_links.to_numpy(np.int64)
     best = number == table.groupby("b_id").n_links.transform("max").to_numpy()
 
+    def sums(a: pa.Array, b: pa.Array) -> list[np.ndarray]:
+        sizes = a.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        at, ends = np.searchsorted(keys, a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy()), np.cumsum(sizes)
+        totals = [np.append(0, np.cumsum(values[at], dtype=np.int64)) for values in (best, number)]
+        return [t[ends] - t[ends - sizes] for t in totals]
+
     @F.arrow_udf("struct<n_best: long, count_sum: long>")
     def support(a: pa.Array, b: pa.Array) -> pa.Array:
-        sizes = a.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        at = np.searchsorted(keys, a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy())
-        ends = np.cumsum(sizes)
-        sums = [np.append(0, np.cumsum(values[at], dtype=np.int64)) for values in (best, number)]
-        return pa.StructArray.from_arrays([pa.array(s[ends] - s[ends - sizes]) for s in sums], ["n_best", "count_sum"])
+        parts = [sums(a.slice(i, TEXTS_AT_ONCE), b.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(a), TEXTS_AT_ONCE)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], ["n_best", "count_sum"])
     return support(link_a, link_b)
