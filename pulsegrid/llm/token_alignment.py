@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,11 @@ from sentencepiece import SentencePieceProcessor
 
 from pulsegrid.llm.tokens import encoder, split_words
 
-#: Words whose alignment a process remembers before it starts anew.
-REMEMBERED_WORDS = 100_000
+#: New words that a process remembers before it forgets those not met since the last time.
+REMEMBERED_WORDS = 80_000
 #: New words aligned in one go, and texts put together at a time.
 WORDS_PER_LINE = 500
-TEXTS_AT_ONCE = 250
+TEXTS_AT_ONCE = 64
 ALIGNED = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_overlaps", pa.int64()),
                      ("groups", pa.string()), ("link_a", pa.list_(pa.int32())), ("link_b", pa.list_(pa.int32()))])
 
@@ -54,10 +55,19 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
         self.joins_words = any(re.search("[^▁]▁", p) for p in pieces)
+        #: Every A id, then every B id, with each mark that can follow.
+        self.texts = [f"{i}{mark}" for sizes in (self.a.sizes, self.b_sizes) for i in range(len(sizes)) for mark in ",|;"]
         self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
 
     def _learn(self, words: set[str]) -> None:
         """Align new words; those without white space but their first character share a line."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        words = {w for w in words if w not in self.known}
+        met = [w for w in words if w in self.older]
+        self.known.update((w, self.older[w]) for w in met)
+        words.difference_update(met)
         plain = [w for w in words if w[:1] == " " and w[1:2].strip() and w[-1:].strip()]
         lines = [plain[i:i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
         for line in [*lines, *([w] for w in words.difference(plain))]:
@@ -81,20 +91,22 @@ class Aligner:
         group = np.empty(len(ids), np.int64)
         group[order] = coalesce(starts[order], ends[order])
         order = np.lexsort((starts, is_b, group))
-        after = np.append(order[1:], order[-1])
-        marks = np.where(is_b[order] < is_b[after], 1, np.where(group[order] < group[after], 2, 0))
-        marks[-1] = 2
-        tokens = [f"{i}{',|;'[m]}" for i, m in zip(ids[order].tolist(), marks.tolist(), strict=True)]
+        after = np.append(order[1:], order[0])
+        marks = np.where(group[order] != group[after], 2, is_b[after] & ~is_b[order])
+        marks[-1] = 2  # the mark behind a token: "," between tokens of one side, "|" before the B tokens, ";" at a group's end
+        numbers = 3 * ids[order] + marks
+        texts = np.where(is_b[order], numbers + 3 * len(self.a.sizes), numbers).tolist()
+        texts = list(map(self.texts.__getitem__, texts))
         a_met, b_met = overlaps(a_starts, a_ends, b_starts, b_ends)
         together = a_ends[a_met] == b_ends[b_met]
-        links = np.stack((a_ids[a_met[together]], b_ids[b_met[together]]), axis=1).astype(np.int32)
+        links = np.stack((a_ids[a_met[together]], b_ids[b_met[together]]), axis=1).astype(np.int32).tobytes()
+        # Where each word's part of the line's text, links, tokens and overlaps begins and ends.
         word_ends = np.cumsum([len(w.encode()) for w in line])
-        cuts = [np.searchsorted(e, word_ends, side="right").tolist() for e in (a_ends, b_ends, a_ends[a_met], a_ends[a_met[together]])]
-        before = (0, 0, 0, 0)
-        for word, *now in zip(line, *cuts, strict=True):
-            a, b, met, linked = zip(before, now, strict=True)
-            self.known[word] = ("".join(tokens[a[0] + b[0]:a[1] + b[1]]), links[linked[0]:linked[1]].tobytes(), a[1] - a[0], b[1] - b[0], met[1] - met[0])
-            before = now
+        a_cuts, b_cuts, met_cuts, link_cuts = (np.append(0, np.searchsorted(e, word_ends, side="right")) for e in (a_ends, b_ends, a_ends[a_met], a_ends[a_met[together]]))
+        text_cuts = np.append(0, np.cumsum(list(map(len, texts))))[a_cuts + b_cuts].tolist()
+        text, link_cuts = "".join(texts), (8 * link_cuts).tolist()
+        self.known.update(zip(line, zip([text[i:j] for i, j in pairwise(text_cuts)], [links[i:j] for i, j in pairwise(link_cuts)],
+                                        *(np.diff(c).tolist() for c in (a_cuts, b_cuts, met_cuts)), strict=True), strict=True))
 
     def align(self, texts: list[str]) -> pa.RecordBatch:
         """One row per text, as :func:`align_tokens` describes them."""
@@ -104,9 +116,7 @@ class Aligner:
             if len(words) > 1 and words[-1] == " ":  # alone, a last space would be no text behind a space
                 words[-2:] = [words[-2] + " "]
             split.append([" " + words[0], *words[1:]] if text else [])
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn({w for words in split for w in words if w not in self.known})
+        self._learn({w for words in split for w in words})
         rows = []
         for words in split:
             found = list(map(self.known.__getitem__, words))
