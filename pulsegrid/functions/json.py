@@ -50,21 +50,39 @@ def object_entries(text: Column | str) -> Column:
     return F.transform(entries, lambda e: F.struct(e["key"].alias("key"), _restore_numbers(e["value"]).alias("value")))
 
 
-# Noncharacters: they mark strings and numbers while a text is parsed.
-_STRING_MARK, _NUMBER_MARK = "\ufdd0", "\ufdd1"
+# Noncharacters: they mark strings and numbers while a text is parsed. Where a text holds one itself, the
+# third one and a digit stand for it meanwhile.
+_STRING_MARK, _NUMBER_MARK, _HELD_MARK = _MARKS = "\ufdd0", "\ufdd1", "\ufdd2"
+_CODED_MARK = r"\\u[fF][dD][dD]([0-2])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 
+def _hold_marks(text: Column) -> Column:
+    """Put the text's own noncharacters, written literally or as escapes, out of the way."""
+    held = text
+    for n, mark in reversed(list(enumerate(_MARKS))):
+        held = F.replace(held, _lit(mark), _lit(f"{_HELD_MARK}{n}"))
+    held = F.regexp_replace(held, _lit(r"((?<!\\)(?:\\\\)*+)" + _CODED_MARK), _lit(f"$1{_HELD_MARK}$2"))
+    has_any = text.contains(_STRING_MARK) | text.contains(_NUMBER_MARK) | text.contains(_HELD_MARK)
+    return F.when(has_any | text.contains("\\u") & F.regexp_like(text, _lit(_CODED_MARK)), held).otherwise(text)
+
+
 def _keep_numbers(text: Column) -> Column:
     """Turn numbers into marked strings, so that the parser keeps their spelling."""
+    text = _hold_marks(text)
     marked = F.regexp_replace(text, _lit(r'\G((?:[^"0-9\-]++|' + _STRING + r")*+)(" + _NUMBER + r")(?=[ \t\n\r,}\]]|\z)"),
                               _lit('$1"' + _NUMBER_MARK + '$2"'))
     return F.when(F.regexp_like(text, _lit(r"[0-9][ \t\n\r]*+[,}\]]")), marked).otherwise(text)
 
 
 def _restore_numbers(value: Column) -> Column:
+    """Drop the marks of numbers, and put back the noncharacters that the text held itself."""
     plain = F.regexp_replace(value, _lit(f'"{_NUMBER_MARK}([^"]*+)"'), _lit("$1"))
-    return F.when(value.contains(_NUMBER_MARK), F.replace(plain, _lit(_NUMBER_MARK), _lit(""))).otherwise(value)
+    value = F.when(value.contains(_NUMBER_MARK), F.replace(plain, _lit(_NUMBER_MARK), _lit(""))).otherwise(value)
+    own = value
+    for n, mark in enumerate(_MARKS):
+        own = F.replace(own, _lit(f"{_HELD_MARK}{n}"), _lit(mark))
+    return F.when(value.contains(_HELD_MARK), own).otherwise(value)
 
 
 def typed_entries(text: Column | str) -> Column:
@@ -155,9 +173,9 @@ def parse_fields(text: Column | str, fields) -> Column:
     return F.from_json(_keep_numbers(text), schema, options)
 
 
-def parsed_field(parsed: Column, field: str) -> Column:
+def parsed_field(field: Column | str) -> Column:
     """One field of :func:`parse_fields`, numbers as they were spelt."""
-    return _restore_numbers(parsed[field])
+    return _restore_numbers(F.col(field) if isinstance(field, str) else field)
 
 
 def object_shape(text: Column | str) -> Column:

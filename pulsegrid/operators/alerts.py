@@ -40,10 +40,11 @@ def decode_event_records(records: DataFrame, start_time=None, must_contain: Sequ
         records = records.where(F.col("arrival_time") >= F.lit(start_time).cast("timestamp"))
     if must_contain:
         records = records.where(J.may_decode_to_contain(F.col("payload"), must_contain))
-    parsed = J.parse_fields(F.col("payload"), EVENT_FIELDS)
-    ok = J.object_shape(F.col("payload")) & parsed.isNotNull() & parsed[J.CORRUPT].isNull()
-    return (records.where(ok).select("record_id", parsed.alias("_p"), "arrival_time", "row_time")
-            .select("record_id", *[J.parsed_field(F.col("_p"), f).alias(f) for f in EVENT_FIELDS], "arrival_time", "row_time"))
+    # A generator's output stands for itself: later filters on a field do not copy the parse into their conditions.
+    fields = (records.where(J.object_shape(F.col("payload")))
+              .select("record_id", F.inline(F.array(J.parse_fields(F.col("payload"), EVENT_FIELDS))), "arrival_time", "row_time")
+              .where(F.col(J.CORRUPT).isNull()))
+    return fields.select("record_id", *[J.parsed_field(f).alias(f) for f in EVENT_FIELDS], "arrival_time", "row_time")
 
 
 def contains_any(column: str, markers: Sequence[str]):

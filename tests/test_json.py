@@ -38,3 +38,22 @@ def test_numbers_keep_their_spelling(spark):
               "g": '[-0,"7"]', "h": "3"}
     assert {e.key: e.value for e in row.e} == values == {e.key: e.value for e in row.y}
     assert [e.kind for e in row.y] == ["number", "number", "string", "object", "number", "null", "array", "string"]
+
+
+def test_reserved_characters_stay(spark):
+    held = "a\ufdd0b\ufdd1c\ufdd2d\ufdd20"
+    text = '{"eventId":"' + held + '","action":"\\ufdd1\\\\ufdd1\\\\\\uFDD20","bizId":{"x":["' + held + '",1.50]},"userId":7,"objectId":"[ERROR]"}'
+    expected = {"eventId": held, "action": "\ufdd1\\ufdd1\\\ufdd20", "bizId": '{"x":["' + held + '",1.50]}', "userId": "7", "objectId": "[ERROR]"}
+    frame = spark.createDataFrame([(1, text)], "record_id long, payload string")
+    row = frame.select(J.object_entries("payload").alias("e"), J.typed_entries("payload").alias("y")).first()
+    assert {e.key: e.value for e in row.e} == expected == {e.key: e.value for e in row.y}
+    times = frame.withColumns({"arrival_time": F.current_timestamp(), "row_time": F.current_timestamp()})
+    decoded = A.decode_event_records(times).first().asDict()
+    assert {k: decoded[k] for k in expected} == expected
+
+
+def test_payloads_are_parsed_once(spark):
+    times = spark.createDataFrame([(1, "{}")], "record_id long, payload string").withColumns({"arrival_time": F.current_timestamp(), "row_time": F.current_timestamp()})
+    alerts = A.abnormal_events(A.decode_event_records(times, must_contain=A.ALERT_MARKERS))
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(eventId") == 1
