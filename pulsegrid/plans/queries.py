@@ -103,7 +103,7 @@ def alert_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     half = writes.agg(F.floor((F.min("record_id") + F.max("record_id")) / 2)).first()[0] or 0
     for batch_id, part in enumerate([writes.where(F.col("record_id") <= half), writes.where(F.col("record_id") > half)]):
         alert_tables.handle_alert_batch(part, batch_id, reviews, out)
-        alert_tables.compact_store(spark, out, reviews)
+        alert_tables.compact_store(spark, out, reviews, exclusive=True)
     return alert_tables.store_snapshot(spark, out)
 
 

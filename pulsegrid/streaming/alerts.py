@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import alerts as A
-from pulsegrid.streaming.common import (JobPaths, latest_snapshot, read_batches, run_to_end, with_trigger,
-                                        write_batch_partition, write_snapshot)
+from pulsegrid.streaming.common import (JobPaths, latest_snapshot, list_committed, list_folders, read_batches, remove_written, run_to_end,
+                                        with_trigger, write_batch_partition, write_snapshot)
+from pulsegrid.streaming.keyed_log import KeyedLog
 
 FIRSTS_SCHEMA = "eventId string, createdAt string, first_record_id long, first_row_time timestamp"
 ACCEPTED_SCHEMA = "record_id long, " + ", ".join(f"{f} string" for f in A.EVENT_FIELDS) + ", row_time timestamp"
@@ -25,6 +26,11 @@ STATUS_SCHEMA = "record_id long, result string, reason string"
 RECOVERED_ID = -1
 
 
+def first_writes(spark: SparkSession, out: str) -> KeyedLog:
+    """The first write of every key that the store has seen."""
+    return KeyedLog(spark, f"{out}/first_writes", list(A.KEY), FIRSTS_SCHEMA)
+
+
 def unjudged(writes: DataFrame, statuses: DataFrame) -> DataFrame:
     """The writes whose record ids have no status yet.
 
@@ -47,19 +53,19 @@ def handle_alert_batch(batch: DataFrame, batch_id: int, reviews: DataFrame, out:
     batch = batch.persist()
     writes = unjudged(batch, read_batches(spark, f"{out}/status", STATUS_SCHEMA, before=batch_id)).persist()
     try:
-        prior = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA, before=batch_id) \
-            .select("eventId", "createdAt", "first_record_id", "first_row_time")
-        batch_firsts = A.first_writes(writes)
+        batch_firsts = A.first_writes(writes).persist()
+        prior = first_writes(spark, out).lookup(batch_firsts, before=batch_id)
         new_firsts = batch_firsts.join(prior.select(*A.KEY), list(A.KEY), "left_anti")
         firsts = prior.join(batch_firsts.select(*A.KEY), list(A.KEY), "left_semi").unionByName(new_firsts)
         judged = A.judge_writes(writes, firsts, reviews).persist()
-        write_batch_partition(new_firsts, f"{out}/first_writes", batch_id)
+        first_writes(spark, out).append(new_firsts, batch_id)
         write_batch_partition(
             judged.where(F.col("reason") == "stored")
             .select("record_id", *A.EVENT_FIELDS, "row_time"), f"{out}/accepted", batch_id)
         write_batch_partition(A.alert_notifications(judged), f"{out}/outbox", batch_id)
         write_batch_partition(A.delivery_status(judged), f"{out}/status", batch_id)
         judged.unpersist()
+        batch_firsts.unpersist()
     finally:
         writes.unpersist()
         batch.unpersist()
@@ -89,7 +95,7 @@ def _accepted_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 def _stored_writes(spark: SparkSession, out: str, reviews: DataFrame) -> DataFrame:
     """Accepted writes that hold under the present reviews. Compacted ones stay: what they replaced is gone."""
-    firsts = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA).drop("batch_id")
+    firsts = first_writes(spark, out).read()
     judged = A.judge_writes(_accepted_since_snapshot(spark, out), firsts, reviews)
     return judged.where((F.col("reason") == "stored") | F.col("compacted"))
 
@@ -104,20 +110,32 @@ def current_store(spark: SparkSession, out: str, reviews: DataFrame) -> DataFram
     return A.store_from_accepted(_stored_writes(spark, out, reviews))
 
 
-def compact_store(spark: SparkSession, out: str, reviews: DataFrame) -> str | None:
-    """Snapshot the store up to the last written batch, one row per key, so later reads
-    skip the older log. Returns the snapshot path, or None if nothing is new.
+def compact_store(spark: SparkSession, out: str, reviews: DataFrame, exclusive: bool = False) -> str | None:
+    """Snapshot the store up to the last written batch, one row per key, and remove the writes that it replaces.
+    Returns the snapshot path, or None if nothing is new.
 
     Beside the write, a row holds ``first_row_time``, the time of the key's first write, and
     ``inspected_at`` as the reviews have it now. Reviews that arrive later still apply to it.
+
+    Old files go only once the snapshot is complete, so a compaction that fails leaves the store as it was.
+    Queries may still be reading what this snapshot replaces, so that stays until the next compaction. It goes at
+    once if nobody else reads the store (``exclusive``).
     """
+    batches, snapshots = list_folders(spark, f"{out}/accepted", "batch_id="), list_committed(spark, f"{out}/store_snapshots", "upto=")
+    before = latest_snapshot(spark, f"{out}/store_snapshots")
+    if not exclusive:
+        batches = [b for b in batches if before and int(b.rsplit("=", 1)[1]) <= before[1]]
+        snapshots = [s for s in snapshots if s != before[0]]
     upto = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    firsts = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA).select(*A.KEY, "first_row_time")
+    firsts = first_writes(spark, out).read().select(*A.KEY, "first_row_time")
     rows = _stored_writes(spark, out, reviews).withColumnRenamed("frozen_at", "inspected_at").drop("reason", "compacted")
     snapshot = rows.groupBy(*A.KEY).agg(F.max_by(F.struct(*rows.columns), "record_id").alias("_w")).select("_w.*")
-    return write_snapshot(snapshot.join(firsts, list(A.KEY)), f"{out}/store_snapshots", upto)
+    path = write_snapshot(snapshot.join(firsts, list(A.KEY)), f"{out}/store_snapshots", upto)
+    if path:
+        remove_written(spark, batches + snapshots)
+    return path
 
 
 def store_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -138,8 +156,8 @@ def recover_alerts(archived: DataFrame, out: str) -> DataFrame:
     Returns the added alerts.
     """
     spark = archived.sparkSession
-    known = read_batches(spark, f"{out}/first_writes", FIRSTS_SCHEMA)
-    batch_id = min(known.agg(F.min("batch_id")).first()[0] or 0, 0) - 1
+    log = first_writes(spark, out)
+    known, batch_id = log.read(), min([0, *(run.first for run in log.runs())]) - 1
     hour = F.timestamp_seconds((F.unix_date("arrival_date") * 24 + F.col("arrival_hour")) * 3600)
     records = archived.select(F.col("payload").alias("record_id"), "payload", hour.alias("arrival_time"), hour.alias("row_time"))
     decoded = A.decode_event_records(records, must_contain=A.ALERT_MARKERS)
@@ -151,8 +169,7 @@ def recover_alerts(archived: DataFrame, out: str) -> DataFrame:
              .select("record_id", *A.EVENT_FIELDS, "row_time").persist())
     write_batch_partition(added, f"{out}/accepted", batch_id)
     write_batch_partition(A.alert_notifications(added.withColumn("reason", F.lit("stored"))), f"{out}/outbox", batch_id)
-    write_batch_partition(added.select(*A.KEY, F.col("record_id").alias("first_record_id"), F.col("row_time").alias("first_row_time")),
-                          f"{out}/first_writes", batch_id)
+    log.append(added.select(*A.KEY, F.col("record_id").alias("first_record_id"), F.col("row_time").alias("first_row_time")), batch_id)
     added.unpersist()
     return read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA).where(F.col("batch_id") == batch_id).select(*A.EVENT_FIELDS)
 

@@ -28,10 +28,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+# Folders that this process wrote, as full paths. Nothing else is ever removed.
+_written: set[str] = set()
+
+
+def _full_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(jpath)
+
+
+def write_new(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a table to a new folder, which :func:`remove_written` may remove later."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    _written.add(_full_path(df.sparkSession, path)[1].toString())
+
+
+def remove_written(spark: SparkSession, paths: list[str]) -> None:
+    """Remove superseded folders that this process wrote itself. Those of earlier runs are left to the storage's own rules."""
+    for path in paths:
+        fs, full = _full_path(spark, path)
+        if full.toString() in _written:
+            fs.delete(full, True)
+            _written.discard(full.toString())
+
+
+def list_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The folders in ``folder`` whose names begin with ``prefix``."""
+    fs, root = _full_path(spark, folder)
+    found = [st.getPath() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return [path.toString() for path in found if path.getName().startswith(prefix)]
+
+
+def list_committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Those of :func:`list_folders` that were written to the end."""
+    return [path for path in list_folders(spark, folder, prefix) if path_exists(spark, f"{path}/_SUCCESS")]
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows as partition ``batch_id``; a replay overwrites it."""
     (df.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(path))
+    _written.add(_full_path(df.sparkSession, f"{path}/batch_id={int(batch_id)}")[1].toString())
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
@@ -82,19 +120,8 @@ def final_watermark(spark: SparkSession, checkpoint: str):
 
 def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, int] | None:
     """The committed snapshot ``upto=<batch>_<attempt>`` with the highest batch id, if any."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            upto = int(name.removeprefix("upto=").split("_")[0])
-            if best is None or upto > best[1]:
-                best = (st.getPath().toString(), upto)
-    return best
+    found = [(path, int(path.rsplit("upto=", 1)[1].split("_")[0])) for path in list_committed(spark, folder, "upto=")]
+    return max(found, key=lambda f: f[1], default=None)
 
 
 def write_snapshot(df: DataFrame, folder: str, upto: int) -> str | None:
@@ -106,5 +133,5 @@ def write_snapshot(df: DataFrame, folder: str, upto: int) -> str | None:
     if latest and latest[1] >= upto:
         return None
     path = f"{folder}/upto={int(upto)}_{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    write_new(df, path)
     return path
