@@ -6,52 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import ingest as I
-from pulsegrid.streaming.common import (JobPaths, latest_snapshot, run_to_end, with_trigger,
-                                        read_batches, write_batch_partition, write_snapshot)
+from pulsegrid.streaming.common import JobPaths, read_batches, run_to_end, with_trigger, write_batch_partition
+from pulsegrid.streaming.keyed_log import KeyedLog
 
 COUNTS = "path string, hits long"
 
 
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("path").agg(F.max_by("hits", "batch_id").alias("hits"), F.max("batch_id").alias("batch_id"))
+
+
+def _counter_log(spark: SparkSession, out: str) -> KeyedLog:
+    """The counts that each batch changed; merged runs keep the latest of each path."""
+    return KeyedLog(spark, f"{out}/counts", ["path"], COUNTS + ", batch_id long", combine=_latest_counts)
+
+
 def start_hit_counter(requests_stream: DataFrame, paths: JobPaths, trigger_seconds: int | None = None):
     """Running count per path in the state store; each batch's changed counts go to the counter log.
 
     Counts have no time window, so no request is ever late and the state holds
-    one row per distinct path.
+    one row per distinct path. The log merges its batches by itself, so that reading the
+    counters costs about the same after any number of batches.
     """
     counts = I.hits_by_path(requests_stream)
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch_partition(df, f"{paths.out}/counts", bid))
+              .foreachBatch(lambda df, bid: _counter_log(df.sparkSession, paths.out).append(df.withColumn("batch_id", F.lit(bid).cast("long")), bid))
               .option("checkpointLocation", paths.checkpoint))
     return with_trigger(writer, trigger_seconds).start()
 
 
-def _counts_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    log = read_batches(spark, f"{out}/counts", COUNTS)
-    snapshot = latest_snapshot(spark, f"{out}/counter_snapshots")
-    if snapshot is None:
-        return log
-    path, upto = snapshot
-    return spark.read.parquet(path).select("path", "hits", "batch_id") \
-        .unionByName(log.where(F.col("batch_id") > upto))
-
-
 def counter_table(spark: SparkSession, out: str) -> DataFrame:
-    """Current counters: each path's count from the latest batch that changed it.
-
-    Reads the latest counter snapshot and only the batches written after it.
-    """
-    return _counts_since_snapshot(spark, out).groupBy("path") \
-        .agg(F.max_by("hits", "batch_id").alias("hits"))
+    """Current counters: each path's count from the latest batch that changed it."""
+    return _latest_counts(_counter_log(spark, out).read()).drop("batch_id")
 
 
 def compact_counters(spark: SparkSession, out: str) -> str | None:
-    """Snapshot every path's latest count up to the last written batch."""
-    upto = read_batches(spark, f"{out}/counts", COUNTS).agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    latest = _counts_since_snapshot(spark, out).groupBy("path").agg(
-        F.max_by("hits", "batch_id").alias("hits"), F.max("batch_id").alias("batch_id"))
-    return write_snapshot(latest, f"{out}/counter_snapshots", upto)
+    """Keep every path's latest count in one run. Returns its folder, or None without counts."""
+    return _counter_log(spark, out).compact()
 
 
 def run_hit_counter(requests_stream: DataFrame, paths: JobPaths) -> DataFrame:
