@@ -92,6 +92,18 @@ def json_gzip_load(lines: DataFrame) -> DataFrame:
     return cleanse(split_concatenated_records(repair_invalid_utf8(lines)))
 
 
+def load_rows(lines: DataFrame) -> DataFrame:
+    """The cleansed objects of archive lines, and one row without ``object_no`` for each line that does not split."""
+    split = split_lines(repair_invalid_utf8(lines)).where(~F.col("_blank"))
+    objects = split.select("line_id", F.posexplode_outer(F.when(F.col("_clean"), F.col("_objs"))).alias("_pos", "object_text"))
+    return cleanse(objects.withColumn("object_no", (F.col("_pos") + 1).cast("int")))
+
+
+def unsplit(rows: DataFrame) -> DataFrame:
+    """The ids of lines that :func:`load_rows` could not split."""
+    return rows.where("object_no is null").select("line_id")
+
+
 def _null_columns(required=EVENT_FIELDS):
     names = [F.when(F.col(c).isNull(), F.lit(c)) for c in required]
     return F.concat_ws(",", *names)
@@ -117,15 +129,29 @@ def warehouse_load_rejects(lines: DataFrame, loaded: DataFrame | None = None) ->
     return load_rejects(unsplittable_of(split), loaded)
 
 
-def create_event_table(spark: SparkSession, table: str, location: str, buckets: int = 8) -> None:
+def create_event_table(spark: SparkSession, table: str, location: str, buckets: int = 8, more: str = "") -> None:
     """Create the event table if absent: seven required text columns, bucketed by
-    eventId and sorted by createdAt (the warehouse's distribution and sort keys)."""
+    eventId and sorted by createdAt (the warehouse's distribution and sort keys).
+
+    With ``more`` columns the last of them partitions the table.
+    """
     cols = ", ".join(f"`{c}` STRING NOT NULL" for c in EVENT_FIELDS)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+    partitions = f"PARTITIONED BY ({more.split()[-2]})" if more else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}{', ' * bool(more)}{more}) USING parquet {partitions} "
               f"CLUSTERED BY (eventId) SORTED BY (createdAt) INTO {int(buckets)} BUCKETS "
               f"LOCATION '{location}'")
 
 
+def insert_events(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Append rows to the event table, columns that they lack as NULL.
+
+    Rows are dealt to tasks by bucket first, so that a load adds one file to each bucket.
+    """
+    buckets = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+    columns = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in spark.table(table).columns]
+    rows.select(*columns).repartition(int(buckets.data_type), "eventId").write.insertInto(table)
+
+
 def add_ext_column(spark: SparkSession, table: str, column: str = "ext") -> None:
     """Add a nullable text column in place; rows written earlier read it as NULL.
 
@@ -143,40 +169,37 @@ def append_events(spark: SparkSession, table: str, loaded: DataFrame, rejects_pa
     ``bad_lines``, when given) go to the quarantine and the rest is appended.
     Returns the quarantined rows of this load.
     """
-    any_null = F.lit(False)
-    for c in EVENT_FIELDS:
-        any_null = any_null | F.col(c).isNull()
-    table_cols = [f.name for f in spark.table(table).schema.fields]
-    # The load is read twice (check or quarantine, then append); keep it for the duration.
-    loaded = loaded.persist()
+    loaded = loaded.persist()  # read twice: for the check or the quarantine, then to append
     try:
-        if rejects_path is None:
-            if loaded.where(any_null).limit(1).count():
-                raise NullRequiredError(f"load into {table} holds NULL in a required column")
-            rejects = None
-        else:
-            no_lines = spark.createDataFrame([], "line_id bigint")
-            rejects = load_rejects(bad_lines if bad_lines is not None else no_lines, loaded)
-            rejects.write.mode("append").parquet(rejects_path)
-        good = loaded.where(~any_null) if rejects_path is not None else loaded
-        good.select(*[F.col(c) if c in good.columns else F.lit(None).cast("string").alias(c)
-                      for c in table_cols]).write.insertInto(table)
+        return _append(spark, table, loaded, rejects_path, bad_lines)
     finally:
         loaded.unpersist()
+
+
+def _append(spark: SparkSession, table: str, loaded: DataFrame, rejects_path: str | None, bad_lines: DataFrame | None) -> DataFrame | None:
+    whole = loaded.dropna(subset=list(EVENT_FIELDS))
+    rejects = None
+    if rejects_path is None:
+        if loaded.where(_null_columns() != "").limit(1).count():
+            raise NullRequiredError(f"load into {table} holds NULL in a required column")
+    else:
+        no_lines = spark.createDataFrame([], "line_id bigint")
+        rejects = load_rejects(bad_lines if bad_lines is not None else no_lines, loaded)
+        rejects.write.mode("append").parquet(rejects_path)
+    insert_events(spark, table, whole)
     return rejects
 
 
 def load_archive(spark: SparkSession, table: str, lines: DataFrame, rejects_path: str) -> DataFrame:
     """Cleanse archive lines and append them to the event table with the rejects option.
 
-    Bytes are repaired and lines split once; the split is kept while both the
-    loaded rows and the unsplittable lines are taken from it.
+    Lines are repaired, split and cleansed once, and kept while the table and the quarantine take their rows.
     """
-    split = split_lines(repair_invalid_utf8(lines)).persist()
+    rows = load_rows(lines).persist()
     try:
-        return append_events(spark, table, cleanse(objects_of(split)), rejects_path, unsplittable_of(split))
+        return _append(spark, table, rows.where("object_no is not null"), rejects_path, unsplit(rows))
     finally:
-        split.unpersist()
+        rows.unpersist()
 
 
 def append_parquet_by_position(spark: SparkSession, table: str, path: str) -> None:

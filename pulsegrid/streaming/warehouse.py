@@ -1,12 +1,13 @@
 """Warehouse loads that take every archive file exactly once, from a stream of files or in batches.
 
-Each load writes its rows and rejects to folders of its own, then a new manifest that
-lists its files. Only loads in the manifest are part of the table, so a load that failed midway
-leaves nothing behind that counts, and its files are taken by the next one.
+All loads fill one event table, bucketed by eventId and partitioned by load. A load adds
+its rows and rejects, then lists its files in the manifest. Only loads in the manifest are part of the
+table, so a load that failed midway leaves nothing behind that counts, and its files are taken by the next one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,67 +15,80 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import warehouse as W
 from pulsegrid.schemas import EVENT_FIELDS, WAREHOUSE_COLUMNS
-from pulsegrid.streaming.common import JobPaths, latest_snapshot, path_exists, run_to_end, with_trigger, write_snapshot
+from pulsegrid.streaming.common import JobPaths, path_exists, run_to_end, with_trigger
+from pulsegrid.streaming.keyed_log import KeyedLog
 
-EVENTS_SCHEMA = "file_key string, " + ", ".join(f"{c} string" for c in WAREHOUSE_COLUMNS)
-REJECTS_SCHEMA = "file_key string, line_id long, object_no int, reason string, null_columns string"
+REJECTS_SCHEMA = "file_key string, line_id long, object_no int, reason string, null_columns string, load_id string"
 MANIFEST_SCHEMA = "file_key string, load_no int, lines long, rows_loaded long, rejects long, load_id string"
 
 
+def _manifest_log(spark: SparkSession, out: str) -> KeyedLog:
+    return KeyedLog(spark, f"{out}/manifest", ["file_key"], MANIFEST_SCHEMA)
+
+
 def manifest(spark: SparkSession, out: str) -> DataFrame:
     """The files loaded so far, with their counts."""
-    latest = latest_snapshot(spark, f"{out}/manifest")
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(latest[0]) if latest else spark.createDataFrame([], MANIFEST_SCHEMA)
+    return _manifest_log(spark, out).read()
+
 
+def _open_table(spark: SparkSession, out: str, buckets: int = 8) -> str:
+    """The event table's name in this session, which may not know the table or its latest partitions yet."""
+    table = "events_" + hashlib.sha256(out.encode()).hexdigest()[:16]
+    W.create_event_table(spark, table, f"{out}/events", buckets, "ext STRING, file_key STRING, load_id STRING")
+    if path_exists(spark, f"{out}/events"):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
 
-def _loaded(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    schema += ", load_id string"
-    if not path_exists(spark, f"{out}/{name}"):
-        return spark.createDataFrame([], schema)
-    loads = manifest(spark, out).select("load_id").distinct()
-    return spark.read.schema(schema).parquet(f"{out}/{name}").join(loads, "load_id", "left_semi")
+
+def _of_loads(rows: DataFrame, out: str) -> DataFrame:
+    return rows.join(manifest(rows.sparkSession, out).select("load_id").distinct(), "load_id", "left_semi")
 
 
 def event_table(spark: SparkSession, out: str) -> DataFrame:
     """The warehouse event table."""
-    return _loaded(spark, out, "events", EVENTS_SCHEMA).select(*WAREHOUSE_COLUMNS)
+    return _of_loads(spark.table(_open_table(spark, out)), out).select(*WAREHOUSE_COLUMNS)
 
 
 def rejects(spark: SparkSession, out: str) -> DataFrame:
     """The quarantine: lines that do not split into objects, and objects without a required value."""
-    return _loaded(spark, out, "rejects", REJECTS_SCHEMA).drop("load_id")
+    if not path_exists(spark, f"{out}/rejects"):
+        return spark.createDataFrame([], REJECTS_SCHEMA).drop("load_id")
+    return _of_loads(spark.read.schema(REJECTS_SCHEMA).parquet(f"{out}/rejects"), out).drop("load_id")
+
 
+def load_new_files(lines: DataFrame, out: str, buckets: int = 8) -> None:
+    """Load the archive files that the manifest does not list; ``lines`` has ``file_key``, ``line_id`` and ``data``.
 
-def load_new_files(lines: DataFrame, out: str) -> None:
-    """Load the archive files that the manifest does not list; ``lines`` has ``file_key``, ``line_id`` and ``data``."""
-    spark = lines.sparkSession
-    known = manifest(spark, out)
-    new = lines.join(known.select("file_key"), "file_key", "left_anti")
+    ``buckets`` counts when the table is created: one bucket's rows of a load become one file.
+    """
+    spark, log = lines.sparkSession, _manifest_log(lines.sparkSession, out)
+    offered = lines.groupBy("file_key").agg(F.count(F.lit(1)).alias("lines")).persist()
+    files = offered.join(log.lookup(offered).select("file_key"), "file_key", "left_anti")
     # A line's file travels inside its id.
-    new = new.select(F.struct("file_key", "line_id").alias("line_id"), "data")
-    split = W.split_lines(W.repair_invalid_utf8(new)).persist()
+    new = lines.join(files.select("file_key"), "file_key", "left_semi").select(F.struct("file_key", "line_id").alias("line_id"), "data")
+    rows = W.load_rows(new).persist()
     try:
-        files = split.groupBy("line_id.file_key").agg(F.count(F.lit(1)).alias("lines"))
         if files.isEmpty():
             return
-        latest = latest_snapshot(spark, f"{out}/manifest")
-        load_no = latest[1] + 1 if latest else 1
+        load_no = max((run.last for run in log.runs()), default=0) + 1
         load_id = f"load-{load_no}-{uuid.uuid4().hex}"
-        loaded = W.cleanse(W.objects_of(split))
-        (loaded.dropna(subset=list(EVENT_FIELDS)).select("line_id.file_key", *WAREHOUSE_COLUMNS)
-         .write.parquet(f"{out}/events/load_id={load_id}"))
-        (W.load_rejects(W.unsplittable_of(split), loaded).select("line_id.*", "object_no", "reason", "null_columns")
+        loaded = rows.where("object_no is not null")
+        table = _open_table(spark, out, buckets)
+        W.insert_events(spark, table, loaded.dropna(subset=list(EVENT_FIELDS)).select("line_id.file_key", *WAREHOUSE_COLUMNS, F.lit(load_id).alias("load_id")))
+        (W.load_rejects(W.unsplit(rows), loaded).select("line_id.*", "object_no", "reason", "null_columns")
          .write.parquet(f"{out}/rejects/load_id={load_id}"))
 
-        def written(name: str, count: str) -> DataFrame:
-            rows = spark.read.schema("file_key string").parquet(f"{out}/{name}/load_id={load_id}")
-            return rows.groupBy("file_key").agg(F.count(F.lit(1)).alias(count))
+        def count(of: DataFrame, name: str) -> DataFrame:
+            return of.groupBy("file_key").agg(F.count(F.lit(1)).alias(name))
 
-        taken = (files.join(written("events", "rows_loaded"), "file_key", "left").join(written("rejects", "rejects"), "file_key", "left")
-                 .fillna(0).withColumns({"load_no": F.lit(load_no), "load_id": F.lit(load_id)}))
-        write_snapshot(known.unionByName(taken), f"{out}/manifest", load_no)
+        added = count(spark.table(table).where(F.col("load_id") == load_id), "rows_loaded")
+        refused = count(spark.read.schema("file_key string").parquet(f"{out}/rejects/load_id={load_id}"), "rejects")
+        taken = (files.join(added, "file_key", "left").join(refused, "file_key", "left").fillna(0, ["rows_loaded", "rejects"])
+                 .select("file_key", F.lit(load_no).alias("load_no"), "lines", "rows_loaded", "rejects", F.lit(load_id).alias("load_id")))
+        log.append(taken, load_no)
     finally:
-        split.unpersist()
+        rows.unpersist()
+        offered.unpersist()
 
 
 def start_load_job(archive_stream: DataFrame, paths: JobPaths, trigger_seconds: int | None = None):

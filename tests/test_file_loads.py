@@ -10,6 +10,8 @@ from pulsegrid.schemas import EVENT_FIELDS, WAREHOUSE_COLUMNS
 from pulsegrid.sources.tables import read_table
 from pulsegrid.streaming import alerts, warehouse
 from pulsegrid.streaming.archive import utc_date, utc_hour
+from pulsegrid.streaming.common import JobPaths
+from pulsegrid.streaming.keyed_log import KeyedLog
 
 
 def bag(rows):
@@ -41,7 +43,7 @@ def test_a_load_that_fails_midway_leaves_no_trace_in_the_table(spark, odd_dir, s
         raise OSError("storage is away")
 
     with monkeypatch.context() as broken:
-        broken.setattr(warehouse, "write_snapshot", fail)
+        broken.setattr(KeyedLog, "append", fail)
         with pytest.raises(OSError, match="away"):
             warehouse.load_new_files(lines, scratch)
     assert warehouse.event_table(spark, scratch).count() == 0
@@ -49,6 +51,17 @@ def test_a_load_that_fails_midway_leaves_no_trace_in_the_table(spark, odd_dir, s
     assert bag(warehouse.event_table(spark, scratch)) == bag(queries.warehouse_load_job(spark, odd_dir).select(*WAREHOUSE_COLUMNS))
 
 
+def test_batch_and_streamed_loads_fill_one_bucketed_table(spark, odd_dir, scratch):
+    lines = queries.archive_lines(spark, odd_dir)
+    warehouse.load_new_files(lines.where("line_id % 2 = 0").withColumn("file_key", F.concat("file_key", F.lit("-even"))), scratch, buckets=4)
+    lines.where("line_id % 2 = 1").select("file_key", "line_id", "data").write.parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema("file_key string, line_id long, data binary").parquet(f"{scratch}/landing")
+    both = warehouse.run_load_job(stream, JobPaths(scratch, f"{scratch}/checkpoint"))
+    assert bag(both) == bag(queries.warehouse_load_job(spark, odd_dir).select(*WAREHOUSE_COLUMNS))
+    files = spark.read.parquet(f"{scratch}/events").select(F.input_file_name().alias("f"), "load_id").distinct().groupBy("load_id").count().collect()
+    assert len(files) == 2 and all(r["count"] <= 4 for r in files)
+
+
 def test_compacted_store_equals_the_alert_store(spark, odd_dir):
     snapshot = queries.alert_store_compaction(spark, odd_dir)
     store = queries.alert_upsert(spark, odd_dir)
