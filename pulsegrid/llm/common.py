@@ -32,11 +32,15 @@ def take_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) ->
     """The rows of ``docs`` as often as ``chosen`` says.
 
     ``chosen`` has a :func:`row_key` and a number of ``copies`` per row; the copies
-    of repeated rows are added up. Repeated rows are merged before the shuffle, so
-    a row repeated many times costs one row per task.
+    of repeated rows are added up. Only repeated rows are compared as a whole, and they are
+    merged before the shuffle, so a row repeated many times costs one row per task.
     """
     key, copies = "_row_key_to_take", "_copies_to_take"
-    once = docs.withColumn(key, row_key(docs[id_col], docs[text_col])).dropDuplicates([key])
+    keyed = docs.withColumn(key, row_key(docs[id_col], docs[text_col]))
+    repeated = materialise(keyed.groupBy(key).count().where("count > 1").select(key), "repeated-rows")
+    once = keyed.join(repeated, key, "left_anti")
+    if not repeated.isEmpty():
+        once = once.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
     wanted = (chosen.groupBy(F.col("row_key").alias(key)).agg(F.sum("copies").cast("int").alias(copies))
               .where(F.col(copies) > 0))
     return (once.join(wanted, key).withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies))))

@@ -9,16 +9,15 @@ moves a few bytes per document.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from pulsegrid.llm.common import materialise, row_key, take_rows
 
@@ -29,16 +28,11 @@ ROWS_PER_OWNER = 2_000_000
 SENT = "sender long, owner long, n long, low_bits int, high binary, low binary, repeated binary"
 
 
-@F.pandas_udf(BinaryType())
-def lower_digest(text: pd.Series) -> pd.Series:
-    """SHA-256 of the UTF-8 text with A-Z in lower case; null counts as empty."""
-    return text.map(lambda t: hashlib.sha256((t or "").encode().lower()).digest())
-
-
-@F.pandas_udf(BinaryType())
-def lower_bytes(text: pd.Series) -> pd.Series:
-    """The UTF-8 text with A-Z in lower case; null counts as empty."""
-    return text.map(lambda t: (t or "").encode().lower())
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case; null counts as empty."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    is_ascii = F.char_length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def rice_encode(values: np.ndarray) -> tuple[int, bytes, bytes]:
@@ -123,7 +117,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marked kept and share their ``row_key``. A null id loses to any other id. No
     rows give no rows; other columns are ignored.
     """
-    digest = lower_digest(F.col(text_col))
+    digest = F.unhex(F.sha2(lower_ascii(F.col(text_col)), 256))
     as_number = F.conv(F.substring(F.hex("digest"), 1, FINGERPRINT_BITS // 4), 16, 10).cast("long")
     rows = materialise(docs.select(F.col(id_col).alias("doc_id"), digest.alias("digest"),
                                    row_key(F.col(id_col), F.col(text_col)).alias("row_key"))
@@ -132,9 +126,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), digest.alias("digest"))
              .select("doc_id", "text", "digest", as_number.alias("fingerprint"))
              .join(suspects, "fingerprint", "left_semi"))
-    groups = (texts.groupBy(lower_bytes("text").alias("bytes"))
+    groups = (texts.groupBy(lower_ascii(F.col("text")).alias("lowered"))
               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .select(F.unhex(F.sha2("bytes", 256)).alias("digest"), "keep_id", "group_size"))
+              .select(F.unhex(F.sha2("lowered", 256)).alias("digest"), "keep_id", "group_size"))
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return (rows.join(groups, "digest", "left")
             .select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
