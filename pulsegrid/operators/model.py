@@ -241,9 +241,9 @@ class FraudModel:
         return fraud_probability(self.trees, encoded, self.features)
 
 
-def metrics_report(spark: SparkSession, rounds: int, train_auc, validation_auc) -> DataFrame:
+def metrics_report(spark: SparkSession, rounds: int, train_auc, validation_auc, settings: TreeSettings = TreeSettings()) -> DataFrame:
     return spark.createDataFrame(
-        [(int(rounds), MAX_DEPTH, LEARNING_RATE, train_auc, validation_auc)],
+        [(int(rounds), settings.max_depth, settings.learning_rate, train_auc, validation_auc)],
         "rounds int, max_depth int, learning_rate double, train_auc double, validation_auc double")
 
 
@@ -252,9 +252,9 @@ def write_json_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.json(path)
 
 
-def hyperparameters(rounds: int) -> str:
-    return json.dumps({"num_round": rounds, "max_depth": MAX_DEPTH, "eta": LEARNING_RATE,
-                       "subsample": ROW_SAMPLING, "colsample": COLUMN_SAMPLING, "seed": SEED})
+def hyperparameters(rounds: int, settings: TreeSettings = TreeSettings()) -> str:
+    return json.dumps({"num_round": rounds, "max_depth": settings.max_depth, "eta": settings.learning_rate,
+                       "subsample": settings.row_sampling, "colsample": settings.column_sampling, "seed": SEED})
 
 
 def auc_by_group(df: DataFrame, score: str, label: str, group_col: str) -> DataFrame:

@@ -82,9 +82,9 @@ def train(spark: SparkSession, data: PreparedData, out_dir: str, max_rounds: int
     scored = model.score(data.encoded.where(F.col("split").isin("train", "validation")))
     aucs = {r["split"]: r["roc_auc"] for r in
             M.roc_auc(scored, "fraud_probability", "fraud", ["split"]).collect()}
-    report = M.metrics_report(spark, rounds, aucs.get("train"), aucs.get("validation"))
+    report = M.metrics_report(spark, rounds, aucs.get("train"), aucs.get("validation"), settings)
     report_dir = fresh_path(out_dir, "training-report")
-    M.write_json_report(report.withColumn("hyperparameters", F.lit(M.hyperparameters(rounds))), report_dir)
+    M.write_json_report(report.withColumn("hyperparameters", F.lit(M.hyperparameters(rounds, settings))), report_dir)
     M.write_json_report(cv, fresh_path(out_dir, "cv-report"))
     return model, rounds, model_dir, report_dir
 
