@@ -13,16 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-#: Tags whose learned costs are kept at most.
-MOST_TAGS = 500
+#: Element names of HTML. Each has its own learned cost; all other names share one, so the number of costs is bounded.
+ELEMENTS = frozenset(
+    "a abbr address area article aside audio b base bdi bdo blockquote body br button canvas caption center cite code col colgroup data "
+    "datalist dd del details dfn dialog div dl dt em embed fieldset figcaption figure font footer form h1 h2 h3 h4 h5 h6 head header hgroup "
+    "hr html i iframe img input ins kbd label legend li link main map mark menu meta meter nav object ol optgroup option output p picture "
+    "pre progress q rp rt ruby s samp search section select slot small source span strong sub summary sup svg table tbody td tfoot th thead "
+    "time tr track tt u ul var video wbr".split())
+OTHER = "other"
 UNKNOWN_COST = 1.0
+#: Whatever is still open at the end of the page ends there, as in a browser, so no place is scanned twice.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)(?=[\s/>]|\Z).*?(?:</\1(?=[\s/>]|\Z)[^>]*(?:>|\Z)|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)", re.S | re.I)
 #: Elements that never hold main text.
 OUTSIDE_TAGS = frozenset("nav header footer aside button select menu iframe svg dialog head".split())
-#: Words of class, id and role names of elements without main text. Wrappers of whole pages have them too, such as "has-sidebar".
+#: Class, id and role names of elements without main text: what the name ends in says what the element is, so "share-buttons" is side
+#: content and "share-price" is not. Wrappers of whole pages have such names too, like "has-sidebar".
 OUTSIDE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|masthead|menu|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
+    r"(?:[_-]+(?:area|articles?|bar|block|body|bottom|box|buttons?|card|column|consent|container|content|form|group|icons?|inner|items?|left|links?"
+    r"|list|main|media|outer|overlay|panel|posts?|right|section|sign-?up|slot|stories|text|thread|title|top|unit|wrap|wrapper|\d\w*))*[_-]*(?=$|\s)", re.I)
+NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -136,7 +149,7 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     best, first, last, total, start = 0.0, 0, -1, 0.0, 0
     for i, (name, text, outside) in enumerate(tokens):
         if name:
-            total -= costs.get(name, UNKNOWN_COST)
+            total -= costs.get(name if name in ELEMENTS else OTHER, UNKNOWN_COST)
         else:
             total += len(text.split()) * (-1 if outside else 1)
         if total <= 0:
@@ -164,6 +177,7 @@ def tag_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
 
     A tag that stands outside the labelled text as often as inside costs one point;
     one that stands only inside costs little, one that stands only outside much.
+    Names that are not HTML's are counted together as ``other``.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside, outside = Counter(), Counter()
@@ -176,14 +190,13 @@ def tag_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
                 for name, closing, shut in tags:
                     if name in ARTICLE_TAGS:
                         depth += -1 if closing else 1
-                    (inside if depth > 0 and not shut else outside)[name] += 1
+                    (inside if depth > 0 and not shut else outside)[name if name in ELEMENTS else OTHER] += 1
         yield pd.DataFrame([(n, inside[n], outside[n]) for n in {*inside, *outside}], columns=["tag", "inside", "outside"])
 
     counts = pages.select(html_col).mapInPandas(count, "tag string, inside long, outside long")
     sums = counts.groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     cost = F.lit(0.1) + F.lit(1.8) * F.col("outside") / (F.col("inside") + F.col("outside"))
-    rows = sums.select("tag", cost.alias("cost"), (F.col("inside") + F.col("outside")).alias("n")).orderBy(F.desc("n"), "tag").limit(MOST_TAGS)
-    return {r.tag: r.cost for r in rows.collect()}
+    return {r.tag: r.cost for r in sums.select("tag", cost.alias("cost")).collect()}
 
 
 def extract_text(page: Column, costs: dict[str, float]) -> Column:
