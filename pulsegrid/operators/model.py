@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -32,6 +33,10 @@ COLUMN_SAMPLING = 0.75
 SEED = 42
 FOLDS = 3
 EARLY_STOP_ROUNDS = 3
+# Rounds fitted before the first look at the held-out AUC; each further look doubles them.
+FIRST_ROUNDS = 5
+# Smallest leaves that cross-validation chooses from, as shares of the training rows.
+LEAF_SHARES = (0.0, 0.03, 0.1)
 GATE_THRESHOLD = 0.7
 DECISION_THRESHOLD = 0.5
 # Value given to missing features before fitting; every feature is non-negative,
@@ -135,11 +140,13 @@ class TreeSettings:
     learning_rate: float = LEARNING_RATE
     row_sampling: float = ROW_SAMPLING
     column_sampling: float = COLUMN_SAMPLING
+    smallest_leaf: float = 0.0  #: share of the training rows
 
 
 def gbt(rounds: int, seed: int = SEED, settings: TreeSettings = TreeSettings()) -> GBTClassifier:
     return GBTClassifier(featuresCol="features", labelCol="_label", maxIter=int(rounds), maxDepth=settings.max_depth,
                          stepSize=settings.learning_rate, subsamplingRate=settings.row_sampling,
+                         minWeightFractionPerNode=settings.smallest_leaf,
                          featureSubsetStrategy=str(settings.column_sampling), seed=seed)
 
 
@@ -173,46 +180,72 @@ def fold_of(row_id: Column, folds: int = FOLDS, seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64(F.lit(int(seed) + 1), row_id), F.lit(folds)).cast("int")
 
 
+def rounds_until_stop(aucs: Sequence[float | None], early_stop: int = EARLY_STOP_ROUNDS) -> tuple[int, int, bool]:
+    """Rounds evaluated, the best of them, and whether ``early_stop`` rounds in a row brought no gain."""
+    best, best_round = None, 1
+    for i, auc in enumerate(aucs, 1):
+        if auc is not None and (best is None or auc > best):
+            best, best_round = auc, i
+        if i - best_round >= early_stop:
+            return i, best_round, True
+    return len(aucs), best_round, False
+
+
 def cv_select_rounds(train: DataFrame, features: Sequence[str], max_rounds: int = MAX_ROUNDS,
                      folds: int = FOLDS, seed: int = SEED, early_stop: int = EARLY_STOP_ROUNDS,
                      settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Cross-validated AUC per boosting round; ``chosen`` marks the best round.
 
-    Folds come from a seeded hash of the claim id. Each fold fits one model of
-    ``max_rounds`` trees and scores its held-out rows after every round; the AUC
-    of all folds and rounds is one grouped, distributed computation.
+    Folds come from a seeded hash of the claim id. Each fold fits a model of a few
+    rounds and scores its held-out rows after every round; the AUC of all folds and
+    rounds is one grouped, distributed computation. Only while the AUC still gains
+    are models of twice the rounds fitted. A longer model begins with the same trees,
+    so the choice is that of fitting all ``max_rounds`` at once.
     """
     spark = train.sparkSession
     data = train.withColumn("_fold", fold_of(F.col(ROW_ID), folds, seed)).persist()
 
-    def held_out_margins(k: int) -> DataFrame:
-        model = fit_trees(data.where(F.col("_fold") != k), features, max_rounds, seed, settings)
+    def held_out_margins(k: int, seen: int, rounds: int) -> DataFrame:
+        model = fit_trees(data.where(F.col("_fold") != k), features, rounds, seed, settings)
         held = round_margins(model, with_features(data.where(F.col("_fold") == k), features))
         return (held.select(F.lit(k).alias("fold"), F.col(LABEL), F.posexplode("margins").alias("round", "margin"))
-                .withColumn("round", F.col("round") + 1).select("fold", "round", "margin", LABEL))
-
-    # Folds are fitted concurrently: each fit is a chain of small Spark jobs, and
-    # the scheduler runs the jobs of different folds side by side.
-    with ThreadPool(folds) as pool:
-        parts = pool.map(held_out_margins, range(folds))
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    per_fold = roc_auc(scored, "margin", LABEL, ["fold", "round"])
-    stats = per_fold.groupBy("round").agg(F.avg("roc_auc").alias("mean_auc"),
-                                          F.stddev_pop("roc_auc").alias("std_auc")).orderBy("round").collect()
+                .withColumn("round", F.col("round") + 1).where(F.col("round") > seen).select("fold", "round", "margin", LABEL))
+
+    stats, rounds, stopped = [], 0, False
+    while rounds < max_rounds and not stopped:
+        seen, rounds = rounds, min(max_rounds, 2 * rounds or FIRST_ROUNDS)
+        # Folds are fitted concurrently: each fit is a chain of small Spark jobs, and
+        # the scheduler runs the jobs of different folds side by side.
+        with ThreadPool(folds) as pool:
+            parts = pool.starmap(held_out_margins, [(k, seen, rounds) for k in range(folds)])
+        per_fold = roc_auc(reduce(DataFrame.unionByName, parts), "margin", LABEL, ["fold", "round"])
+        stats += per_fold.groupBy("round").agg(F.avg("roc_auc").alias("mean_auc"),
+                                               F.stddev_pop("roc_auc").alias("std_auc")).orderBy("round").collect()
+        kept, best, stopped = rounds_until_stop([r["mean_auc"] for r in stats], early_stop)
     data.unpersist()
-    kept, best_round, best = [], None, None
-    for row in stats:
-        kept.append(row)
-        if best is None or (row["mean_auc"] is not None and row["mean_auc"] > best):
-            best, best_round = row["mean_auc"], row["round"]
-        if row["round"] - best_round >= early_stop:
-            break
-    rows = [(int(r["round"]), r["mean_auc"], r["std_auc"], int(r["round"]) == best_round) for r in kept]
+    rows = [(int(r["round"]), r["mean_auc"], r["std_auc"], int(r["round"]) == best) for r in stats[:kept]]
     return spark.createDataFrame(rows, "round int, mean_auc double, std_auc double, chosen boolean")
 
 
+def cv_select_leaves(train: DataFrame, features: Sequence[str], max_rounds: int = MAX_ROUNDS,
+                     settings: TreeSettings = TreeSettings(),
+                     shares: Sequence[float] = LEAF_SHARES) -> tuple[TreeSettings, DataFrame, DataFrame]:
+    """Choose the smallest leaf by cross-validation; too small ones learn single claims by heart.
+
+    Returns the settings with the best held-out AUC (the first of equals), their
+    :func:`cv_select_rounds`, and the same rows for every leaf size tried.
+    """
+    tried = []
+    for share in shares:
+        each = replace(settings, smallest_leaf=share)
+        cv = cv_select_rounds(train, features, max_rounds, settings=each)
+        auc = cv.where("chosen").first()["mean_auc"]
+        tried.append((-1.0 if auc is None else auc, each, cv))
+    _, chosen, cv = max(tried, key=lambda t: t[0])
+    report = reduce(DataFrame.unionByName, [c.withColumn("smallest_leaf", F.lit(float(s.smallest_leaf))) for _, s, c in tried])
+    return chosen, cv, report
+
+
 # ---------------------------------------------------------------- saved model
 
 @dataclass
@@ -254,7 +287,8 @@ def write_json_report(df: DataFrame, path: str) -> None:
 
 def hyperparameters(rounds: int, settings: TreeSettings = TreeSettings()) -> str:
     return json.dumps({"num_round": rounds, "max_depth": settings.max_depth, "eta": settings.learning_rate,
-                       "subsample": settings.row_sampling, "colsample": settings.column_sampling, "seed": SEED})
+                       "subsample": settings.row_sampling, "colsample": settings.column_sampling,
+                       "smallest_leaf": settings.smallest_leaf, "seed": SEED})
 
 
 def auc_by_group(df: DataFrame, score: str, label: str, group_col: str) -> DataFrame:

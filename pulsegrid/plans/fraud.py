@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import checks as C
 from pulsegrid.operators import features as Fe
 from pulsegrid.operators import model as M
+from pulsegrid.operators.tree_shapley import tree_shapley_values
 from pulsegrid.session import fresh_path, shared_dir
 from pulsegrid.sources.tables import read_table
 
@@ -68,12 +69,12 @@ class TrainedModel:
 
 def train(spark: SparkSession, data: PreparedData, out_dir: str, max_rounds: int = M.MAX_ROUNDS,
           settings: M.TreeSettings = M.TreeSettings()) -> tuple[M.FraudModel, int, str, str]:
-    """Cross-validate the rounds, fit on the train split, save the model and its report.
+    """Cross-validate rounds and leaf size, fit on the train split, save the model and its report.
 
     Returns the model, its rounds, and the folders of the saved model and report.
     """
     train_rows = data.split("train")
-    cv = M.cv_select_rounds(train_rows, data.features, max_rounds, settings=settings).cache()
+    settings, cv, tried = M.cv_select_leaves(train_rows, data.features, max_rounds, settings)
     rounds = int(cv.where("chosen").first()["round"])
     trees = M.fit_trees(train_rows, data.features, rounds, settings=settings)
     model = M.FraudModel(trees, data.features, data.levels)
@@ -85,7 +86,7 @@ def train(spark: SparkSession, data: PreparedData, out_dir: str, max_rounds: int
     report = M.metrics_report(spark, rounds, aucs.get("train"), aucs.get("validation"), settings)
     report_dir = fresh_path(out_dir, "training-report")
     M.write_json_report(report.withColumn("hyperparameters", F.lit(M.hyperparameters(rounds, settings))), report_dir)
-    M.write_json_report(cv, fresh_path(out_dir, "cv-report"))
+    M.write_json_report(tried, fresh_path(out_dir, "cv-report"))
     return model, rounds, model_dir, report_dir
 
 
@@ -191,6 +192,21 @@ def tuning_job(spark: SparkSession, base_dir: str, settings=TUNING_SETTINGS, thr
     return report
 
 
+def attribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why each claim got its score: exact attributions of the log-odds, per claim row and feature.
+
+    The baseline is the mean training claim. Written to the shared folder and read back.
+    """
+    tm = trained_model(spark, base_dir)
+    features = tm.model.features
+    means = tm.data.split("train").agg(*[F.avg(F.col(f"`{f}`").cast("double")).alias(f) for f in features]).first().asDict()
+    values = tree_shapley_values(tm.data.encoded, [Fe.ROW_ID], features, tm.model.trees, means)
+    path = fresh_path(tm.path, "attributions")
+    values.write.parquet(path)
+    tm.data.release()
+    return spark.read.schema(values.schema).parquet(path)
+
+
 def bias_check_job(spark: SparkSession, base_dir: str, baselines: DataFrame,
                    tolerance: float = C.DRIFT_TOLERANCE, skip_check: bool = False,
                    register_to: str | None = None) -> DataFrame:
@@ -233,4 +249,5 @@ def explainability_job(spark: SparkSession, base_dir: str, baselines: DataFrame
         M.write_json_report(drift, fresh_path(tm.path, "shap-drift-report"))
     if register_to:
         C.register_baseline(spark, current, register_to)
+    tm.data.release()
     return importance, drift

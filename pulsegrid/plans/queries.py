@@ -305,14 +305,17 @@ def fraud_training_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model
 
 def cv_select_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cross-validated AUC per boosting round and the chosen round."""
+    """Cross-validated AUC per boosting round and the chosen round, at the chosen leaf size."""
     data = fraud.prepare(*fraud.read_extracts(spark, base_dir))
-    return M.cv_select_rounds(data.split("train"), data.features)
+    _, cv, _ = M.cv_select_leaves(data.split("train"), data.features)
+    data.release()
+    return cv
 
 
 def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training report of the saved model (the model is trained on first use)."""
     tm = fraud.trained_model(spark, base_dir)
+    tm.data.release()
     schema = "rounds int, max_depth int, learning_rate double, train_auc double, validation_auc double"
     return spark.read.schema(schema).json(tm.report_dir)
 
@@ -347,6 +350,11 @@ def fraud_bias_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return fraud.bias_check_job(spark, base_dir, read_table(spark, base_dir, "check_baselines"))
 
 
+def fraud_attribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact contribution of each feature to the log-odds of every scored claim."""
+    return fraud.attribution_job(spark, base_dir)
+
+
 def fraud_explainability_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean absolute Shapley attribution per feature of the trained model."""
     importance, _ = fraud.explainability_job(spark, base_dir, read_table(spark, base_dir, "check_baselines"))

@@ -25,6 +25,8 @@ BURSTS = "action string, row_minute timestamp, arrival_minute timestamp, action_
 WARNING_DELAY = "5 minutes"
 TICKER_DELAY = "5 seconds"
 SUCCESS_MARKER = "_SUCCESS"
+#: Rows of one CSV file, about.
+FILE_ROWS = 1_000_000
 
 
 # ---------------------------------------------------------------- warning bursts
@@ -87,14 +89,17 @@ def write_partitioned_csv(df: DataFrame, path: str, batch_id: int, partition_col
     that received rows with a success file once the rows are committed.
 
     Files of one batch sit in a ``batch_id`` sub-folder that a replay overwrites, so
-    replays never duplicate rows.
+    replays never duplicate rows. Rows are dealt to tasks in equal ranges of partition
+    value and row hash: several tasks share a value with many rows, and a task writes
+    only the few values of its range.
     """
     spark = df.sparkSession
     rows = df.withColumn("batch_id", F.lit(int(batch_id))).persist()
     try:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        files = rows.count() // FILE_ROWS + 1
+        (rows.repartitionByRange(files, F.col(partition_col), F.xxhash64(*df.columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col, "batch_id").option("header", False).csv(path))
-        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        touched = (r[0] for r in rows.select(partition_col).distinct().toLocalIterator())  # one task's values at a time
         jvm = spark._jvm
         fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName

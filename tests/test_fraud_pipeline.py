@@ -45,6 +45,18 @@ def test_model_attributions_add_up(spark, sf_dir):
         assert abs(sums[r["rk"]] - (r["score"] - f_base)) < 1e-6
 
 
+def test_claim_attributions_add_up_to_the_log_odds(spark, sf_dir):
+    tm = fraud.trained_model(spark, sf_dir)
+    odds = F.log(F.col("fraud_probability") / (1 - F.col("fraud_probability")))
+    scored = tm.model.score(tm.data.encoded).select("claim_id", odds.alias("odds")).distinct().collect()
+    sums = {}
+    for r in Q.fraud_attribution_job(spark, sf_dir).distinct().groupBy("claim_id").agg(F.sum("phi").alias("s")).collect():
+        sums[r.claim_id] = r.s
+    once = [r for r in scored if sum(s.claim_id == r.claim_id for s in scored) == 1]
+    gaps = [r.odds - sums[r.claim_id] for r in once]  # the baseline's log-odds, the same for all
+    assert len(once) > 100 and max(gaps) - min(gaps) < 1e-6
+
+
 def test_export_round_trips(spark, odd_dir, scratch):
     data = fraud.prepare(*fraud.read_extracts(spark, odd_dir))
     Fe.export_datasets(data.encoded.drop("split"), data.features, scratch)

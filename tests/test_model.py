@@ -72,6 +72,35 @@ def test_cv_rows_and_choice(spark):
     assert next(r for r in cv if r["chosen"])["mean_auc"] == best
 
 
+def test_rounds_stop_after_three_without_gain():
+    assert M.rounds_until_stop([0.6, 0.7, 0.7, 0.69, 0.7, 0.9]) == (5, 2, True)
+    assert M.rounds_until_stop([0.6, 0.7, 0.65]) == (3, 2, False)
+    assert M.rounds_until_stop([None, None, None, None, None]) == (4, 1, True)
+
+
+def test_boosting_in_steps_stops_early_with_the_choice_of_a_full_fit(spark, monkeypatch):
+    rnd = random.Random(6)
+    rows = [(i, int(rnd.random() < 0.2 + 0.6 * (i % 2)), float(i % 2) + rnd.random() * 0.1, rnd.random()) for i in range(400)]
+    frame = spark.createDataFrame(rows, "claim_id long, fraud int, a double, b double")
+    fit, fitted = M.fit_trees, []
+    monkeypatch.setattr(M, "fit_trees", lambda data, features, rounds, *rest: fitted.append(rounds) or fit(data, features, rounds, *rest))
+    monkeypatch.setattr(M, "FIRST_ROUNDS", 2)
+    steps = M.cv_select_rounds(frame, ["a", "b"], 24).collect()
+    assert max(fitted) < 24 and len(set(fitted)) > 1
+    monkeypatch.setattr(M, "FIRST_ROUNDS", 24)
+    assert M.cv_select_rounds(frame, ["a", "b"], 24).collect() == steps
+
+
+def test_leaf_size_is_chosen_by_held_out_auc(spark):
+    rnd = random.Random(8)
+    rows = [(i, int(rnd.random() < 0.1 + 0.5 * (i % 2)), float(i % 2), *(rnd.random() for _ in range(3))) for i in range(400)]
+    frame = spark.createDataFrame(rows, "claim_id long, fraud int, a double, b double, c double, d double")
+    chosen, cv, tried = M.cv_select_leaves(frame, list("abcd"), 2, shares=(0.0, 0.2))
+    aucs = {r.smallest_leaf: r.mean_auc for r in tried.where("chosen").collect()}
+    assert set(aucs) == {0.0, 0.2} and chosen.smallest_leaf == max(aucs, key=aucs.get) == 0.2
+    assert cv.where("chosen").first()["mean_auc"] == aucs[0.2]
+
+
 def test_gate_fails_on_noise_label(spark, sf_dir, scratch):
     from pulsegrid.plans import fraud
     claims, policyholders = fraud.read_extracts(spark, sf_dir)
