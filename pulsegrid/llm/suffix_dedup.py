@@ -1,11 +1,12 @@
 """Remove long strings that occur more than once in a corpus, with suffix arrays.
 
-Every string of the given length holds one anchor: its short substring of least
-hash. Equal strings have equal anchors at the same place, so only the surroundings
-of anchors that repeat can hold repeated strings. Anchors are counted over the
-corpus; surroundings that differ although their anchor repeats are brought together
-and compared by a suffix array. Where an anchor has too many surroundings for one
-array, the strings around it are dealt to all tasks by their bytes.
+Every string of the given length holds one anchor: its substring of least hash,
+about a third as long. Equal strings have equal anchors at the same place, so only
+the surroundings of anchors that repeat can hold repeated strings. Anchors are
+counted over the corpus; surroundings that differ although their anchor repeats are
+brought together and compared by a suffix array. Where an anchor has too many
+surroundings for one array, they are cut into shorter ones whose strings hold the
+anchor at nearly the same place. These share a longer core, which becomes their anchor.
 """
 
 from __future__ import annotations
@@ -15,31 +16,34 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.common import materialise
 
-#: Bytes of an anchor, a power of two.
-ANCHOR = 16
 #: Bytes of surroundings in one suffix array, about. Sorting takes some hundred times as much memory.
 ARRAY_BYTES = 400_000
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of the strings that share an anchor, and the anchor's hash, in order."""
+def anchor_size(length: int) -> int:
+    """Bytes of an anchor in strings of ``length`` bytes: a power of two."""
+    return 1 << max(1, length // 3).bit_length() - 1
+
+
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of the strings that share an anchor, the anchor's place and its hash, in order."""
     strings = len(text) - length + 1
     if strings <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     hashes = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     size = 1
-    while size < ANCHOR:
+    while size < anchor_size(length):
         hashes = (hashes[:-size] * np.uint64(0xD6E8FEB86659FD93 + 2 * size)) ^ (hashes[size:] + (hashes[:-size] >> np.uint64(32)))
         size *= 2
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
-    width = length - ANCHOR + 1
+    width = length - anchor_size(length) + 1
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)  # ties go to the first place
     size = 1
     while 2 * size <= width:
@@ -48,7 +52,7 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     least = np.minimum(least[:strings], least[width - size:width - size + strings])
     place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1))
-    return first, np.append(first[1:], strings) - 1, hashes[place[first]]
+    return first, np.append(first[1:], strings) - 1, place[first], hashes[place[first]]
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -116,8 +120,8 @@ def _find_anchors(length: int):
                 raw = text.encode()
                 found.append(anchors(raw, length))
                 around += [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(found[-1][0].tolist(), (found[-1][1] + length).tolist(), strict=True)]
-            first, last, hashes = map(np.concatenate, zip(*found, strict=True))
-            yield pd.DataFrame({"key": np.repeat(frame.key.to_numpy(), [len(f[0]) for f in found]), "first": first, "last": last,
+            first, last, place, hashes = map(np.concatenate, zip(*found, strict=True))
+            yield pd.DataFrame({"key": np.repeat(frame.key.to_numpy(), [len(f[0]) for f in found]), "first": first, "last": last, "at": place - first,
                                 "anchor": hashes.view(np.int64), "around": np.array(around, np.uint64).view(np.int64)})
     return find
 
@@ -125,11 +129,34 @@ def _find_anchors(length: int):
 def _cut_out(length: int):
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(r.key, p["anchor"], p["first"], r.text.encode()[p["first"]:p["last"] + length]) for r in frame.itertuples() for p in r.places]
-            yield pd.DataFrame(rows, columns=["key", "anchor", "first", "bytes"])
+            rows = []
+            for key, text, places in zip(frame.key, frame.text, frame.places, strict=True):
+                raw = text.encode()
+                rows += [(p["anchor"], key, p["first"], p["last"], p["at"], raw[p["first"]:p["last"] + length]) for p in places]
+            yield pd.DataFrame(rows, columns=["anchor", "key", "first", "last", "at", "bytes"])
     return cut
 
 
+def _lengthen_anchors(length: int, width: int):
+    """Cut surroundings so that the anchor has at most ``width`` places in the strings of each part."""
+    def lengthen(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for r in frame.itertuples():
+                least = r.at - (r.last - r.first)  # the anchor's place in the last string; in the first it is r.at
+                for low in range(least - least % width, r.at + 1, width):
+                    begin, end = r.at - min(r.at, low + width - 1), r.at - max(least, low)
+                    core, part = r.bytes[r.at - low:r.at - low - width + 1 + length], r.bytes[begin:end + length]
+                    rows.append((_signed(xxhash.xxh3_64_intdigest(core, low)), _signed(xxhash.xxh3_64_intdigest(part)),
+                                 r.key, r.first + begin, r.first + end, r.at - begin, part))
+            yield pd.DataFrame(rows, columns=["anchor", "around", "key", "first", "last", "at", "bytes"])
+    return lengthen
+
+
+def _signed(number: int) -> int:
+    return number - (number >> 63 << 64)
+
+
 def _compare(length: int):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sizes = group.bytes.map(len).to_numpy()
@@ -166,6 +193,17 @@ def _remove(length: int):
     return remove
 
 
+def _meet(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places whose surroundings occur again, and one of each of the surroundings whose anchor has others too."""
+    anchor = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
+    again = materialise(found.join(anchor.drop("n"), "anchor"), "repeated-anchors")
+    place = F.struct(*[c for c in found.columns if c not in ("anchor", "around")])
+    kinds = materialise(again.where("differ").groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")), "surroundings")
+    alike = again.where("not differ").drop("differ").unionByName(
+        again.where("differ").drop("differ").join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi"))
+    return alike.select("key", "first", "last"), kinds.select("anchor", "one.*")
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts anywhere else.
 
@@ -178,25 +216,29 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(F.col(id_col), text, F.length(text)).alias("key"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    found = materialise(rows.select("key", "text").mapInPandas(_find_anchors(length), "key long, first int, last int, anchor long, around long"), "anchors")
+    found = materialise(rows.select("key", "text").mapInPandas(_find_anchors(length), "key long, first int, last int, at int, anchor long, around long"), "anchors")
     # Equal surroundings are all repeats. Of each, one goes on to meet the others that share its anchor.
-    around = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
-    around = materialise(around.withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("n > 1 or kinds > 1"), "repeated-anchors")
-    alike = found.join(around.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").select("key", "first", "last")
-    unlike = (around.where("kinds > 1").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "one.first", "one.last")).alias("places")))
+    repeats, unlike = _meet(found)
+    unlike = unlike.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "at")).alias("places"))
+    place = "key long, first int, last int, at int, bytes binary"
     pieces = materialise(rows.dropDuplicates(["key"]).select("key", "text").join(unlike, "key")
-                         .mapInPandas(_cut_out(length), "key long, anchor long, first int, bytes binary"), "surroundings")
-    size = pieces.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()[0]
-    # Few anchors can have this much each.
-    common = materialise(pieces.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).where(F.col("size") > ARRAY_BYTES).select("anchor"), "common-anchors")
-    compared = (pieces.join(F.broadcast(common), "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(size // ARRAY_BYTES + 1)).alias("part"))
-                .applyInPandas(_compare(length), "key long, first int, last int"))
-    if not common.isEmpty():
-        strings = (pieces.join(F.broadcast(common), "anchor").select("key", "first", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("at"))
-                   .select("key", (F.col("first") + F.col("at")).alias("first"), F.substring("bytes", F.col("at") + 1, F.lit(length)).alias("string")))
-        repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        compared = compared.unionByName(strings.join(repeated, "string", "left_semi").select("key", "first", F.col("first").alias("last")))
-    places = (alike.unionByName(compared).distinct()
+                         .mapInPandas(_cut_out(length), f"anchor long, {place}"), "pieces")
+    width = length - anchor_size(length) + 1
+    while True:
+        sizes = pieces.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size"))
+        # Few anchors can have this much each.
+        common = materialise(sizes.where(F.col("size") > ARRAY_BYTES).select("anchor"), "common-anchors")
+        rest = pieces.join(F.broadcast(common), "anchor", "left_anti")
+        size = rest.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()[0]
+        repeats = repeats.unionByName(rest.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(size // ARRAY_BYTES + 1)).alias("part"))
+                                      .applyInPandas(_compare(length), "key long, first int, last int"))
+        if common.isEmpty():
+            break
+        width = -(-width // 4)  # at 1, a core is a whole string and has no others
+        cut = pieces.join(F.broadcast(common), "anchor").mapInPandas(_lengthen_anchors(length, width), f"anchor long, around long, {place}")
+        alike, pieces = _meet(materialise(cut, "longer-anchors"))
+        repeats = repeats.unionByName(alike)
+    places = (repeats.distinct()
               .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("places")))
     return (rows.join(materialise(places, "repeats"), "key", "left").select("doc_id", "text", "places")
             .mapInPandas(_remove(length), f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -74,3 +74,17 @@ def test_common_line_is_not_compared_in_one_task(spark, monkeypatch):
     texts = [some(220) + line + (after if n % 3 else "") + some(220) for n in range(900)]
     found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
     assert [(*r[1:4], bytes(r[4])) for r in sorted(found)] == list(plain(texts, 200))
+
+
+def test_repeats_around_a_common_line_are_kept_as_ranges(spark, monkeypatch):
+    written, write = {}, suffix_dedup.materialise
+    monkeypatch.setattr(suffix_dedup, "materialise", lambda df, name: written.setdefault(name, write(df, name)) if name == "repeats" else write(df, name))
+    monkeypatch.setattr(suffix_dedup, "ARRAY_BYTES", 20_000)
+    rng = random.Random(9)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line = some(260)
+    texts = [some(220) + line + some(220) for _ in range(300)]
+    found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert [(*r[1:4], bytes(r[4])) for r in sorted(found)] == list(plain(texts, 200))
+    ranges = sum(len(r.places) for r in written["repeats"].collect())
+    assert ranges <= 20 * len(texts)  # 61 strings of the line repeat in each text
