@@ -72,12 +72,17 @@ def edit_tree(text: str, chars: np.ndarray, tokens: np.ndarray, edit: tuple[int,
     return text[:at] + edit[2] + text[end:], len(region)
 
 
+def build_trees(texts: pd.Series, tokenizer_path: str) -> pd.DataFrame:
+    """The tree of each text. The words of one text at a time are held in memory."""
+    measured = [_leaves(*encoder(tokenizer_path).measure([t or ""])[0]) for t in texts]
+    return pd.DataFrame({"chars": [_tree(c) for c, _ in measured], "tokens": [_tree(t) for _, t in measured]})
+
+
 def token_tree(text: Column, tokenizer_path: str) -> Column:
     """A document's tree of characters and tokens; ``tokens[1]`` is its token count. Null counts as empty."""
     @F.pandas_udf(TREE)
     def build(texts: pd.Series) -> pd.DataFrame:
-        measured = [_leaves(*m) for m in encoder(tokenizer_path).measure([t or "" for t in texts])]
-        return pd.DataFrame({"chars": [_tree(c) for c, _ in measured], "tokens": [_tree(t) for _, t in measured]})
+        return build_trees(texts, tokenizer_path)
     return build(text)
 
 

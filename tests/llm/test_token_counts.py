@@ -1,11 +1,13 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulsegrid.llm.token_counts import apply_edits, token_tree
+from pulsegrid.llm.token_counts import apply_edits, build_trees, token_tree
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -44,3 +46,13 @@ def test_small_edit_of_a_long_text_encodes_little(spark):
 
 def test_no_rows(no_docs):
     assert no_docs.select(token_tree(F.col("text"), PATH)).count() == 0
+
+
+def test_memory_does_not_grow_with_the_words_of_all_texts():
+    texts = pd.Series(["a few words of text " * 100] * 1000)
+    build_trees(texts[:1], PATH)
+    tracemalloc.start()
+    build_trees(texts, PATH)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4_000_000  # 500,000 words have 16 bytes of counts each
