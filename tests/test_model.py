@@ -1,5 +1,6 @@
 import os
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,17 @@ def test_trees_save_load_and_threshold(spark, scratch):
     assert all(abs(last[k] - a[k]) < 1e-9 for k in a)
 
 
+def test_margins_of_many_rounds_are_read_in_one_pass(spark):
+    rnd = random.Random(4)
+    rows = [(i, int(rnd.random() < 0.3 + 0.4 * (i % 2)), float(i % 2), rnd.random() if i % 9 else None) for i in range(300)]
+    frame = M.with_features(spark.createDataFrame(rows, "claim_id long, fraud int, a double, b double"), ["a", "b"]).repartition(3)
+    few, many = (M.fit_trees(frame.drop("features"), ["a", "b"], n) for n in (2, 12))
+    for row in M.round_margins(many, frame).collect():
+        assert row.margins == list(accumulate(w * t.predict(row.features) for t, w in zip(many.trees, many.treeWeights)))
+    plans = [M.round_margins(m, frame)._jdf.queryExecution().toString() for m in (few, many)]
+    assert len(plans[1]) < 1.1 * len(plans[0])  # no expression per round
+
+
 def test_cv_rows_and_choice(spark):
     rnd = random.Random(5)
     rows = [(i, int(rnd.random() < 0.2 + 0.6 * (i % 2)), float(i % 2) + rnd.random() * 0.1) for i in range(300)]
