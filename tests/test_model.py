@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.operators import checks as C
 from pulsegrid.operators import model as M
 
 
@@ -73,6 +74,23 @@ def test_margins_of_many_rounds_are_read_in_one_pass(spark):
     assert len(plans[1]) < 1.1 * len(plans[0])  # no expression per round
 
 
+def test_array_attributions_equal_those_of_scored_rows(spark):
+    rnd = random.Random(9)
+    rows = [(i, int(rnd.random() < 0.2 + 0.5 * (i % 2)), float(i % 2), rnd.random(), rnd.random() if i % 5 else None) for i in range(200)]
+    frame = spark.createDataFrame([*rows, rows[0]], "claim_id long, fraud int, a double, b double, c double")
+    model = M.fit_trees(frame, list("abc"), 4)
+
+    def scorer(df):
+        return M.fraud_probability(model, df, list("abc")).withColumnRenamed("fraud_probability", "score")
+
+    expected = sorted(C.shapley_values(frame, ["claim_id"], list("abc"), scorer).collect())
+    values = C.array_shapley_values(frame, ["claim_id"], list("abc"), M.array_scorer(model))
+    found = sorted(values.collect())
+    assert [r[:2] for r in found] == [r[:2] for r in expected] and len(found) == 603
+    assert all(abs(a.phi - b.phi) < 1e-9 for a, b in zip(found, expected))
+    assert "Exchange" not in values._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cv_rows_and_choice(spark):
     rnd = random.Random(5)
     rows = [(i, int(rnd.random() < 0.2 + 0.6 * (i % 2)), float(i % 2) + rnd.random() * 0.1) for i in range(300)]
